@@ -19,7 +19,7 @@ def money_text(col: Column) -> Column:
 def display_text(col: Column, data_type: DataType) -> Column:
     """Display text of a value by type; NULL becomes empty text."""
     if isinstance(data_type, BooleanType):
-        text = F.when(col, F.lit("1")).otherwise(F.lit("0"))
+        text = F.when(col, F.lit("1")).when(~col, F.lit("0"))
     elif isinstance(data_type, (DecimalType, DoubleType, FloatType)):
         text = money_text(col)
     else:
