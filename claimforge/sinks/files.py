@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimforge.sinks import fs
 
+# Timestamps in exported CSV files keep their microseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: str,
                        out_dir: str, suffix: str = ".csv", line_sep: str = "\r\n") -> DataFrame:
@@ -70,6 +73,7 @@ def write_csv_file(spark: SparkSession, df: DataFrame, order: list, path: str) -
     staging = f"{path}._staging-{uuid.uuid4().hex}"
     (df.orderBy(*order).coalesce(1).write.mode("overwrite")
      .option("header", True).option("escape", '"').option("encoding", "UTF-8")
+     .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(staging))
     try:
@@ -81,6 +85,8 @@ def write_csv_file(spark: SparkSession, df: DataFrame, order: list, path: str) -
 
 def read_csv_file(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+            .option("timestampFormat", TIMESTAMP_FORMAT)
             .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))
 
