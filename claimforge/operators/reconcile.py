@@ -415,12 +415,17 @@ def with_corrections(overrides: DataFrame, corrected: DataFrame) -> DataFrame:
                            .otherwise(overrides[c]).alias(c) for c in OVERRIDE_COLUMNS])
 
 
+def report_order() -> list[Column]:
+    """Newest first, then claim id, then every other queue column (NULLs first)."""
+    rest = [F.col(c).asc_nulls_first() for c in QUEUE_COLUMNS
+            if c not in ("claim_id", "created_date")]
+    return [F.col("created_date").desc(), F.col("claim_id").asc(), *rest]
+
+
 def daily_report(queue: DataFrame, now: dt.datetime | str) -> DataFrame:
     """Queue rows created since midnight of ``now``'s day, newest first."""
     midnight = ts_literal(as_datetime(now).date())
-    rest = [F.col(c).asc_nulls_first() for c in QUEUE_COLUMNS
-            if c not in ("claim_id", "created_date")]
     return (queue.filter(F.col("created_date") >= midnight)
             .select(*QUEUE_COLUMNS)
-            .orderBy(F.col("created_date").desc(), F.col("claim_id").asc(), *rest))
+            .orderBy(*report_order()))
 

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from claimforge.functions.columns import ts_literal
 from claimforge.operators import reconcile as rc
-from claimforge.rules import DEFAULT_NOW, DEFAULT_RULES, DEFAULT_SINCE, DEFAULT_USER, Rules
-from claimforge.sources.tables import TableSet
+from claimforge.operators.reconcile import report_order
+from claimforge.plans.daily_run import daily_run
+from claimforge.plans.reconcile_run import append_rows, counts_frame, reconcile_run
+from claimforge.rules import (DEFAULT_CREDENTIAL, DEFAULT_NOW, DEFAULT_RULES, DEFAULT_SINCE,
+                              DEFAULT_USER, Rules)
+from claimforge.session import run_dir
+from claimforge.sinks.reports import read_report, write_report
+from claimforge.sources.tables import TableSet, read_table
 
 Stamp = dt.datetime | str
 
@@ -161,15 +168,16 @@ _RESOLVED = """
   JOIN claim_lines l ON l.claim_id = c.claim_id AND l.is_negated = false
   {key_join} result_keys k ON k.claim_procedure_id = l.claim_procedure_id
   LEFT JOIN networks bn ON bn.provider_network_id = k.provider_network_id
-  LEFT JOIN network_overrides o ON o.adjudication_result_key_id = k.adjudication_result_key_id
+  LEFT JOIN {overrides} o ON o.adjudication_result_key_id = k.adjudication_result_key_id
   LEFT JOIN networks onw ON onw.provider_network_id = o.provider_network_id
   {map_join} ({map}) m ON m.code_key = lower(rtrim(c.repriced_network))"""
 
 
 def _resolved(since: str, codes: str = "", key_join: str = "JOIN",
-              map_join: str = "JOIN") -> str:
+              map_join: str = "JOIN", overrides: str = "network_overrides") -> str:
     return _RESOLVED.format(eligible=_ELIGIBLE.format(since=since), codes=codes,
-                            key_join=key_join, map_join=map_join, map=_MAP)
+                            key_join=key_join, map_join=map_join, map=_MAP,
+                            overrides=overrides)
 
 
 _DIFF = "lower(rtrim(coalesce({a}, ''))) <> lower(rtrim(coalesce({b}, '')))"
@@ -283,21 +291,192 @@ SELECT adjudication_result_key_id, min(map_id) AS provider_network_id,
        any_value(o_cd) AS created_date, any_value(o_mu) AS modified_user_name,
        any_value(o_md) AS modified_date, any_value(o_active) AS active"""
 
-CORRECTED_NETWORK_OVERRIDES_SQL = f"""
-{_UPDATE_SELECT}
-FROM ({_resolved('2025-10-24 00:00:00', _OTHER_CODE)}) r
+def _corrected_sql(overrides: str = "network_overrides", old_id: bool = False) -> str:
+    extra = ", override_network_id AS old_network_id" if old_id else ""
+    return f"""
+{_UPDATE_SELECT}{extra}
+FROM ({_resolved('2025-10-24 00:00:00', _OTHER_CODE, overrides=overrides)}) r
 WHERE o_key IS NOT NULL AND O IS NOT NULL AND {_DIFF.format(a='O', b='E')}
-GROUP BY adjudication_result_key_id
+GROUP BY adjudication_result_key_id, override_network_id
 """
 
-CORRECTED_NETWORK_OVERRIDES_LEGACY_SQL = f"""
-{_UPDATE_SELECT}
-FROM ({_resolved('2026-06-29 12:00:00')}) r
+
+def _corrected_legacy_sql(overrides: str = "network_overrides", old_id: bool = False) -> str:
+    extra = ", override_network_id AS old_network_id" if old_id else ""
+    return f"""
+{_UPDATE_SELECT}{extra}
+FROM ({_resolved('2026-06-29 12:00:00', overrides=overrides)}) r
 WHERE o_key IS NOT NULL AND {_DIFF.format(a='coalesce(O, B)', b='E')}
-GROUP BY adjudication_result_key_id
+GROUP BY adjudication_result_key_id, override_network_id
+"""
+
+
+CORRECTED_NETWORK_OVERRIDES_SQL = _corrected_sql()
+CORRECTED_NETWORK_OVERRIDES_LEGACY_SQL = _corrected_legacy_sql()
+
+_OVERRIDE_COLS = ("adjudication_result_key_id, provider_network_id, network_level_id, "
+                  "network_reason_id, level_reason_id, created_user_name, created_date, "
+                  "modified_user_name, modified_date, active")
+
+
+def _enlarged(missing_sql: str) -> str:
+    return f"""enlarged AS (
+  SELECT {_OVERRIDE_COLS} FROM network_overrides
+  UNION ALL
+  SELECT adjudication_result_key_id, provider_network_id, network_level_id, network_reason_id,
+         level_reason_id, created_user_name, TIMESTAMP '2026-06-30 12:00:00' AS created_date,
+         modified_user_name, modified_date, active
+  FROM ({missing_sql}) m)"""
+
+
+NEXT_NETWORK_OVERRIDES_SQL = f"""
+WITH {_enlarged(MISSING_NETWORK_OVERRIDES_SQL)},
+fixed AS ({_corrected_sql('enlarged', old_id=True)})
+SELECT e.adjudication_result_key_id,
+       CASE WHEN f.adjudication_result_key_id IS NULL THEN e.provider_network_id
+            ELSE f.provider_network_id END,
+       CASE WHEN f.adjudication_result_key_id IS NULL THEN e.network_level_id
+            ELSE f.network_level_id END,
+       CASE WHEN f.adjudication_result_key_id IS NULL THEN e.network_reason_id
+            ELSE f.network_reason_id END,
+       CASE WHEN f.adjudication_result_key_id IS NULL THEN e.level_reason_id
+            ELSE f.level_reason_id END,
+       e.created_user_name, e.created_date, e.modified_user_name, e.modified_date, e.active
+FROM enlarged e LEFT JOIN fixed f
+  ON f.adjudication_result_key_id = e.adjudication_result_key_id
+ AND f.old_network_id IS NOT DISTINCT FROM e.provider_network_id
+"""
+
+RECONCILE_NETWORKS_CURRENT_SQL = f"""
+WITH {_enlarged(MISSING_NETWORK_OVERRIDES_SQL)}
+SELECT 'tracking' AS step, (SELECT count(*) FROM ({MISMATCH_TRACKING_ROWS_SQL})) AS rows
+UNION ALL SELECT 'insert', (SELECT count(*) FROM ({MISSING_NETWORK_OVERRIDES_SQL}))
+UNION ALL SELECT 'update', (SELECT count(*) FROM ({_corrected_sql('enlarged')}))
+"""
+
+RECONCILE_NETWORKS_LEGACY_SQL = f"""
+WITH {_enlarged(MISSING_NETWORK_OVERRIDES_LEGACY_SQL)}
+SELECT 'tracking' AS step, (SELECT count(*) FROM ({MISMATCH_TRACKING_ROWS_LEGACY_SQL})) AS rows
+UNION ALL SELECT 'insert', (SELECT count(*) FROM ({MISSING_NETWORK_OVERRIDES_LEGACY_SQL}))
+UNION ALL SELECT 'update', (SELECT count(*) FROM ({_corrected_legacy_sql('enlarged')}))
+"""
+
+APPEND_TRACKING_ROWS_SQL = f"""
+SELECT (SELECT count(*) FROM ({MISMATCH_TRACKING_ROWS_SQL})) AS appended,
+       (SELECT count(*) FROM mismatch_queue)
+       + (SELECT count(*) FROM ({MISMATCH_TRACKING_ROWS_SQL})) AS total
+"""
+
+READ_RECENT_CLAIMS_SQL = """
+SELECT claim_id, claim_ud, repriced_network, adjudication_status_id, modified_date FROM claims
+WHERE modified_date >= TIMESTAMP '2025-10-24 00:00:00'
 """
 
 DAILY_MISMATCH_REPORT_SQL = """
 SELECT * FROM mismatch_queue WHERE created_date >= TIMESTAMP '2026-06-30 00:00:00'
 ORDER BY created_date DESC, claim_id
 """
+
+
+# Runs that write their outputs --------------------------------------------------
+
+def read_recent_claims(spark: SparkSession, source_dir: str,
+                       columns: tuple[str, ...] = ("claim_id", "claim_ud", "repriced_network",
+                                                   "adjudication_status_id", "modified_date"),
+                       since: Stamp = DEFAULT_SINCE) -> DataFrame:
+    """The claim source with a column list and a recent-change filter (pushed to the scan)."""
+    return read_table(spark, TableSet(spark, source_dir).path("claims"), list(columns),
+                      F.col("modified_date") >= ts_literal(since))
+
+
+def _run(spark, source_dir, output_dir, name, rules, since, user, now, variant):
+    t = rc.ReconTables.from_folder(spark, source_dir)
+    queue = TableSet(spark, source_dir)["mismatch_queue"]
+    out = output_dir or run_dir(spark, name)
+    return counts_frame(spark, reconcile_run(spark, t, queue, out, rules, since, user, now,
+                                             variant))
+
+
+def reconcile_networks_current(spark: SparkSession, source_dir: str,
+                               since: Stamp = DEFAULT_SINCE, user: str = DEFAULT_USER,
+                               now: Stamp = DEFAULT_NOW, rules: Rules = DEFAULT_RULES,
+                               output_dir: str | None = None) -> DataFrame:
+    """One current reconciliation run; writes the next queue and overrides, counts steps."""
+    return _run(spark, source_dir, output_dir, "reconcile_current", rules, since, user, now,
+                "current")
+
+
+def reconcile_networks_legacy(spark: SparkSession, source_dir: str, user: str = DEFAULT_USER,
+                              now: Stamp = DEFAULT_NOW, rules: Rules = DEFAULT_RULES,
+                              output_dir: str | None = None) -> DataFrame:
+    """One legacy reconciliation run with the one-day lookback, all or nothing."""
+    return _run(spark, source_dir, output_dir, "reconcile_legacy", rules, None, user, now,
+                "legacy")
+
+
+def append_tracking_rows(spark: SparkSession, source_dir: str, since: Stamp = DEFAULT_SINCE,
+                         user: str = DEFAULT_USER, now: Stamp = DEFAULT_NOW,
+                         rules: Rules = DEFAULT_RULES,
+                         output_dir: str | None = None) -> DataFrame:
+    """Append this run's tracking rows to a new queue version; count them."""
+    queue = TableSet(spark, source_dir)["mismatch_queue"]
+    rows = mismatch_tracking_rows(spark, source_dir, since, user, now, rules)
+    out = output_dir or run_dir(spark, "append_tracking_rows")
+    appended, total = append_rows(spark, queue, rows, f"{out}/mismatch_queue")
+    return spark.createDataFrame([(appended, total)], "appended long, total long")
+
+
+def write_mismatch_report(spark: SparkSession, source_dir: str, now: Stamp = DEFAULT_NOW,
+                          prefix: str = "mismatch_results_",
+                          output_dir: str | None = None) -> DataFrame:
+    """Export today's mismatch report as a dated CSV and read the file back as lines."""
+    out = output_dir or run_dir(spark, "mismatch_report")
+    report = rc.daily_report(TableSet(spark, source_dir)["mismatch_queue"], now)
+    path = write_report(spark, report, report_order(), f"{out}/reports", now, prefix)
+    if path is None:
+        return spark.createDataFrame([], "file_name string, line_number int, line string")
+    return read_report(spark, path)
+
+
+def daily_reconciliation_run(spark: SparkSession, source_dir: str, since: Stamp = DEFAULT_SINCE,
+                             user: str = DEFAULT_USER, now: Stamp = DEFAULT_NOW,
+                             adjudicate: bool = False, rules: Rules = DEFAULT_RULES,
+                             credential: str | None = None,
+                             output_dir: str | None = None) -> DataFrame:
+    """The daily job; returns today's report rows of the resulting queue."""
+    t = rc.ReconTables.from_folder(spark, source_dir)
+    queue = TableSet(spark, source_dir)["mismatch_queue"]
+    out = output_dir or run_dir(spark, "daily_reconciliation_run")
+    done = daily_run(spark, t, queue, out, rules, since, user,
+                     credential or DEFAULT_CREDENTIAL, now, adjudicate)
+    return rc.daily_report(spark.read.parquet(done.queue_path), now).orderBy(*report_order())
+
+_REPORT_FIELD = ("'\"' || replace(coalesce({v}, ''), '\"', '\"\"') || '\"'")
+_REPORT_VALUES = [
+    "claim_id::VARCHAR", "claim_ud", "repriced_network", "ark_network", "arko_network",
+    "expected_network", "CASE WHEN to_process THEN 'True' WHEN NOT to_process THEN 'False' END",
+    "created_user_name", "strftime(created_date, '%Y-%m-%d %H:%M:%S')",
+    "strftime(modified_date, '%Y-%m-%d %H:%M:%S')", "modified_user_name"]
+_REPORT_HEADER = ",".join(f'"{c}"' for c in rc.QUEUE_COLUMNS)
+
+WRITE_MISMATCH_REPORT_SQL = f"""
+SELECT 'mismatch_results_20260630.csv' AS file_name, 1 AS line_number,
+       '{_REPORT_HEADER}' AS line
+UNION ALL
+SELECT 'mismatch_results_20260630.csv', (1 + row_number() OVER (
+         ORDER BY created_date DESC, claim_id, claim_ud NULLS FIRST,
+         repriced_network NULLS FIRST, ark_network NULLS FIRST, arko_network NULLS FIRST,
+         expected_network NULLS FIRST, to_process NULLS FIRST, created_user_name NULLS FIRST,
+         modified_date NULLS FIRST, modified_user_name NULLS FIRST))::INTEGER,
+       {" || ',' || ".join(_REPORT_FIELD.format(v=v) for v in _REPORT_VALUES)}
+FROM mismatch_queue WHERE created_date >= TIMESTAMP '2026-06-30 00:00:00'
+"""
+
+DAILY_RECONCILIATION_RUN_SQL = f"""
+SELECT claim_id, claim_ud, repriced_network, ark_network, arko_network, expected_network,
+       CASE WHEN to_process THEN false ELSE to_process END AS to_process, created_user_name,
+       created_date, modified_date, modified_user_name
+FROM (SELECT * FROM mismatch_queue UNION ALL SELECT * FROM ({MISMATCH_TRACKING_ROWS_SQL}))
+WHERE created_date >= TIMESTAMP '2026-06-30 00:00:00'
+ORDER BY created_date DESC, claim_id
+"""
