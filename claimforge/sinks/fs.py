@@ -62,3 +62,8 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

@@ -12,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from claimforge.sinks import fs
+
 
 def read_table(spark: SparkSession, source: str | dict[str, Any],
                columns: list[str] | None = None,
@@ -63,3 +65,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts for a table stored as a folder or one file.
+
+    The stream source watches folders; a table kept as a single file is
+    watched through a glob that matches exactly that file.
+    """
+    if fs.is_file(spark, path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
