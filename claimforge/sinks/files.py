@@ -21,29 +21,65 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: str,
-                       out_dir: str, suffix: str = ".csv", line_sep: str = "\r\n") -> DataFrame:
-    """Write one text file per ``key`` value, lines in ``order``, each ended by ``line_sep``.
-
-    Every key's lines go to one write task (a file is written by one writer),
-    sorted inside the task, so each key folder holds exactly one part file.
-    Returns (key, file_name, lines) for the files written.
+                       out_dir: str, suffix: str = ".csv", line_sep: str = "\r\n",
+                       partitions: int | None = None) -> DataFrame:
+    """Write one text file ``<key><suffix>`` per key value, lines in ``order``.
+
+    Rows are hash-partitioned on the key and sorted, so every key's lines are
+    contiguous in exactly one task (a file has one writer). Each task streams
+    its keys' lines into hidden temporary files and moves each one into place
+    when it is complete; a retried task rewrites the same files. Only
+    per-file counts come back, through a small manifest written by the same
+    job. Returns (key, file_name, lines).
     """
-    staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    (lines.select(F.col(key).alias("_part"), F.col(order).alias("_order"), "line")
-     .repartition("_part").sortWithinPartitions("_part", "_order")
-     .select("_part", "line")
-     .write.mode("overwrite").option("lineSep", line_sep).partitionBy("_part").text(staging))
-    try:
-        for folder in fs.list_dirs(spark, staging):
-            value = urllib.parse.unquote(folder.rsplit("/", 1)[-1].split("=", 1)[1])
-            parts = fs.list_files(spark, folder)
-            if len(parts) != 1:
-                raise OSError(f"expected one part file for {value}, found {len(parts)}")
-            fs.rename(spark, parts[0], f"{out_dir.rstrip('/')}/{value}{suffix}")
-    finally:
-        fs.delete(spark, staging)
-    return (lines.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("lines"))
-            .select(key, F.concat(F.col(key), F.lit(suffix)).alias("file_name"), "lines"))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = out_dir.rstrip("/")
+    run = uuid.uuid4().hex
+    schema = f"{key} string, file_name string, lines int"
+
+    def write_partition(batches):
+        # Self-contained: executors need only pandas and pyarrow, not this package.
+        import pandas as pd
+        from pyarrow import fs as pafs
+        if folder.startswith("file:"):
+            filesystem, base = pafs.LocalFileSystem(), "/" + folder[5:].lstrip("/")
+        elif "://" not in folder:
+            filesystem, base = pafs.LocalFileSystem(), folder
+        else:
+            filesystem, base = pafs.FileSystem.from_uri(folder)
+        filesystem.create_dir(base, recursive=True)
+        done = []
+        state = {"key": None, "stream": None, "tmp": None, "count": 0}
+
+        def finish():
+            if state["stream"] is None:
+                return
+            state["stream"].close()
+            name = f"{state['key']}{suffix}"
+            filesystem.move(state["tmp"], f"{base}/{name}")
+            done.append((state["key"], name, state["count"]))
+            state.update(stream=None, tmp=None, count=0)
+
+        for batch in batches:
+            for value, part in batch.groupby("_key", sort=False):
+                if value != state["key"]:
+                    finish()
+                    state["key"] = value
+                    state["tmp"] = f"{base}/.{value}{suffix}.{run}.tmp"
+                    state["stream"] = filesystem.open_output_stream(state["tmp"])
+                text = line_sep.join(part["line"].tolist()) + line_sep
+                state["stream"].write(text.encode("utf-8"))
+                state["count"] += len(part)
+        finish()
+        yield pd.DataFrame(done, columns=[key, "file_name", "lines"])
+
+    manifest = f"{folder}/_manifest-{run}"
+    (lines.select(F.col(key).cast("string").alias("_key"), F.col(order).alias("_order"), "line")
+     .repartition(n, "_key").sortWithinPartitions("_key", "_order")
+     .select("_key", "line")
+     .mapInPandas(write_partition, schema)
+     .write.mode("overwrite").parquet(manifest))
+    return spark.read.parquet(manifest)
 
 
 def write_text_file(spark: SparkSession, lines: DataFrame, order: list, path: str,

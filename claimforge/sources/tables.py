@@ -55,16 +55,24 @@ class TableSet:
         return self.spark.read.parquet(self.path(name))
 
 
+_SMALL_PLANS: dict[tuple[str, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast hint for a dimension whose size is checked first.
 
     The row count is checked with a bounded scan (at most ``max_rows + 1``
     rows are counted). Above the bound the frame is returned unchanged, so the
-    join falls back to a shuffle join planned by Catalyst and AQE.
+    join falls back to a shuffle join planned by Catalyst and AQE. The answer
+    is remembered per session and plan, so a job that joins the same
+    dimension several times checks it once.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _SMALL_PLANS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SMALL_PLANS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
