@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimforge.contracts import AMOUNTS, AMOUNT_MEASURES
 from claimforge.operators import quality as dq
@@ -52,21 +53,29 @@ def orphan_amount_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def with_reasons(amounts: DataFrame, claim_lines: DataFrame) -> DataFrame:
     """Every delivered row with the list of contract rules it breaks.
 
-    Row rules are evaluated on the row; the key check is a count over a
-    window on the key (one shuffle); the line check is a left join with the
-    line ids (one shuffle).
+    Row rules are evaluated on the row. The key and line checks run on
+    narrow projections (one id column each): the duplicated ids and the
+    unknown line ids are usually few, so joining them back lets AQE
+    broadcast them and the wide 94-column rows are never shuffled.
     """
-    rule_names = F.array_distinct(F.transform(dq.violation_list(AMOUNTS, amounts.columns),
+    rule_names = F.array_distinct(F.transform(dq.violation_list(AMOUNTS, amounts.schema),
                                               lambda v: v["rule"]))
-    lines = claim_lines.select("claim_procedure_id").distinct().withColumn("_line", F.lit(True))
-    dup = F.count(F.lit(1)).over(Window.partitionBy(KEY)) > 1
-    orphan = F.col("claim_procedure_id").isNotNull() & F.col("_line").isNull()
-    return (amounts.join(lines, "claim_procedure_id", "left")
-            .withColumn("reasons", F.concat(
+    dup_ids = (dq.duplicate_keys(amounts.select(KEY), KEY)
+               .select(F.col(KEY).alias("_dup_key"), F.lit(True).alias("_dup")))
+    orphan_lines = (amounts.select("claim_procedure_id").filter(F.col("claim_procedure_id")
+                                                                .isNotNull()).distinct()
+                    .join(claim_lines.select("claim_procedure_id"), "claim_procedure_id",
+                          "left_anti")
+                    .withColumn("_orphan", F.lit(True)))
+    joined = (amounts.join(dup_ids, F.col(KEY).eqNullSafe(F.col("_dup_key")), "left")
+              .drop("_dup_key")
+              .join(orphan_lines, "claim_procedure_id", "left"))
+    return (joined.withColumn("reasons", F.concat(
                 rule_names,
-                F.when(dup, F.array(F.lit("duplicate_key"))).otherwise(F.array()),
-                F.when(orphan, F.array(F.lit("orphan"))).otherwise(F.array())))
-            .drop("_line"))
+                F.when(F.col("_dup"), F.array(F.lit("duplicate_key"))).otherwise(F.array()),
+                F.when(F.col("_orphan"), F.array(F.lit("orphan"))).otherwise(F.array())))
+            .drop("_dup", "_orphan")
+            .select(*amounts.columns, "reasons"))
 
 
 def amounts_contract_check(spark: SparkSession, source_dir: str,
@@ -74,20 +83,23 @@ def amounts_contract_check(spark: SparkSession, source_dir: str,
     """Split a delivery into accepted rows and a quarantine; count each outcome.
 
     Writes the accepted rows conformed to the contract and the quarantined
-    rows with all their reasons, both from one checkpointed frame.
+    rows with all their reasons. The checked frame is persisted (memory and
+    disk) for the two writes; a lost executor's blocks are recomputed.
     """
     t = TableSet(spark, source_dir)
     out = output_dir or run_dir(spark, "amounts_contract_check")
-    checked = with_reasons(t["result_amounts"], t["claim_lines"]).checkpoint(eager=True)
+    checked = with_reasons(t["result_amounts"], t["claim_lines"]).persist(
+        StorageLevel.MEMORY_AND_DISK)
     accepted = checked.filter(F.size("reasons") == 0)
     dq.conform(accepted, AMOUNTS).write.mode("overwrite").parquet(f"{out}/accepted")
     checked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out}/quarantine")
     tags = F.when(F.size("reasons") == 0, F.array(F.lit("accepted"))).otherwise(F.col("reasons"))
     counts = (checked.select(F.explode(tags).alias("outcome")).groupBy("outcome")
               .agg(F.count(F.lit(1)).alias("rows")))
-    all_outcomes = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
-    return (all_outcomes.join(counts, "outcome", "left")
-            .select("outcome", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
+    found = {r.outcome: r.rows for r in counts.collect()}
+    checked.unpersist()
+    return spark.createDataFrame([(o, int(found.get(o, 0))) for o in OUTCOMES],
+                                 "outcome string, rows long")
 
 
 # Reference SQL (DuckDB) -------------------------------------------------------
