@@ -90,3 +90,51 @@ JOIN claim_lines l ON l.claim_procedure_id = a.claim_procedure_id
 JOIN claims c ON c.claim_id = l.claim_id
 WHERE lower(c.claim_ud) IN ({_REQUESTED})
 """
+
+
+def _money(col: str) -> str:
+    r = f"round({col}, 2)"
+    return (f"CASE WHEN {col} IS NULL THEN '' ELSE "
+            f"(CASE WHEN {r} < 0 THEN '-' ELSE '' END) "
+            f"|| format('{{:,}}', CAST(trunc(abs({r})) AS BIGINT)) || '.' "
+            f"|| lpad(CAST(CAST((abs({r}) - trunc(abs({r}))) * 100 AS BIGINT) AS VARCHAR), 2, '0')"
+            f" END")
+
+
+_MONEY_COLUMNS = ["net_payment", "contract_amount", "deductible_amount", "copay_amount",
+                  "coinsurance_amount", "member_expense_amount"]
+_TEXT_VALUES = (
+    ["coalesce(claim_ud, '')", "coalesce(claim_id::VARCHAR, '')",
+     "coalesce(claim_line_sequence::VARCHAR, '')", "coalesce(procedure_code, '')",
+     "coalesce(plan_iteration_index::VARCHAR, '')",
+     "coalesce(adjudication_result_amount_id::VARCHAR, '')"]
+    + [_money(c) for c in _MONEY_COLUMNS]
+    + ["CASE WHEN is_capitated THEN '1' WHEN NOT is_capitated THEN '0' ELSE '' END"])
+
+FORMAT_EXTRACT_VALUES_SQL = (
+    "SELECT " + ", ".join(f"{v} AS {c}" for v, c in zip(_TEXT_VALUES, ex.EOB_COLUMNS))
+    + f" FROM ({CLAIM_EXTRACT_ROWS_SQL}) e")
+
+_HEADER = ",".join(f'"{c}"' for c in ex.EOB_COLUMNS)
+_QUOTED = " || ',' || ".join(f"""'"' || replace({v}, '"', '""') || '"'""" for v in _TEXT_VALUES)
+
+EXTRACT_CSV_LINES_SQL = f"""
+SELECT DISTINCT claim_ud, 1 AS line_number, '{_HEADER}' AS line FROM ({CLAIM_EXTRACT_ROWS_SQL}) h
+UNION ALL
+SELECT claim_ud, (1 + row_number() OVER (PARTITION BY claim_ud ORDER BY claim_id,
+       claim_line_sequence, plan_iteration_index NULLS FIRST,
+       adjudication_result_amount_id))::INTEGER, {_QUOTED}
+FROM ({CLAIM_EXTRACT_ROWS_SQL}) e
+"""
+
+WRITE_CLAIM_EXTRACT_FILES_SQL = f"""
+SELECT claim_ud, claim_ud || '.csv' AS file_name, (count(*) + 1)::INTEGER AS lines
+FROM ({CLAIM_EXTRACT_ROWS_SQL}) e GROUP BY claim_ud
+"""
+
+CLAIM_EOB_EXTRACT_SQL = f"""
+SELECT w.claim_ud, f.lines IS NOT NULL AS found, coalesce(f.lines, 0)::INTEGER AS lines
+FROM (SELECT DISTINCT upper(trim(want, ' ')) AS claim_ud FROM ({_REQUESTED}) r) w
+LEFT JOIN (SELECT upper(claim_ud) AS claim_ud, lines
+           FROM ({WRITE_CLAIM_EXTRACT_FILES_SQL}) x) f USING (claim_ud)
+"""

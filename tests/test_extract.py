@@ -87,3 +87,18 @@ def test_end_to_end_reports_missing_numbers(spark, sf001, tmp_out):
     for ud, r in result.items():
         assert r.found == (f"{ud}.CSV" in {f.upper() for f in files})
         assert (r.lines > 0) == r.found
+
+
+SQL_CASES = [
+    (q.format_extract_values, q.FORMAT_EXTRACT_VALUES_SQL),
+    (q.extract_csv_lines, q.EXTRACT_CSV_LINES_SQL),
+    (q.write_claim_extract_files, q.WRITE_CLAIM_EXTRACT_FILES_SQL),
+    (q.claim_eob_extract, q.CLAIM_EOB_EXTRACT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_matches_sql(spark, folder, job, sql):
+    source = data_dir(folder)
+    assert_same_rows(rows_of(job(spark, source)), sql_rows(source, sql))

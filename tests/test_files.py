@@ -17,6 +17,12 @@ CASES = [
     (q.file_line_endings, q.FILE_LINE_ENDINGS_SQL),
     (q.split_file_lines, q.SPLIT_FILE_LINES_SQL),
     (q.load_claim_id_lists, q.LOAD_CLAIM_ID_LISTS_SQL),
+    (q.load_contact_files, q.LOAD_CONTACT_FILES_SQL),
+    (q.load_row_count, q.LOAD_ROW_COUNT_SQL),
+    (q.column_null_counts, q.COLUMN_NULL_COUNTS_SQL),
+    (q.load_preview, q.LOAD_PREVIEW_SQL),
+    (q.load_contacts_with_rejects, q.LOAD_CONTACTS_WITH_REJECTS_SQL),
+    (q.contact_file_import, q.CONTACT_FILE_IMPORT_SQL),
 ]
 
 
