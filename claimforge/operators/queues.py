@@ -231,6 +231,33 @@ def pending_counts(items: DataFrame) -> DataFrame:
                  F.count_if(F.col("new_claim_id").isNull()).alias("missing_new_id")))
 
 
+def queue_age(queue: DataFrame) -> DataFrame:
+    """Per claim with a pending queue row: when it was first and last logged, how often.
+
+    Claims logged by many runs are the ones reconciliation cannot repair.
+    One partial aggregate per claim.
+    """
+    return (queue.groupBy("claim_id")
+            .agg(F.min("created_date").alias("first_logged"),
+                 F.max("created_date").alias("last_logged"),
+                 F.count(F.lit(1)).alias("times_logged"),
+                 F.count_if(F.col("to_process") == F.lit(True)).alias("pending_rows"))
+            .filter(F.col("pending_rows") > 0))
+
+
+def batch_progress(items: DataFrame) -> DataFrame:
+    """Per batch and action: rows done, rows pending and the latest action time."""
+    per_action = F.explode(F.array(*[
+        F.struct(F.lit(action).alias("action"), F.col(flag).alias("flag"),
+                 F.col(time_col).alias("at"))
+        for action, (flag, time_col, _) in BATCH_ACTIONS.items()])).alias("a")
+    return (items.select("batch_id", per_action)
+            .groupBy("batch_id", F.col("a.action").alias("action"))
+            .agg(F.count_if(F.col("a.at").isNotNull()).alias("done"),
+                 F.count_if(F.col("a.flag") == F.lit(True)).alias("pending"),
+                 F.max("a.at").alias("last_done")))
+
+
 # ----------------------------------------------------------------------------
 # Outbox consumption
 # ----------------------------------------------------------------------------

@@ -369,7 +369,8 @@ def _corrected(rows: DataFrame, rules: Rules, require_known: bool,
                     F.lit(rules.reason).alias("level_reason_id"),
                     "ov.created_user_name", "ov.created_date", "ov.modified_user_name",
                     "ov.modified_date", "ov.active",
-                    F.col("ov.provider_network_id").alias("old_network_id")))
+                    F.col("ov.provider_network_id").alias("old_network_id"),
+                    F.col("ov.network_level_id").alias("old_level_id")))
 
 
 def correct_overrides(t: ReconTables, rules: Rules = DEFAULT_RULES,
@@ -383,7 +384,7 @@ def correct_overrides(t: ReconTables, rules: Rules = DEFAULT_RULES,
     """
     code_test = "exclude" if rules.update_uses_exclusion else "other"
     out = _corrected(resolved_keys(t, rules, since, code_test=code_test), rules,
-                     require_known=True, with_base=False)
+                     require_known=True, with_base=False).drop("old_level_id")
     return out if keep_old_id else out.drop("old_network_id")
 
 
@@ -392,10 +393,33 @@ def correct_overrides_legacy(t: ReconTables, rules: Rules = DEFAULT_RULES,
                              keep_old_id: bool = False) -> DataFrame:
     """Legacy update step: overrides whose effective name is wrong, no code test."""
     out = _corrected(resolved_keys(t, rules, legacy_since(now), code_test=None), rules,
-                     require_known=False, with_base=True)
+                     require_known=False, with_base=True).drop("old_level_id")
     return out if keep_old_id else out.drop("old_network_id")
 
 
+def override_changes(t: ReconTables, rules: Rules = DEFAULT_RULES,
+                     since: dt.datetime | str | None = None) -> DataFrame:
+    """What the current update step changes: old and new network and level per override."""
+    code_test = "exclude" if rules.update_uses_exclusion else "other"
+    fixed = _corrected(resolved_keys(t, rules, since, code_test=code_test), rules,
+                       require_known=True, with_base=False)
+    return fixed.select("adjudication_result_key_id", "old_network_id",
+                        F.col("provider_network_id").alias("new_network_id"),
+                        "old_level_id", F.col("network_level_id").alias("new_level_id"))
+
+
+def mismatch_summary(mismatches: DataFrame) -> DataFrame:
+    """Mismatched result keys and claims per expected and effective network name.
+
+    A partial aggregate: a network pair holding most mismatches is combined
+    map-side before the shuffle; distinct claims are counted the same way.
+    """
+    effective = F.coalesce("arko_network", "ark_network")
+    return (mismatches.groupBy("expected_network", effective.alias("effective_network"))
+            .agg(F.count(F.lit(1)).alias("result_keys"),
+                 F.count_distinct("claim_id").alias("claims")))
+
+
 def with_inserted(overrides: DataFrame, inserted: DataFrame,
                   now: dt.datetime | str) -> DataFrame:
     """The override table after the insert step; new rows are created at ``now``."""

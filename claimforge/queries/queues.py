@@ -121,6 +121,16 @@ def batch_pending_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return qu.pending_counts(TableSet(spark, source_dir)["batch_items"])
 
 
+def queue_age_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per claim still pending in the mismatch queue: first and last logging, count."""
+    return qu.queue_age(TableSet(spark, source_dir)["mismatch_queue"])
+
+
+def batch_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per batch and action: rows done, rows pending, latest action time."""
+    return qu.batch_progress(TableSet(spark, source_dir)["batch_items"])
+
+
 def write_command_outbox(spark: SparkSession, source_dir: str, user: str = DEFAULT_USER,
                          credential: str = DEFAULT_CREDENTIAL, run_id: str = DEFAULT_RUN_ID,
                          output_dir: str | None = None) -> DataFrame:
@@ -198,6 +208,22 @@ FROM (SELECT batch_id, 'negate' AS action, new_claim_id FROM batch_items WHERE t
 GROUP BY batch_id, action
 """
 
+QUEUE_AGE_REPORT_SQL = """
+SELECT claim_id, min(created_date) AS first_logged, max(created_date) AS last_logged,
+       count(*) AS times_logged, count(*) FILTER (WHERE to_process) AS pending_rows
+FROM mismatch_queue GROUP BY claim_id HAVING count(*) FILTER (WHERE to_process) > 0
+"""
+
+BATCH_PROGRESS_SQL = """
+SELECT batch_id, action, count(done_at) AS done, count(*) FILTER (WHERE flag) AS pending,
+       max(done_at) AS last_done
+FROM (SELECT batch_id, 'negate' AS action, to_negate AS flag, negate_time AS done_at
+      FROM batch_items
+      UNION ALL SELECT batch_id, 'clear', to_clear, clear_time FROM batch_items
+      UNION ALL SELECT batch_id, 'adj', to_adjudicate, adjudicate_time FROM batch_items)
+GROUP BY batch_id, action
+"""
+
 _DECL = '<?xml version="1.0" encoding="utf-8"?>'
 
 CLEAR_CLAIM_COMMANDS_SQL = f"""

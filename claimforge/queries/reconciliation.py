@@ -130,6 +130,20 @@ def next_network_overrides(spark: SparkSession, source_dir: str, since: Stamp =
     return rc.with_corrections(enlarged, fixed)
 
 
+def mismatch_summary_by_network(spark: SparkSession, source_dir: str,
+                                since: Stamp = DEFAULT_SINCE,
+                                rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Current mismatches counted per expected and effective network, for the daily summary."""
+    found = rc.line_mismatches(rc.ReconTables.from_folder(spark, source_dir), rules, since)
+    return rc.mismatch_summary(found)
+
+
+def override_change_log(spark: SparkSession, source_dir: str, since: Stamp = DEFAULT_SINCE,
+                        rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Old and new network and level of each override the update step corrects."""
+    return rc.override_changes(rc.ReconTables.from_folder(spark, source_dir), rules, since)
+
+
 def daily_mismatch_report(spark: SparkSession, source_dir: str,
                           now: Stamp = DEFAULT_NOW) -> DataFrame:
     """Queue rows logged today, newest first."""
@@ -480,3 +494,19 @@ FROM (SELECT * FROM mismatch_queue UNION ALL SELECT * FROM ({MISMATCH_TRACKING_R
 WHERE created_date >= TIMESTAMP '2026-06-30 00:00:00'
 ORDER BY created_date DESC, claim_id
 """
+
+MISMATCH_SUMMARY_BY_NETWORK_SQL = f"""
+SELECT expected_network, coalesce(arko_network, ark_network) AS effective_network,
+       count(*) AS result_keys, count(DISTINCT claim_id) AS claims
+FROM ({LINE_NETWORK_MISMATCHES_SQL}) d GROUP BY 1, 2
+"""
+
+OVERRIDE_CHANGE_LOG_SQL = f"""
+SELECT adjudication_result_key_id, override_network_id AS old_network_id,
+       min(map_id) AS new_network_id, any_value(old_level) AS old_level_id,
+       ({_LEVEL.format(c='min(map_id)', otherwise='any_value(old_level)')})::INTEGER
+         AS new_level_id
+FROM ({_resolved('2025-10-24 00:00:00', _OTHER_CODE)}) r
+WHERE o_key IS NOT NULL AND O IS NOT NULL AND {_DIFF.format(a='O', b='E')}
+GROUP BY adjudication_result_key_id, override_network_id
+"""

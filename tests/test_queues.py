@@ -27,6 +27,8 @@ CASES = [
     (q.drain_mismatch_queue, q.DRAIN_MISMATCH_QUEUE_SQL),
     (q.write_command_outbox, q.WRITE_COMMAND_OUTBOX_SQL),
     (q.process_claim_batch, q.PROCESS_CLAIM_BATCH_SQL),
+    (q.queue_age_report, q.QUEUE_AGE_REPORT_SQL),
+    (q.batch_progress, q.BATCH_PROGRESS_SQL),
 ]
 
 

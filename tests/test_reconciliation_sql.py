@@ -23,6 +23,8 @@ CASES = [
     (q.corrected_network_overrides, q.CORRECTED_NETWORK_OVERRIDES_SQL),
     (q.corrected_network_overrides_legacy, q.CORRECTED_NETWORK_OVERRIDES_LEGACY_SQL),
     (q.daily_mismatch_report, q.DAILY_MISMATCH_REPORT_SQL),
+    (q.mismatch_summary_by_network, q.MISMATCH_SUMMARY_BY_NETWORK_SQL),
+    (q.override_change_log, q.OVERRIDE_CHANGE_LOG_SQL),
 ]
 
 
