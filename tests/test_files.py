@@ -76,7 +76,7 @@ def expected_records(folder):
     for r in rows:
         if not r["file_name"].startswith("contacts_"):
             continue
-        text = r["content"][1:] if r["content"].startswith("﻿") else r["content"]
+        text = r["content"][1:] if r["content"].startswith("\ufeff") else r["content"]
         for n, line in enumerate(re.split(r"\r\n|\n|\r", text), start=1):
             if n == 1 or line == "":
                 continue
