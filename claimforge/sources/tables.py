@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from claimforge.schemas import SCHEMAS
 from claimforge.sinks import fs
 
 
@@ -43,16 +44,24 @@ def read_table(spark: SparkSession, source: str | dict[str, Any],
 
 @dataclass(frozen=True)
 class TableSet:
-    """The Parquet tables of one folder, ``<folder>/<name>.parquet``."""
+    """The Parquet tables of one folder, ``<folder>/<name>.parquet``.
+
+    Known tables are read with their declared schema (no inference); set
+    ``declared`` to False to read whatever schema the files carry.
+    """
 
     spark: SparkSession
     folder: str
+    declared: bool = True
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read
+        if self.declared and name in SCHEMAS:
+            reader = reader.schema(SCHEMAS[name])
+        return reader.parquet(self.path(name))
 
 
 _SMALL_PLANS: dict[tuple[str, int, int], bool] = {}
