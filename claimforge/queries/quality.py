@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimforge.contracts import AMOUNTS, AMOUNT_MEASURES
@@ -82,22 +81,34 @@ def amounts_contract_check(spark: SparkSession, source_dir: str,
                            output_dir: str | None = None) -> DataFrame:
     """Split a delivery into accepted rows and a quarantine; count each outcome.
 
-    Writes the accepted rows conformed to the contract and the quarantined
-    rows with all their reasons. The checked frame is persisted (memory and
-    disk) for the two writes; a lost executor's blocks are recomputed.
+    One scan and one write: every row goes to ``checked/status=accepted`` or
+    ``checked/status=quarantine`` with its list of reasons, the accepted rows
+    conformed to the contract. When the delivered types differ from the
+    contract's, the quarantine keeps the rows as delivered in a second write,
+    so no out-of-range value is lost. The counts then read back only the
+    ``reasons`` column.
     """
     t = TableSet(spark, source_dir)
     out = output_dir or run_dir(spark, "amounts_contract_check")
-    checked = with_reasons(t["result_amounts"], t["claim_lines"]).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    accepted = checked.filter(F.size("reasons") == 0)
-    dq.conform(accepted, AMOUNTS).write.mode("overwrite").parquet(f"{out}/accepted")
-    checked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out}/quarantine")
+    amounts = t["result_amounts"]
+    checked = with_reasons(amounts, t["claim_lines"]).withColumn(
+        "status", F.when(F.size("reasons") == 0, "accepted").otherwise("quarantine"))
+    same_types = dq.conform(amounts, AMOUNTS).schema == amounts.select(
+        *[c.name for c in AMOUNTS.columns]).schema
+    conformed = [F.col(c.name).cast(c.data_type).alias(c.name) for c in AMOUNTS.columns]
+    if same_types:
+        (checked.select(*conformed, "reasons", "status")
+         .write.mode("overwrite").partitionBy("status").parquet(f"{out}/checked"))
+    else:
+        (checked.filter(F.col("status") == "accepted").select(*conformed, "reasons", "status")
+         .write.mode("overwrite").partitionBy("status").parquet(f"{out}/checked"))
+        (checked.filter(F.col("status") == "quarantine").drop("status")
+         .write.mode("overwrite").parquet(f"{out}/checked/status=quarantine"))
+    reasons = spark.read.parquet(f"{out}/checked").select("reasons")
     tags = F.when(F.size("reasons") == 0, F.array(F.lit("accepted"))).otherwise(F.col("reasons"))
-    counts = (checked.select(F.explode(tags).alias("outcome")).groupBy("outcome")
+    counts = (reasons.select(F.explode(tags).alias("outcome")).groupBy("outcome")
               .agg(F.count(F.lit(1)).alias("rows")))
     found = {r.outcome: r.rows for r in counts.collect()}
-    checked.unpersist()
     return spark.createDataFrame([(o, int(found.get(o, 0))) for o in OUTCOMES],
                                  "outcome string, rows long")
 
