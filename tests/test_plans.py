@@ -52,3 +52,34 @@ def test_recent_claims_read_only_listed_columns(spark):
     text = plan_text(reconciliation.read_recent_claims(spark, data_dir("sf0.01")))
     schema = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]
     assert "modified_user_name" not in schema and "received_date" not in schema
+
+
+def test_per_claim_choice_is_a_partial_aggregate(spark):
+    text = plan_text(reconciliation.claim_network_mismatches_legacy(spark, data_dir("sf0.01")))
+    assert "partial_min" in text
+    assert "Window" not in text
+
+
+def test_detection_has_no_shuffle_for_map_choice(spark):
+    text = plan_text(reconciliation.line_network_mismatches(spark, data_dir("sf0.01")))
+    assert "Window" not in text
+    assert "hashpartitioning(adjudication_result_key_id" not in text
+
+
+def test_numbering_splits_a_hot_group(spark):
+    from pyspark.sql import functions as F
+    from claimforge.operators.sequence import number_rows
+    # A third of the rows share one key; the others are spread over many keys.
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id") % 50).alias("g"),
+        ((F.col("id") * 7919) % 3000).alias("v"))
+    out = number_rows(df, [F.col("v").asc()], ["g"], "n", partitions=6)
+    per_task = (out.filter("g = -1").select(F.spark_partition_id().alias("p")).distinct()
+                .count())
+    assert per_task > 1
+    got = {(r.g, r.v): r.n for r in out.collect()}
+    by_group = {}
+    for g, v in sorted(got):
+        by_group.setdefault(g, []).append(v)
+    for g, vs in by_group.items():
+        assert [got[(g, v)] for v in vs] == list(range(1, len(vs) + 1))
