@@ -9,7 +9,6 @@ driver). Other files already in the output folder are left alone.
 
 from __future__ import annotations
 
-import urllib.parse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
