@@ -230,7 +230,11 @@ def line_mismatches(t: ReconTables, rules: Rules = DEFAULT_RULES,
     Keys of eligible, mapped claims without excluded codes. When several map
     rows match, the smallest differing expected name is reported.
     """
-    rows = resolved_keys(t, rules, since, code_test="exclude")
+    return mismatches_of(resolved_keys(t, rules, since, code_test="exclude"))
+
+
+def mismatches_of(rows: DataFrame) -> DataFrame:
+    """Current detection over already resolved keys (see ``resolved_keys``)."""
     effective = F.coalesce("override_network", "base_network")
     wrong = F.filter("targets", lambda e: names_differ(effective, e["name"]))
     return (rows.filter(effective.isNotNull())
@@ -317,8 +321,8 @@ def network_levels(networks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 # Repair
 # ----------------------------------------------------------------------------
 
-def _new_overrides(rows: DataFrame, rules: Rules, user: str,
-                   now: dt.datetime | str) -> DataFrame:
+def new_overrides_of(rows: DataFrame, rules: Rules, user: str,
+                     now: dt.datetime | str) -> DataFrame:
     """Override rows for keys without one whose base name differs from the map."""
     base = F.col("base_network")
     ids = F.array_distinct(F.transform(
@@ -339,7 +343,7 @@ def missing_overrides(t: ReconTables, rules: Rules = DEFAULT_RULES,
                       since: dt.datetime | str | None = None, user: str = "",
                       now: dt.datetime | str | None = None) -> DataFrame:
     """Current insert step: new overrides for keys lacking one with a wrong base."""
-    return _new_overrides(resolved_keys(t, rules, since, code_test="exclude"), rules, user, now)
+    return new_overrides_of(resolved_keys(t, rules, since, code_test="exclude"), rules, user, now)
 
 
 def missing_overrides_legacy(t: ReconTables, rules: Rules = DEFAULT_RULES,
@@ -347,7 +351,7 @@ def missing_overrides_legacy(t: ReconTables, rules: Rules = DEFAULT_RULES,
                              user: str = "") -> DataFrame:
     """Legacy insert step: as the current one, one-day lookback, no code test."""
     rows = resolved_keys(t, rules, legacy_since(now), code_test=None)
-    return _new_overrides(rows, rules, user, now)
+    return new_overrides_of(rows, rules, user, now)
 
 
 def _corrected(rows: DataFrame, rules: Rules, require_known: bool,

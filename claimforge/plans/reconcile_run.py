@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from claimforge.operators import reconcile as rc
@@ -39,20 +40,26 @@ class RunOutput:
 
 
 def step_frames(t: ReconTables, rules: Rules, since, user: str, now, variant: str):
-    """The lazy (tracking, inserted) frames and the update step as a function."""
+    """The lazy (tracking, inserted) frames, the update step as a function, and the
+    frames persisted for the run (to release afterwards)."""
     if variant == "current":
-        tracking = rc.tracking_rows(rc.line_mismatches(t, rules, since), user, now, "current")
-        inserted = rc.missing_overrides(t, rules, since, user, now)
+        # Detection and the insert step read the same resolved keys: compute them once.
+        shared = rc.resolved_keys(t, rules, since, code_test="exclude").persist(
+            StorageLevel.MEMORY_AND_DISK)
+        tracking = rc.tracking_rows(rc.mismatches_of(shared), user, now, "current")
+        inserted = rc.new_overrides_of(shared, rules, user, now)
 
         def update(state: ReconTables) -> DataFrame:
             return rc.correct_overrides(state, rules, since, keep_old_id=True)
+        cached = [shared]
     else:
         tracking = rc.tracking_rows(rc.claim_mismatches(t, rules, now), user, now, "legacy")
         inserted = rc.missing_overrides_legacy(t, rules, now, user)
 
         def update(state: ReconTables) -> DataFrame:
             return rc.correct_overrides_legacy(state, rules, now, keep_old_id=True)
-    return tracking, inserted, update
+        cached = []
+    return tracking, inserted, update, cached
 
 
 def reconcile_run(spark: SparkSession, t: ReconTables, queue: DataFrame, out_dir: str,
@@ -60,7 +67,17 @@ def reconcile_run(spark: SparkSession, t: ReconTables, queue: DataFrame, out_dir
                   user: str = "", now: dt.datetime | str | None = None,
                   variant: str = "current") -> RunOutput:
     """Run reconciliation once and publish the next queue and override tables."""
-    tracking, inserted, update = step_frames(t, rules, since, user, now, variant)
+    tracking, inserted, update, cached = step_frames(t, rules, since, user, now, variant)
+    try:
+        counts = _write_steps(spark, t, queue, out_dir, tracking, inserted, update, now)
+    finally:
+        for frame in cached:
+            frame.unpersist()
+    return RunOutput(out_dir, counts)
+
+
+def _write_steps(spark, t, queue, out_dir, tracking, inserted, update, now) -> dict[str, int]:
+    """Write each step, then the next override and queue tables; publish all at once."""
     with staged(spark, out_dir) as tmp:
         tracking.write.mode("overwrite").parquet(f"{tmp}/steps/tracking")
         inserted.write.mode("overwrite").parquet(f"{tmp}/steps/insert")
@@ -73,7 +90,7 @@ def reconcile_run(spark: SparkSession, t: ReconTables, queue: DataFrame, out_dir
         (queue.select(*QUEUE_COLUMNS).unionByName(logged.select(*QUEUE_COLUMNS))
          .write.mode("overwrite").parquet(f"{tmp}/mismatch_queue"))
         counts = {step: spark.read.parquet(f"{tmp}/steps/{step}").count() for step in STEPS}
-    return RunOutput(out_dir, counts)
+    return counts
 
 
 def counts_frame(spark: SparkSession, run: RunOutput) -> DataFrame:
