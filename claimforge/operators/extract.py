@@ -21,12 +21,16 @@ EXTRACT_ORDER = ["claim_id", "claim_line_sequence", "plan_iteration_index",
 
 
 def eob_rows(claims: DataFrame, claim_lines: DataFrame, amounts: DataFrame) -> DataFrame:
-    """EOB rows: one per amounts row whose line and claim exist."""
-    lines = claim_lines.select("claim_procedure_id", "claim_id", "claim_line_sequence",
-                               "procedure_code")
-    return (amounts.join(lines, "claim_procedure_id")
-            .join(claims.select("claim_id", "claim_ud"), "claim_id")
-            .select(*EOB_COLUMNS))
+    """EOB rows: one per amounts row whose line and claim exist.
+
+    Joined from the claims outwards (claims, their lines, the lines' amounts),
+    so when ``claims`` is a small selection the large tables are only probed
+    for it; the joins run in the order written.
+    """
+    lines = (claim_lines.select("claim_procedure_id", "claim_id", "claim_line_sequence",
+                                "procedure_code")
+             .join(claims.select("claim_id", "claim_ud"), "claim_id"))
+    return amounts.join(lines, "claim_procedure_id").select(*EOB_COLUMNS)
 
 
 def claim_extract(claims: DataFrame, claim_lines: DataFrame, amounts: DataFrame,
