@@ -58,3 +58,18 @@ def test_target_databases_sorted_distinct(spark):
     df = spark.createDataFrame([(["b", "a", "b", None, ""],)], "dbs array<string>").select(
         F.transform("dbs", lambda d: F.struct(d.alias("database_name"))).alias("steps"))
     assert df.select(cat.target_databases(F.col("steps"))).collect()[0][0] == ", N/A, a, b"
+
+
+def test_older_report_form_sorts_by_name_with_raw_dates(spark):
+    import datetime as dt
+    df = spark.read.parquet(f"{data_dir('sf0.01')}/agent_jobs.parquet")
+    rows = cat.job_summary(df, format_dates=False, order="name").collect()
+    assert isinstance(rows[0].DateModified, dt.datetime)
+    keys = [(r.JobName, r.job_id, r.ScheduleName or "") for r in rows]
+    assert [k[:2] for k in keys] == sorted(k[:2] for k in keys)
+
+
+def test_show_all_keeps_every_job(spark):
+    df = spark.read.parquet(f"{data_dir('sf0.01')}/agent_jobs.parquet")
+    kept = {r.job_id for r in cat.job_summary(df, show_all=True).collect()}
+    assert kept == {r.job_id for r in df.select("job_id").collect()}
