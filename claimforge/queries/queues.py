@@ -191,11 +191,13 @@ m AS (SELECT b.*,
         coalesce(b.batch_id = 1 AND b.to_adjudicate AND b.new_claim_id IN (SELECT id FROM a), false) AS ha
       FROM batch_items b)
 SELECT item_id, batch_id, claim_id, new_claim_id,
-       CASE WHEN hn THEN false ELSE to_negate END, CASE WHEN hc THEN false ELSE to_clear END,
-       CASE WHEN ha THEN false ELSE to_adjudicate END,
-       CASE WHEN hn THEN TIMESTAMP '2026-06-30 12:00:00' ELSE negate_time END,
-       CASE WHEN hc THEN TIMESTAMP '2026-06-30 12:00:00' ELSE clear_time END,
+       CASE WHEN hn THEN false ELSE to_negate END AS to_negate,
+       CASE WHEN hc THEN false ELSE to_clear END AS to_clear,
+       CASE WHEN ha THEN false ELSE to_adjudicate END AS to_adjudicate,
+       CASE WHEN hn THEN TIMESTAMP '2026-06-30 12:00:00' ELSE negate_time END AS negate_time,
+       CASE WHEN hc THEN TIMESTAMP '2026-06-30 12:00:00' ELSE clear_time END AS clear_time,
        CASE WHEN ha THEN TIMESTAMP '2026-06-30 12:00:00' ELSE adjudicate_time END
+         AS adjudicate_time
 FROM m
 """
 

@@ -348,13 +348,13 @@ WITH {_enlarged(MISSING_NETWORK_OVERRIDES_SQL)},
 fixed AS ({_corrected_sql('enlarged', old_id=True)})
 SELECT e.adjudication_result_key_id,
        CASE WHEN f.adjudication_result_key_id IS NULL THEN e.provider_network_id
-            ELSE f.provider_network_id END,
+            ELSE f.provider_network_id END AS provider_network_id,
        CASE WHEN f.adjudication_result_key_id IS NULL THEN e.network_level_id
-            ELSE f.network_level_id END,
+            ELSE f.network_level_id END AS network_level_id,
        CASE WHEN f.adjudication_result_key_id IS NULL THEN e.network_reason_id
-            ELSE f.network_reason_id END,
+            ELSE f.network_reason_id END AS network_reason_id,
        CASE WHEN f.adjudication_result_key_id IS NULL THEN e.level_reason_id
-            ELSE f.level_reason_id END,
+            ELSE f.level_reason_id END AS level_reason_id,
        e.created_user_name, e.created_date, e.modified_user_name, e.modified_date, e.active
 FROM enlarged e LEFT JOIN fixed f
   ON f.adjudication_result_key_id = e.adjudication_result_key_id
