@@ -22,8 +22,8 @@ def drain_run(spark: SparkSession, queue: DataFrame, outbox_path: str, queue_pat
     Returns this run's commands as stored in the outbox.
     """
     commands = qu.drain_commands(queue, user, credential, adjudicate, run_id, namespace)
-    write_outbox(commands, outbox_path)
-    qu.mark_processed(queue, as_of).write.mode("overwrite").parquet(queue_path)
+    write_outbox(commands, outbox_path, run_id)
+    qu.mark_processed(queue, as_of).write.mode("errorifexists").parquet(queue_path)
     return (read_outbox(spark, outbox_path).filter(F.col("run_id") == run_id)
             .select("run_id", "phase", "action", "claim_id", "body"))
 
@@ -35,7 +35,7 @@ def batch_run(spark: SparkSession, items: DataFrame, outbox_path: str, items_pat
     """Process one batch: publish each phase's commands, then the marked batch table."""
     commands, state = qu.process_batch(items, batch_id, actions, user, credential, run_id, now,
                                        use_original, limit, namespace)
-    write_outbox(commands, outbox_path)
-    state.write.mode("overwrite").parquet(items_path)
+    write_outbox(commands, outbox_path, run_id)
+    state.write.mode("errorifexists").parquet(items_path)
     return (read_outbox(spark, outbox_path).filter(F.col("run_id") == run_id)
             .select("run_id", "phase", "action", "item_id", "claim_id", "body"))

@@ -79,16 +79,16 @@ def reconcile_run(spark: SparkSession, t: ReconTables, queue: DataFrame, out_dir
 def _write_steps(spark, t, queue, out_dir, tracking, inserted, update, now) -> dict[str, int]:
     """Write each step, then the next override and queue tables; publish all at once."""
     with staged(spark, out_dir) as tmp:
-        tracking.write.mode("overwrite").parquet(f"{tmp}/steps/tracking")
-        inserted.write.mode("overwrite").parquet(f"{tmp}/steps/insert")
+        tracking.write.mode("errorifexists").parquet(f"{tmp}/steps/tracking")
+        inserted.write.mode("errorifexists").parquet(f"{tmp}/steps/insert")
         enlarged = rc.with_inserted(t.overrides, spark.read.parquet(f"{tmp}/steps/insert"), now)
-        update(t.with_overrides(enlarged)).write.mode("overwrite").parquet(f"{tmp}/steps/update")
+        update(t.with_overrides(enlarged)).write.mode("errorifexists").parquet(f"{tmp}/steps/update")
         fixed = spark.read.parquet(f"{tmp}/steps/update")
         (rc.with_corrections(enlarged, fixed).select(*OVERRIDE_COLUMNS)
-         .write.mode("overwrite").parquet(f"{tmp}/network_overrides"))
+         .write.mode("errorifexists").parquet(f"{tmp}/network_overrides"))
         logged = spark.read.parquet(f"{tmp}/steps/tracking")
         (queue.select(*QUEUE_COLUMNS).unionByName(logged.select(*QUEUE_COLUMNS))
-         .write.mode("overwrite").parquet(f"{tmp}/mismatch_queue"))
+         .write.mode("errorifexists").parquet(f"{tmp}/mismatch_queue"))
         counts = {step: spark.read.parquet(f"{tmp}/steps/{step}").count() for step in STEPS}
     return counts
 
@@ -103,8 +103,8 @@ def append_rows(spark: SparkSession, target: DataFrame, rows: DataFrame, path: s
 
     Returns (appended, total) row counts; the input is never overwritten.
     """
-    rows.write.mode("overwrite").parquet(f"{path}.rows")
+    rows.write.mode("errorifexists").parquet(f"{path}.rows")
     added = spark.read.parquet(f"{path}.rows")
-    target.unionByName(added.select(*target.columns)).write.mode("overwrite").parquet(path)
+    target.unionByName(added.select(*target.columns)).write.mode("errorifexists").parquet(path)
     return added.count(), spark.read.parquet(path).count()
 

@@ -64,7 +64,7 @@ def claim_eob_extract(spark: SparkSession, source_dir: str,
               .select("claim_ud", F.col("lines").isNotNull().alias("found"),
                       F.coalesce("lines", F.lit(0)).cast("int").alias("lines")))
     missing = result.filter(~F.col("found")).select("claim_ud")
-    missing.write.mode("overwrite").parquet(f"{out}/missing")
+    missing.write.mode("errorifexists").parquet(f"{out}/missing")
     count = spark.read.parquet(f"{out}/missing").count()
     if count:
         log.warning("%d requested claim numbers have no extract rows", count)

@@ -98,12 +98,12 @@ def amounts_contract_check(spark: SparkSession, source_dir: str,
     conformed = [F.col(c.name).cast(c.data_type).alias(c.name) for c in AMOUNTS.columns]
     if same_types:
         (checked.select(*conformed, "reasons", "status")
-         .write.mode("overwrite").partitionBy("status").parquet(f"{out}/checked"))
+         .write.mode("errorifexists").partitionBy("status").parquet(f"{out}/checked"))
     else:
         (checked.filter(F.col("status") == "accepted").select(*conformed, "reasons", "status")
-         .write.mode("overwrite").partitionBy("status").parquet(f"{out}/checked"))
+         .write.mode("errorifexists").partitionBy("status").parquet(f"{out}/checked"))
         (checked.filter(F.col("status") == "quarantine").drop("status")
-         .write.mode("overwrite").parquet(f"{out}/checked/status=quarantine"))
+         .write.mode("errorifexists").parquet(f"{out}/checked/status=quarantine"))
     reasons = spark.read.parquet(f"{out}/checked").select("reasons")
     tags = F.when(F.size("reasons") == 0, F.array(F.lit("accepted"))).otherwise(F.col("reasons"))
     counts = (reasons.select(F.explode(tags).alias("outcome")).groupBy("outcome")

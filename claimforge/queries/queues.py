@@ -55,7 +55,7 @@ def adjudicate_queue_command(spark: SparkSession, source_dir: str, batch_id: int
     items = TableSet(spark, source_dir)["batch_items"]
     command, marked = qu.adjudicate_queue(items, batch_id, user, now)
     out = output_dir or run_dir(spark, "adjudicate_queue")
-    marked.write.mode("overwrite").parquet(f"{out}/batch_items")
+    marked.write.mode("errorifexists").parquet(f"{out}/batch_items")
     return command
 
 
@@ -136,13 +136,14 @@ def write_command_outbox(spark: SparkSession, source_dir: str, user: str = DEFAU
                          output_dir: str | None = None) -> DataFrame:
     """Publish the drain's commands twice (a retry) and read the outbox back.
 
-    The retry replaces the run's partitions, so every command appears once.
+    The retry finds the run already published and writes nothing, so every
+    command appears once.
     """
     queue = TableSet(spark, source_dir)["mismatch_queue"]
     commands = qu.drain_commands(queue, user, credential, True, run_id)
     path = f"{output_dir or run_dir(spark, 'write_command_outbox')}/outbox"
-    write_outbox(commands, path)
-    write_outbox(commands, path)
+    write_outbox(commands, path, run_id)
+    write_outbox(commands, path, run_id)
     return (read_outbox(spark, path).filter(F.col("run_id") == run_id)
             .select("run_id", "phase", "action", "claim_id", "body"))
 

@@ -4,7 +4,8 @@ Spark writes a dataset as a folder of part files. Operators and downstream
 tools here expect named files (``<claim_ud>.csv``, ``<prefix>yyyyMMdd.csv``),
 so the rows are written by Spark into a staging folder of this run and each
 part file is then renamed into place (a metadata step, no data through the
-driver). Other files already in the output folder are left alone.
+driver). Files already in the output folder are left alone: a target that
+exists before the run is an error, never replaced.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: s
 
     Rows are hash-partitioned on the key and sorted, so every key's lines are
     contiguous in exactly one task (a file has one writer). Each task streams
-    its keys' lines into hidden temporary files and moves each one into place
-    when it is complete; a retried task rewrites the same files. Only
+    its keys' lines into hidden temporary files, then checks that none of its
+    target files existed before the run and only then moves them into place:
+    files already in the folder are never replaced, and a conflict fails the
+    job before any of that task's files is published. A marker per partition,
+    in a folder private to the run, records that the check passed, so a
+    retried task may replace the files its earlier attempt published. Only
     per-file counts come back, through a small manifest written by the same
     job. Returns (key, file_name, lines).
     """
@@ -40,23 +45,28 @@ def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: s
         # Self-contained: executors need only pandas and pyarrow, not this package.
         import pandas as pd
         from pyarrow import fs as pafs
+        from pyspark import TaskContext
         if folder.startswith("file:"):
             filesystem, base = pafs.LocalFileSystem(), "/" + folder[5:].lstrip("/")
         elif "://" not in folder:
             filesystem, base = pafs.LocalFileSystem(), folder
         else:
             filesystem, base = pafs.FileSystem.from_uri(folder)
-        filesystem.create_dir(base, recursive=True)
-        done = []
+        filesystem.create_dir(f"{base}/_run-{run}", recursive=True)
+        marker = f"{base}/_run-{run}/{TaskContext.get().partitionId()}.checked"
+
+        def exists(path):
+            return filesystem.get_file_info(path).type != pafs.FileType.NotFound
+
+        checked_before = exists(marker)
+        staged = []
         state = {"key": None, "stream": None, "tmp": None, "count": 0}
 
         def finish():
             if state["stream"] is None:
                 return
             state["stream"].close()
-            name = f"{state['key']}{suffix}"
-            filesystem.move(state["tmp"], f"{base}/{name}")
-            done.append((state["key"], name, state["count"]))
+            staged.append((state["key"], state["tmp"], f"{state['key']}{suffix}", state["count"]))
             state.update(stream=None, tmp=None, count=0)
 
         for batch in batches:
@@ -70,27 +80,48 @@ def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: s
                 state["stream"].write(text.encode("utf-8"))
                 state["count"] += len(part)
         finish()
-        yield pd.DataFrame(done, columns=[key, "file_name", "lines"])
+        if not checked_before:
+            clash = next((name for _, _, name, _ in staged if exists(f"{base}/{name}")), None)
+            if clash is not None:
+                for _, tmp, _, _ in staged:
+                    filesystem.delete_file(tmp)
+                raise FileExistsError(f"{base}/{clash}")
+            filesystem.open_output_stream(marker).close()
+        for _, tmp, name, _ in staged:
+            filesystem.move(tmp, f"{base}/{name}")
+        yield pd.DataFrame([(k, name, c) for k, _, name, c in staged],
+                           columns=[key, "file_name", "lines"])
 
     manifest = f"{folder}/_manifest-{run}"
-    (lines.select(F.col(key).cast("string").alias("_key"), F.col(order).alias("_order"), "line")
-     .repartition(n, "_key").sortWithinPartitions("_key", "_order")
-     .select("_key", "line")
-     .mapInPandas(write_partition, schema)
-     .write.mode("overwrite").parquet(manifest))
+    try:
+        (lines.select(F.col(key).cast("string").alias("_key"), F.col(order).alias("_order"),
+                      "line")
+         .repartition(n, "_key").sortWithinPartitions("_key", "_order")
+         .select("_key", "line")
+         .mapInPandas(write_partition, schema)
+         .write.mode("errorifexists").parquet(manifest))
+    finally:
+        fs.delete(spark, f"{folder}/_run-{run}")
     return spark.read.parquet(manifest)
 
 
+def _refuse_existing(spark: SparkSession, path: str) -> None:
+    if fs.exists(spark, path):
+        raise FileExistsError(path)
+
+
 def write_text_file(spark: SparkSession, lines: DataFrame, order: list, path: str,
                     line_sep: str = "\n") -> None:
     """Write the ``line`` column in ``order`` as one named text file.
 
     The sort is distributed; only the final write of the single file is one
-    task, as a single file has one writer.
+    task, as a single file has one writer. An existing file at ``path`` is
+    an error; it is never replaced.
     """
+    _refuse_existing(spark, path)
     staging = f"{path}._staging-{uuid.uuid4().hex}"
     (lines.orderBy(*order).select("line").coalesce(1)
-     .write.mode("overwrite").option("lineSep", line_sep).text(staging))
+     .write.mode("errorifexists").option("lineSep", line_sep).text(staging))
     try:
         parts = fs.list_files(spark, staging)
         fs.rename(spark, parts[0], path)
@@ -103,10 +134,12 @@ def write_csv_file(spark: SparkSession, df: DataFrame, order: list, path: str) -
 
     Quotes are used where needed and doubled inside values; NULL is written
     as an empty field and empty text as ``""``, so a read with the same
-    schema returns the values unchanged.
+    schema returns the values unchanged. An existing file at ``path`` is an
+    error; it is never replaced.
     """
+    _refuse_existing(spark, path)
     staging = f"{path}._staging-{uuid.uuid4().hex}"
-    (df.orderBy(*order).coalesce(1).write.mode("overwrite")
+    (df.orderBy(*order).coalesce(1).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("encoding", "UTF-8")
      .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -29,12 +29,15 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` to ``dst``; parent folders of ``dst`` are created."""
+    """Move ``src`` to ``dst``; parent folders of ``dst`` are created.
+
+    An existing ``dst`` is never replaced: it was not made by this run.
+    """
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
-    fs.mkdirs(d.getParent())
     if fs.exists(d):
-        fs.delete(d, True)
+        raise FileExistsError(dst)
+    fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise OSError(f"could not rename {src} to {dst}")
 

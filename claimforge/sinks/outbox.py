@@ -1,28 +1,38 @@
 """The command outbox: commands stored by run and destination.
 
-Consumers read the partition of their action. A run rewrites only its own
-``run_id`` partitions (dynamic partition overwrite), so retrying a run
-replaces its commands instead of duplicating them and leaves other runs alone.
+Consumers read the partition of their action. Runs are appended; a run whose
+``run_id`` is already in the outbox was published before (commands are derived
+from one table snapshot, so a retry would produce the same ones) and is not
+written again. Retrying a run thus neither duplicates nor replaces commands,
+and no stored command is ever removed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from claimforge.sinks import fs
+
 OUTBOX_PARTITIONS = ["run_id", "action"]
 
 
-def write_outbox(commands: DataFrame, path: str) -> None:
-    """Publish commands to ``path`` partitioned by ``run_id`` and ``action``.
+def write_outbox(commands: DataFrame, path: str, run_id: str) -> bool:
+    """Append run ``run_id``'s commands to ``path`` by ``run_id`` and ``action``.
 
-    No repartition by action: each write task adds its own file to every
-    partition it holds, so a destination with most of the commands is still
-    written by all tasks in parallel.
+    Every command carries ``run_id``. Returns False, writing nothing, when the
+    run is already in the outbox; the check reads only that run's partition
+    folder. No repartition by action: each write task adds its own file to
+    every partition it holds, so a destination with most of the commands is
+    still written by all tasks in parallel.
     """
-    (commands.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    spark = commands.sparkSession
+    if fs.exists(spark, path) and not read_outbox(spark, path).filter(
+            F.col("run_id") == run_id).limit(1).isEmpty():
+        return False
+    (commands.filter(F.col("run_id") == run_id).write.mode("append")
      .partitionBy(*OUTBOX_PARTITIONS)
      .parquet(path))
+    return True
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:

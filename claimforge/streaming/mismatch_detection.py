@@ -2,19 +2,24 @@
 
 Claims are read as a stream; the other reconciliation tables are static.
 Each micro-batch runs the current detection with no date filter (arrival is
-what makes a claim recent) and writes its tracking rows to a folder named by
-the batch id, overwriting it, so a batch replayed after a failure replaces
-its own output instead of adding to it.
+what makes a claim recent) and writes its tracking rows to a staging folder
+of its own, then renames it to the folder named by the batch id. A batch
+folder thus appears whole or not at all; a batch replayed after a failure
+finds its folder and writes nothing, so output is neither added twice nor
+replaced.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from claimforge.operators import reconcile as rc
 from claimforge.operators.reconcile import QUEUE_COLUMNS, ReconTables
 from claimforge.rules import DEFAULT_RULES, Rules
+from claimforge.sinks import fs
 
 
 def detect_batch(batch: DataFrame, t: ReconTables, user: str,
@@ -37,8 +42,16 @@ def stream_mismatches(spark: SparkSession, claims_path: str, schema: StructType,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (detect_batch(batch, t, user, rules)
-         .write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}"))
+        session = batch.sparkSession
+        target = f"{output}/batch_id={batch_id}"
+        if fs.exists(session, target):
+            return
+        staging = f"{output}/_staging/{batch_id}-{uuid.uuid4().hex}"
+        try:
+            detect_batch(batch, t, user, rules).write.mode("errorifexists").parquet(staging)
+            fs.rename(session, staging, target)
+        finally:
+            fs.delete(session, staging)
 
     query = (reader.parquet(claims_path).writeStream
              .foreachBatch(write_batch)

@@ -80,6 +80,34 @@ def test_files_per_claim(spark, sf001, tmp_out):
         assert written[ud].lines == len(ls)
 
 
+def test_existing_files_are_never_replaced(spark, sf001, tmp_out):
+    uds = sorted({r.claim_ud for r in q.extract_csv_lines(spark, sf001).collect()})
+    with open(os.path.join(tmp_out, "notes.txt"), "w") as fh:
+        fh.write("kept")
+    first = q.write_claim_extract_files(spark, sf001, output_dir=tmp_out).count()
+    assert first == len(uds)
+    with open(os.path.join(tmp_out, "notes.txt")) as fh:
+        assert fh.read() == "kept"
+    with open(os.path.join(tmp_out, f"{uds[0]}.csv"), "w") as fh:
+        fh.write("older extract")
+    with pytest.raises(Exception, match="FileExistsError"):
+        q.write_claim_extract_files(spark, sf001, output_dir=tmp_out).count()
+    with open(os.path.join(tmp_out, f"{uds[0]}.csv")) as fh:
+        assert fh.read() == "older extract"
+    assert not [f for f in os.listdir(tmp_out) if f.startswith("_run-")]
+
+
+def test_rename_refuses_existing_target(spark, tmp_out):
+    from claimforge.sinks import fs
+    for name in ("a", "b"):
+        with open(os.path.join(tmp_out, name), "w") as fh:
+            fh.write(name)
+    with pytest.raises(FileExistsError):
+        fs.rename(spark, os.path.join(tmp_out, "a"), os.path.join(tmp_out, "b"))
+    with open(os.path.join(tmp_out, "b")) as fh:
+        assert fh.read() == "b"
+
+
 def test_end_to_end_reports_missing_numbers(spark, sf001, tmp_out):
     result = {r.claim_ud: r for r in q.claim_eob_extract(spark, sf001, output_dir=tmp_out)
               .collect()}

@@ -98,16 +98,16 @@ def test_null_new_id_gets_no_command_and_stays_pending(spark):
     assert row.to_negate is False and row.to_clear is True and row.to_adjudicate is True
 
 
-def test_outbox_retry_replaces_only_its_run(spark, tmp_out):
+def test_outbox_retry_writes_nothing_twice(spark, tmp_out):
     from claimforge.sinks.outbox import read_outbox, write_outbox
     path = f"{tmp_out}/outbox"
     def mk(run, n):
         return spark.createDataFrame(
             [(run, 1, "clear", i, "b") for i in range(n)],
             "run_id string, phase int, action string, claim_id long, body string")
-    write_outbox(mk("r1", 3), path)
-    write_outbox(mk("r2", 2), path)
-    write_outbox(mk("r2", 2), path)
+    assert write_outbox(mk("r1", 3), path, "r1")
+    assert write_outbox(mk("r2", 2), path, "r2")
+    assert not write_outbox(mk("r2", 2), path, "r2")
     counts = {r.run_id: r["count"] for r in read_outbox(spark, path).groupBy("run_id")
               .count().collect()}
     assert counts == {"r1": 3, "r2": 2}

@@ -64,6 +64,24 @@ def test_detection_stream_equals_batch(spark, sf001, tmp_out):
     assert spark.read.parquet(f"{tmp_out}/out").filter(F.col("created_date").isNull()).count() == 0
 
 
+def test_replayed_detection_batch_is_written_once(spark, sf001, tmp_out):
+    import os
+    src = f"{tmp_out}/claims"
+    os.makedirs(src)
+    _split(spark, f"{sf001}/claims.parquet", src, 2)
+    t = rc.ReconTables.from_folder(spark, sf001)
+    args = dict(output=f"{tmp_out}/out", checkpoint=f"{tmp_out}/ckpt",
+                max_files_per_trigger=1)
+    md.stream_mismatches(spark, src, t.claims.schema, t, "u", **args)
+    before = rows_of(md.read_mismatches(spark, f"{tmp_out}/out"))
+    commits = sorted(int(f) for f in os.listdir(f"{tmp_out}/ckpt/commits") if f.isdigit())
+    # Forget that the last batch finished, as after a failure before its commit.
+    os.remove(f"{tmp_out}/ckpt/commits/{commits[-1]}")
+    os.remove(f"{tmp_out}/ckpt/commits/.{commits[-1]}.crc")
+    md.stream_mismatches(spark, src, t.claims.schema, t, "u", **args)
+    assert_same_rows(rows_of(md.read_mismatches(spark, f"{tmp_out}/out")), before)
+
+
 def test_registered_stream_jobs(spark, sf001):
     from claimforge.queries import streams
     from tests.conftest import sql_rows
