@@ -245,6 +245,43 @@ def queue_age(queue: DataFrame) -> DataFrame:
             .filter(F.col("pending_rows") > 0))
 
 
+def claim_network_history(queue: DataFrame, claim_lines: DataFrame, result_keys: DataFrame,
+                          overrides: DataFrame) -> DataFrame:
+    """Per claim and logging time: what was logged and what followed it.
+
+    For every (claim, created_date, expected network, logged effective network)
+    of the queue: its rows and pending rows, the latest change to any override
+    of the claim's result keys, whether that change came at or after the log
+    (``repaired_after``) and whether a later run logged the claim again
+    (``logged_again``). A claim repaired and then logged again is one whose
+    repair did not stick. Only per-claim aggregates (partial aggregation) are
+    joined back; there is no window over a claim, so a claim logged by many
+    runs does not become one task. Override lookups start from the logged
+    claims, so only their lines and keys take part in the joins.
+    """
+    logs = (queue.groupBy("claim_id", F.col("created_date").alias("logged_at"),
+                          "expected_network",
+                          F.coalesce("arko_network", "ark_network").alias("logged_network"))
+            .agg(F.count(F.lit(1)).alias("log_rows"),
+                 F.count_if(F.col("to_process") == F.lit(True)).alias("pending_rows")))
+    last_log = logs.groupBy("claim_id").agg(F.max("logged_at").alias("last_logged"))
+    keys = (claim_lines.select("claim_id", "claim_procedure_id")
+            .join(last_log.select("claim_id"), "claim_id", "left_semi")
+            .join(result_keys.select("adjudication_result_key_id", "claim_procedure_id"),
+                  "claim_procedure_id"))
+    changes = (overrides.select("adjudication_result_key_id", "modified_date")
+               .join(keys, "adjudication_result_key_id")
+               .groupBy("claim_id")
+               .agg(F.max("modified_date").alias("last_override_change")))
+    per_claim = last_log.join(changes, "claim_id", "left").withColumnRenamed("claim_id", "_c")
+    return (logs.join(per_claim, logs["claim_id"].eqNullSafe(per_claim["_c"]))
+            .select("claim_id", "logged_at", "expected_network", "logged_network", "log_rows",
+                    "pending_rows", "last_override_change",
+                    F.coalesce(F.col("last_override_change") >= F.col("logged_at"),
+                               F.lit(False)).alias("repaired_after"),
+                    (F.col("logged_at") < F.col("last_logged")).alias("logged_again")))
+
+
 def batch_progress(items: DataFrame) -> DataFrame:
     """Per batch and action: rows done, rows pending and the latest action time."""
     per_action = F.explode(F.array(*[

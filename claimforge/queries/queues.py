@@ -131,6 +131,13 @@ def batch_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     return qu.batch_progress(TableSet(spark, source_dir)["batch_items"])
 
 
+def claim_network_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per claim and logging time: logged networks, later override change, relogging."""
+    t = TableSet(spark, source_dir)
+    return qu.claim_network_history(t["mismatch_queue"], t["claim_lines"], t["result_keys"],
+                                    t["network_overrides"])
+
+
 def write_command_outbox(spark: SparkSession, source_dir: str, user: str = DEFAULT_USER,
                          credential: str = DEFAULT_CREDENTIAL, run_id: str = DEFAULT_RUN_ID,
                          output_dir: str | None = None) -> DataFrame:
@@ -217,6 +224,30 @@ SELECT claim_id, min(created_date) AS first_logged, max(created_date) AS last_lo
 FROM mismatch_queue GROUP BY claim_id HAVING count(*) FILTER (WHERE to_process) > 0
 """
 
+CLAIM_NETWORK_HISTORY_SQL = """
+WITH logs AS (
+  SELECT claim_id, created_date AS logged_at, expected_network,
+         coalesce(arko_network, ark_network) AS logged_network,
+         count(*) AS log_rows, count(*) FILTER (WHERE to_process) AS pending_rows
+  FROM mismatch_queue GROUP BY ALL),
+last_log AS (
+  SELECT claim_id, max(created_date) AS last_logged FROM mismatch_queue GROUP BY claim_id),
+changes AS (
+  SELECT l.claim_id, max(o.modified_date) AS last_override_change
+  FROM network_overrides o
+  JOIN result_keys k ON o.adjudication_result_key_id = k.adjudication_result_key_id
+  JOIN claim_lines l ON k.claim_procedure_id = l.claim_procedure_id
+  WHERE l.claim_id IN (SELECT claim_id FROM mismatch_queue)
+  GROUP BY l.claim_id)
+SELECT g.claim_id, g.logged_at, g.expected_network, g.logged_network, g.log_rows,
+       g.pending_rows, c.last_override_change,
+       coalesce(c.last_override_change >= g.logged_at, false) AS repaired_after,
+       g.logged_at < m.last_logged AS logged_again
+FROM logs g
+JOIN last_log m ON g.claim_id IS NOT DISTINCT FROM m.claim_id
+LEFT JOIN changes c ON m.claim_id = c.claim_id
+"""
+
 BATCH_PROGRESS_SQL = """
 SELECT batch_id, action, count(done_at) AS done, count(*) FILTER (WHERE flag) AS pending,
        max(done_at) AS last_done

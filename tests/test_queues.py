@@ -29,6 +29,7 @@ CASES = [
     (q.process_claim_batch, q.PROCESS_CLAIM_BATCH_SQL),
     (q.queue_age_report, q.QUEUE_AGE_REPORT_SQL),
     (q.batch_progress, q.BATCH_PROGRESS_SQL),
+    (q.claim_network_history, q.CLAIM_NETWORK_HISTORY_SQL),
 ]
 
 
@@ -119,3 +120,29 @@ def test_marking_twice_equals_once(spark, sf001):
     assert_same_rows(rows_of(qu.mark_processed(once)), rows_of(once))
     assert once.count() == queue.count()
     assert once.filter(F.col("to_process")).count() == 0
+
+
+def test_claim_history_shows_repairs_that_did_not_stick(spark):
+    queue = spark.createDataFrame(
+        [(1, "N1", "A", None, "B", True, dt.datetime(2026, 1, 1)),
+         (1, "N1", "A", None, "B", False, dt.datetime(2026, 1, 3)),
+         (2, "N2", "C", "D", "E", True, dt.datetime(2026, 1, 2))],
+        "claim_id long, claim_ud string, ark_network string, arko_network string, "
+        "expected_network string, to_process boolean, created_date timestamp_ntz")
+    lines = spark.createDataFrame([(10, 1), (20, 2), (30, 3)],
+                                  "claim_procedure_id long, claim_id long")
+    keys = spark.createDataFrame([(100, 10), (200, 20), (300, 30)],
+                                 "adjudication_result_key_id long, claim_procedure_id long")
+    overrides = spark.createDataFrame(
+        [(100, dt.datetime(2026, 1, 2)), (200, dt.datetime(2026, 1, 1)),
+         (300, dt.datetime(2026, 2, 1))],
+        "adjudication_result_key_id long, modified_date timestamp_ntz")
+    got = {(r.claim_id, r.logged_at.day): r for r in
+           qu.claim_network_history(queue, lines, keys, overrides).collect()}
+    assert set(got) == {(1, 1), (1, 3), (2, 2)}
+    first, second, other = got[(1, 1)], got[(1, 3)], got[(2, 2)]
+    assert (first.repaired_after, first.logged_again) == (True, True)
+    assert (second.repaired_after, second.logged_again) == (False, False)
+    assert (other.repaired_after, other.logged_again) == (False, False)
+    assert other.logged_network == "D" and first.logged_network == "A"
+    assert first.log_rows == 1 and first.pending_rows == 1 and second.pending_rows == 0
