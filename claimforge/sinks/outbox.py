@@ -20,14 +20,14 @@ def write_outbox(commands: DataFrame, path: str, run_id: str) -> bool:
     """Append run ``run_id``'s commands to ``path`` by ``run_id`` and ``action``.
 
     Every command carries ``run_id``. Returns False, writing nothing, when the
-    run is already in the outbox; the check reads only that run's partition
-    folder. No repartition by action: each write task adds its own file to
-    every partition it holds, so a destination with most of the commands is
-    still written by all tasks in parallel.
+    run is already in the outbox; the check is one lookup of that run's
+    partition folder, so it does not grow with the number of stored runs. No
+    repartition by action: each write task adds its own file to every
+    partition it holds, so a destination with most of the commands is still
+    written by all tasks in parallel.
     """
     spark = commands.sparkSession
-    if fs.exists(spark, path) and not read_outbox(spark, path).filter(
-            F.col("run_id") == run_id).limit(1).isEmpty():
+    if fs.exists(spark, run_folder(spark, path, run_id)):
         return False
     (commands.filter(F.col("run_id") == run_id).write.mode("append")
      .partitionBy(*OUTBOX_PARTITIONS)
@@ -35,6 +35,12 @@ def write_outbox(commands: DataFrame, path: str, run_id: str) -> bool:
     return True
 
 
+def run_folder(spark: SparkSession, path: str, run_id: str) -> str:
+    """The partition folder of ``run_id``, escaped as Spark names partition folders."""
+    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return f"{path.rstrip('/')}/run_id={utils.escapePathName(run_id)}"
+
+
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
     """The outbox with its partition columns read back as text."""
     df = spark.read.option("basePath", path).parquet(path)

@@ -146,3 +146,15 @@ def test_claim_history_shows_repairs_that_did_not_stick(spark):
     assert (other.repaired_after, other.logged_again) == (False, False)
     assert other.logged_network == "D" and first.logged_network == "A"
     assert first.log_rows == 1 and first.pending_rows == 1 and second.pending_rows == 0
+
+
+def test_outbox_recognises_runs_with_special_characters(spark, tmp_out):
+    from claimforge.sinks.outbox import read_outbox, write_outbox
+    path = f"{tmp_out}/outbox"
+    run = "2026/01/01 a=b"
+    cmds = spark.createDataFrame([(run, 1, "clear", 1, "b")],
+                                 "run_id string, phase int, action string, claim_id long, "
+                                 "body string")
+    assert write_outbox(cmds, path, run)
+    assert not write_outbox(cmds, path, run)
+    assert [r.run_id for r in read_outbox(spark, path).collect()] == [run]
