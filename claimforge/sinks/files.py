@@ -32,7 +32,9 @@ def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: s
     files already in the folder are never replaced, and a conflict fails the
     job before any of that task's files is published. A marker per partition,
     in a folder private to the run, records that the check passed, so a
-    retried task may replace the files its earlier attempt published. Only
+    retried task may replace the files its earlier attempt published. When a
+    conflict fails the job, files other tasks already published stay (all of
+    them made by this run). Only
     per-file counts come back, through a small manifest written by the same
     job. Returns (key, file_name, lines).
     """
