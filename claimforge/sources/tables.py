@@ -64,7 +64,7 @@ class TableSet:
         return reader.parquet(self.path(name))
 
 
-_SMALL_PLANS: dict[tuple[str, int, int], bool] = {}
+_SMALL_PLANS: dict[tuple, bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
@@ -73,10 +73,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     The row count is checked with a bounded scan (at most ``max_rows + 1``
     rows are counted). Above the bound the frame is returned unchanged, so the
     join falls back to a shuffle join planned by Catalyst and AQE. The answer
-    is remembered per session and plan, so a job that joins the same
-    dimension several times checks it once.
+    is remembered per session, plan and set of input files, so a job that
+    joins the same dimension several times checks it once, and a dimension
+    rewritten since (new part files) is checked again.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows,
+           hash(tuple(sorted(df.inputFiles()))))
     small = _SMALL_PLANS.get(key)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows

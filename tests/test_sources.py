@@ -71,3 +71,17 @@ def test_stream_path_for_single_file_table(spark, tmp_out):
     single = [f for f in os.listdir(f"{tmp_out}/folder") if f.endswith(".parquet")][0]
     p = f"{tmp_out}/folder/{single}"
     assert stream_path(spark, p).endswith("parque[t]")
+
+
+def test_broadcast_check_sees_a_grown_dimension(spark, tmp_out):
+    from claimforge.sources.tables import bounded_broadcast
+    path = f"{tmp_out}/dim"
+
+    def hinted():
+        df = bounded_broadcast(spark.read.parquet(path), max_rows=10)
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    spark.range(3).write.parquet(path)
+    assert hinted()
+    spark.range(30).write.mode("append").parquet(path)
+    assert not hinted()
