@@ -41,15 +41,22 @@ def build_session(master: str | None = None, app_name: str = "claimforge",
     return builder.getOrCreate()
 
 
+# Private folders made for local sessions without the setting, by application.
+_LOCAL_WORK_DIRS: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared working folder: ``spark.checkpoint.dir`` of the session.
 
     When the setting is missing on a local-mode session a fresh private
-    folder is made and registered as the checkpoint folder. A cluster
+    folder is made once per application and registered as the checkpoint
+    folder (the setting itself cannot change on a running session). A cluster
     session without the setting is an error: a machine-local folder would
     not be visible to the other executors.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = _LOCAL_WORK_DIRS.get(spark.sparkContext.applicationId)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if folder:
@@ -57,10 +64,11 @@ def work_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="claimforge-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_WORK_DIRS:
+        _LOCAL_WORK_DIRS[app] = tempfile.mkdtemp(prefix="claimforge-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_WORK_DIRS[app])
+    return _LOCAL_WORK_DIRS[app]
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
