@@ -102,6 +102,10 @@ def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: s
          .select("_key", "line")
          .mapInPandas(write_partition, schema)
          .write.mode("errorifexists").parquet(manifest))
+    except BaseException:
+        # Temporary files of failed tasks; their names hold this run's id.
+        fs.delete_matching(spark, f"{folder}/.*{suffix}.{run}.tmp")
+        raise
     finally:
         fs.delete(spark, f"{folder}/_run-{run}")
     return spark.read.parquet(manifest)

@@ -49,6 +49,15 @@ def delete(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def delete_matching(spark: SparkSession, pattern: str) -> int:
+    """Remove the files matching a glob holding this run's id (so made by this run)."""
+    fs, p = _fs(spark, pattern)
+    matches = fs.globStatus(p) or []
+    for status in matches:
+        fs.delete(status.getPath(), False)
+    return len(matches)
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     """Full paths of the data files directly inside ``folder``."""
     fs, p = _fs(spark, folder)

@@ -94,7 +94,7 @@ def test_existing_files_are_never_replaced(spark, sf001, tmp_out):
         q.write_claim_extract_files(spark, sf001, output_dir=tmp_out).count()
     with open(os.path.join(tmp_out, f"{uds[0]}.csv")) as fh:
         assert fh.read() == "older extract"
-    assert not [f for f in os.listdir(tmp_out) if f.startswith("_run-")]
+    assert not [f for f in os.listdir(tmp_out) if f.startswith("_run-") or f.endswith(".tmp")]
 
 
 def test_rename_refuses_existing_target(spark, tmp_out):
