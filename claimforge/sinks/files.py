@@ -26,24 +26,48 @@ def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: s
     """Write one text file ``<key><suffix>`` per key value, lines in ``order``.
 
     Rows are hash-partitioned on the key and sorted, so every key's lines are
-    contiguous in exactly one task (a file has one writer). Each task streams
-    its keys' lines into hidden temporary files, then checks that none of its
-    target files existed before the run and only then moves them into place:
-    files already in the folder are never replaced, and a conflict fails the
-    job before any of that task's files is published. A marker per partition,
-    in a folder private to the run, records that the check passed, so a
-    retried task may replace the files its earlier attempt published. When a
+    contiguous in exactly one task (a file has one writer); see
+    ``partition_writer`` for how each task publishes its files. When a
     conflict fails the job, files other tasks already published stay (all of
-    them made by this run). Only
-    per-file counts come back, through a small manifest written by the same
-    job. Returns (key, file_name, lines).
+    them made by this run). Only per-file counts come back, through a small
+    manifest written by the same job. Returns (key, file_name, lines).
     """
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = out_dir.rstrip("/")
     run = uuid.uuid4().hex
     schema = f"{key} string, file_name string, lines int"
+    write_partition = partition_writer(folder, run, key, suffix, line_sep)
 
-    def write_partition(batches):
+    manifest = f"{folder}/_manifest-{run}"
+    try:
+        (lines.select(F.col(key).cast("string").alias("_key"), F.col(order).alias("_order"),
+                      "line")
+         .repartition(n, "_key").sortWithinPartitions("_key", "_order")
+         .select("_key", "line")
+         .mapInPandas(lambda batches: write_partition(batches), schema)
+         .write.mode("errorifexists").parquet(manifest))
+    except BaseException:
+        # Temporary files of failed tasks; their names hold this run's id.
+        fs.delete_matching(spark, f"{folder}/.*{suffix}.{run}.tmp")
+        raise
+    finally:
+        fs.delete(spark, f"{folder}/_run-{run}")
+    return spark.read.parquet(manifest)
+
+
+def partition_writer(folder: str, run: str, key: str, suffix: str, line_sep: str):
+    """The per-task step of ``write_files_by_key`` for run ``run``.
+
+    The task streams its keys' lines (``_key``, ``line``, sorted by key) into
+    hidden temporary files, then checks that none of its target files existed
+    before the run and only then moves them into place: files already in the
+    folder are never replaced, and a conflict fails the task before any of its
+    files is published. A marker per partition, in a folder private to the run,
+    records that the check passed, so a retried task may replace the files its
+    earlier attempt published. ``partition_id`` defaults to the running task's.
+    """
+
+    def write_partition(batches, partition_id: int | None = None):
         # Self-contained: executors need only pandas and pyarrow, not this package.
         import pandas as pd
         from pyarrow import fs as pafs
@@ -54,8 +78,10 @@ def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: s
             filesystem, base = pafs.LocalFileSystem(), folder
         else:
             filesystem, base = pafs.FileSystem.from_uri(folder)
+        if partition_id is None:
+            partition_id = TaskContext.get().partitionId()
         filesystem.create_dir(f"{base}/_run-{run}", recursive=True)
-        marker = f"{base}/_run-{run}/{TaskContext.get().partitionId()}.checked"
+        marker = f"{base}/_run-{run}/{partition_id}.checked"
 
         def exists(path):
             return filesystem.get_file_info(path).type != pafs.FileType.NotFound
@@ -94,21 +120,7 @@ def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: s
         yield pd.DataFrame([(k, name, c) for k, _, name, c in staged],
                            columns=[key, "file_name", "lines"])
 
-    manifest = f"{folder}/_manifest-{run}"
-    try:
-        (lines.select(F.col(key).cast("string").alias("_key"), F.col(order).alias("_order"),
-                      "line")
-         .repartition(n, "_key").sortWithinPartitions("_key", "_order")
-         .select("_key", "line")
-         .mapInPandas(write_partition, schema)
-         .write.mode("errorifexists").parquet(manifest))
-    except BaseException:
-        # Temporary files of failed tasks; their names hold this run's id.
-        fs.delete_matching(spark, f"{folder}/.*{suffix}.{run}.tmp")
-        raise
-    finally:
-        fs.delete(spark, f"{folder}/_run-{run}")
-    return spark.read.parquet(manifest)
+    return write_partition
 
 
 def _refuse_existing(spark: SparkSession, path: str) -> None:

@@ -97,6 +97,30 @@ def test_existing_files_are_never_replaced(spark, sf001, tmp_out):
     assert not [f for f in os.listdir(tmp_out) if f.startswith("_run-") or f.endswith(".tmp")]
 
 
+def test_partition_retry_replaces_only_its_own_files(tmp_out):
+    import pandas as pd
+    from claimforge.sinks.files import partition_writer
+
+    def batches(text):
+        return iter([pd.DataFrame({"_key": ["A", "A", "B"], "line": [text, "2", "3"]})])
+
+    write = partition_writer(tmp_out, "run1", "claim_ud", ".csv", "\r\n")
+    first = next(write(batches("first"), partition_id=0))
+    assert sorted(first.file_name) == ["A.csv", "B.csv"]
+    # A retry of partition 0 after its files were published replaces them.
+    next(write(batches("retry"), partition_id=0))
+    with open(os.path.join(tmp_out, "A.csv"), encoding="utf-8", newline="") as fh:
+        assert fh.read() == "retry\r\n2\r\n"
+    # Another partition whose target already existed before it checked fails unpublished.
+    with pytest.raises(FileExistsError):
+        next(write(iter([pd.DataFrame({"_key": ["B", "C"], "line": ["x", "y"]})]),
+                   partition_id=1))
+    assert not os.path.exists(os.path.join(tmp_out, "C.csv"))
+    with open(os.path.join(tmp_out, "B.csv"), encoding="utf-8", newline="") as fh:
+        assert fh.read() == "3\r\n"
+    assert not [f for f in os.listdir(tmp_out) if f.endswith(".tmp")]
+
+
 def test_rename_refuses_existing_target(spark, tmp_out):
     from claimforge.sinks import fs
     for name in ("a", "b"):
