@@ -9,6 +9,8 @@ and no stored command is ever removed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimforge.sinks import fs
@@ -21,17 +23,27 @@ def write_outbox(commands: DataFrame, path: str, run_id: str) -> bool:
 
     Every command carries ``run_id``. Returns False, writing nothing, when the
     run is already in the outbox; the check is one lookup of that run's
-    partition folder, so it does not grow with the number of stored runs. No
+    partition folder, so it does not grow with the number of stored runs. The
+    run is written to a staging folder of its own (ignored by readers) and its
+    folder is renamed into place, so a run appears whole or not at all. No
     repartition by action: each write task adds its own file to every
     partition it holds, so a destination with most of the commands is still
     written by all tasks in parallel.
     """
     spark = commands.sparkSession
-    if fs.exists(spark, run_folder(spark, path, run_id)):
+    target = run_folder(spark, path, run_id)
+    if fs.exists(spark, target):
         return False
-    (commands.filter(F.col("run_id") == run_id).write.mode("append")
-     .partitionBy(*OUTBOX_PARTITIONS)
-     .parquet(path))
+    staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    try:
+        (commands.filter(F.col("run_id") == run_id).write.mode("errorifexists")
+         .partitionBy(*OUTBOX_PARTITIONS)
+         .parquet(staging))
+        written = run_folder(spark, staging, run_id)
+        if fs.exists(spark, written):
+            fs.rename(spark, written, target)
+    finally:
+        fs.delete(spark, staging)
     return True
 
 
