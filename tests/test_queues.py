@@ -158,3 +158,19 @@ def test_outbox_recognises_runs_with_special_characters(spark, tmp_out):
     assert write_outbox(cmds, path, run)
     assert not write_outbox(cmds, path, run)
     assert [r.run_id for r in read_outbox(spark, path).collect()] == [run]
+
+
+def test_drain_retry_after_send_sends_nothing_twice(spark, sf001, tmp_out):
+    from claimforge.plans.queue_runs import drain_run
+    from claimforge.sinks.outbox import read_outbox, write_outbox
+    queue = spark.read.parquet(f"{sf001}/mismatch_queue.parquet")
+    outbox, marked = f"{tmp_out}/outbox", f"{tmp_out}/mismatch_queue"
+    # The first attempt published its commands and failed before writing the queue.
+    write_outbox(qu.drain_commands(queue, "u", "c", True, "r1"), outbox, "r1")
+    sent = read_outbox(spark, outbox).count()
+    got = drain_run(spark, queue, outbox, marked, "u", "c", True, "r1")
+    assert got.count() == sent == read_outbox(spark, outbox).count()
+    assert_same_rows(rows_of(spark.read.parquet(marked)), rows_of(qu.mark_processed(queue)))
+    with pytest.raises(Exception, match="already exists|ALREADY_EXISTS"):
+        drain_run(spark, queue, outbox, marked, "u", "c", True, "r1")
+    assert read_outbox(spark, outbox).count() == sent
