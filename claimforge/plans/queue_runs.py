@@ -19,7 +19,10 @@ def drain_run(spark: SparkSession, queue: DataFrame, outbox_path: str, queue_pat
     The outbox is written first; the queue version is written only after it,
     so a failed send leaves every row pending. ``queue`` is one snapshot
     (an immutable table version): commands and marks come from the same rows.
-    Returns this run's commands as stored in the outbox.
+    Retrying with the same ``run_id`` after the send finds the run in the
+    outbox, sends nothing again and writes the queue version; a run whose
+    queue version already exists fails instead of replacing it. Returns this
+    run's commands as stored in the outbox.
     """
     commands = qu.drain_commands(queue, user, credential, adjudicate, run_id, namespace)
     write_outbox(commands, outbox_path, run_id)
