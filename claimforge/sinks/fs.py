@@ -58,6 +58,13 @@ def delete_matching(spark: SparkSession, pattern: str) -> int:
     return len(matches)
 
 
+def stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(length, modification time) of a file."""
+    fs, p = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    return int(status.getLen()), int(status.getModificationTime())
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     """Full paths of the data files directly inside ``folder``."""
     fs, p = _fs(spark, folder)

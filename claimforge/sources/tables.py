@@ -65,6 +65,8 @@ class TableSet:
 
 
 _SMALL_PLANS: dict[tuple, bool] = {}
+# Above this many input files a size check is not remembered.
+MAX_STAMPED_FILES = 100
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
@@ -73,16 +75,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     The row count is checked with a bounded scan (at most ``max_rows + 1``
     rows are counted). Above the bound the frame is returned unchanged, so the
     join falls back to a shuffle join planned by Catalyst and AQE. The answer
-    is remembered per session, plan and set of input files, so a job that
-    joins the same dimension several times checks it once, and a dimension
-    rewritten since (new part files) is checked again.
+    is remembered per session, plan and input files (path, length and
+    modification time), so a job that joins the same dimension several times
+    checks it once, and a dimension rewritten since is checked again. A frame
+    over more than ``MAX_STAMPED_FILES`` files is checked every time.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows,
-           hash(tuple(sorted(df.inputFiles()))))
-    small = _SMALL_PLANS.get(key)
+    spark = df.sparkSession
+    files = sorted(df.inputFiles())
+    key = None
+    if len(files) <= MAX_STAMPED_FILES:
+        key = (spark.sparkContext.applicationId, df.semanticHash(), max_rows,
+               tuple((f, *fs.stamp(spark, f)) for f in files))
+    small = _SMALL_PLANS.get(key) if key else None
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
-        _SMALL_PLANS[key] = small
+        if key:
+            _SMALL_PLANS[key] = small
     return F.broadcast(df) if small else df
 
 

@@ -85,3 +85,19 @@ def test_broadcast_check_sees_a_grown_dimension(spark, tmp_out):
     assert hinted()
     spark.range(30).write.mode("append").parquet(path)
     assert not hinted()
+
+
+def test_broadcast_check_sees_a_file_replaced_in_place(spark, tmp_out):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from claimforge.sources.tables import bounded_broadcast
+    path = f"{tmp_out}/networks.parquet"
+
+    def hinted():
+        df = bounded_broadcast(spark.read.parquet(path), max_rows=10)
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    pq.write_table(pa.table({"id": list(range(3))}), path)
+    assert hinted()
+    pq.write_table(pa.table({"id": list(range(30))}), path)
+    assert not hinted()
