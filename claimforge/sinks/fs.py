@@ -18,6 +18,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority; without a scheme, the default file system's."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
