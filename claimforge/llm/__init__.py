@@ -1,11 +1 @@
-"""Operators for preparing text corpora: cleaning, deduplication, mixing, packing, archives.
-
-Functions that run in tasks travel with their code, so executors need the libraries
-these modules import but not this package.
-"""
-
-from pyspark import cloudpickle
-
-import claimforge
-
-cloudpickle.register_pickle_by_value(claimforge)
+"""Operators for preparing text corpora: cleaning, deduplication, mixing, packing, archives."""

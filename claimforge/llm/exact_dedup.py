@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from claimforge.llm.tasks import map_batches
 from claimforge.session import run_dir
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,7 +52,7 @@ def land(docs: DataFrame, store: str, digest: Callable[[bytes], bytes] = sha256)
                                              ["doc_id", "digest", "text", "doc"])
 
     locator = F.concat(F.lit(uuid.uuid4().hex + "-"), F.monotonically_increasing_id())
-    landed = rows.mapInArrow(run, schema).select(locator.alias("locator"), "*")
+    landed = rows.transform(map_batches, run, schema).select(locator.alias("locator"), "*")
     landed.write.mode("append").parquet(f"{store}/landed")
     return docs.sparkSession.read.schema(landed.schema).parquet(f"{store}/landed")
 
@@ -64,6 +65,8 @@ def fold(spark: SparkSession, landed: DataFrame, store: str) -> DataFrame:
     """
     own = spark.newSession()  # the state store is chosen for this stream only
     own.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    own.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")
+    own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     arrivals = own.readStream.schema(landed.schema).parquet(f"{store}/landed")
     query = (arrivals.groupBy("digest")
              .agg(F.max(F.struct("doc_id", "locator")).alias("keep"), F.count("*").alias("copies"))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimforge.llm.tasks import map_batches
 from claimforge.session import run_dir
 
 #: Weights of the sources in name order, repeating.
@@ -86,7 +87,7 @@ def schedule(sources: DataFrame, slots: int, ends: list[int], bits: int) -> Data
             yield pa.RecordBatch.from_arrays(list(map(pa.array, (slot, source, rank))),
                                              ["slot", "source_no", "rank"])
 
-    return sources.sparkSession.range(slots).mapInArrow(run, "slot long, source_no long, rank long")
+    return sources.sparkSession.range(slots).transform(map_batches, run, "slot long, source_no long, rank long")
 
 
 def _laid_out(sized: DataFrame, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.llm.tokens import TextEncoder, batches, tokenizer_path
+from claimforge.llm.tasks import map_batches
+from claimforge.llm.tokens import batches, text_encoder, tokenizer_path
 from claimforge.session import run_dir
 
 SEQUENCE_TOKENS = 2048
@@ -39,7 +40,7 @@ def pieces(docs: DataFrame, tokenizer: str | None = None, end_id: int = END_ID,
     path = tokenizer or tokenizer_path()
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(path)
+        encoder = text_encoder(path)
         for part in parts:
             names, texts = part.column(0).to_pylist(), part.column(1).to_pylist()
             for some in batches(texts):
@@ -55,7 +56,7 @@ def pieces(docs: DataFrame, tokenizer: str | None = None, end_id: int = END_ID,
                     [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)],
                     [field.split()[0] for field in PIECES.split(", ")])
 
-    return docs.select("doc_id", "text").mapInArrow(run, PIECES)
+    return docs.select("doc_id", "text").transform(map_batches, run, PIECES)
 
 
 def best_fit(lengths: np.ndarray, most: int = SEQUENCE_TOKENS) -> np.ndarray:

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from claimforge.llm.tasks import map_batches
 from claimforge.llm.tokens import batches
 
 KINDS = ("email", "ip", "card", "phone")
@@ -304,5 +305,4 @@ def find(docs: DataFrame, model: Field) -> DataFrame:
                     [part.column(0).slice(some.start, some.stop - some.start), pa.array(rows, kind)],
                     ["doc_id", "spans"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, spans array<struct<kind string, start long, end long>>")
+    return docs.select("doc_id", "text").transform(map_batches, run, "doc_id long, spans array<struct<kind string, start long, end long>>")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.llm.components import components
+from claimforge.llm.tasks import map_batches
 from claimforge.session import run_dir
 
 SHINGLE_WORDS = 4
@@ -64,7 +65,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
                 ["doc_id", "digest", "bits"])
 
     return (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("digest"), "text")
-            .mapInArrow(run, "doc_id long, digest long, bits long"))
+            .transform(map_batches, run, "doc_id long, digest long, bits long"))
 
 
 def index_positions() -> list[tuple[int, int, int]]:
@@ -151,7 +152,7 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     entries = distinct.select("bits", F.explode(F.array(*map(_entry, index_positions()))).alias("e"))
     return (entries.select("e.positions", "e.bytes", "bits")
             .repartition("positions", "bytes").sortWithinPartitions("positions", "bytes", "bits")
-            .mapInArrow(run, "a long, b long"))
+            .transform(map_batches, run, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimforge.llm.tokens import TextEncoder, batches, tokenizer_path
+from claimforge.llm.tasks import map_batches
+from claimforge.llm.tokens import batches, text_encoder, tokenizer_path
 
 END_ID = 2
 #: A shard is closed by the document that brings it to this many ids.
@@ -154,7 +155,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: in
     path = tokenizer or tokenizer_path()
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(path)
+        encoder = text_encoder(path)
         vocabulary = len(encoder.opens[" "])
         names, held, size = [], [], 0
         for part in parts:
@@ -174,7 +175,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: in
 
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
     (rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-     .select("doc_id", "text").mapInArrow(run, SHARDS)
+     .select("doc_id", "text").transform(map_batches, run, SHARDS)
      # The number grows with the order of the shards.
      .withColumn("part", F.spark_partition_id()).withColumn("shard", F.monotonically_increasing_id())
      .write.parquet(folder))
@@ -201,7 +202,7 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
                     ["part", "shard", "doc_id", "inside", "n_tokens", "ids_crc32"])
 
     shards = spark.read.schema(f"{SHARDS}, part int, shard long").parquet(folder)
-    docs = shards.mapInArrow(run, "part int, shard long, doc_id long, inside long, n_tokens long, "
+    docs = shards.transform(map_batches, run, "part int, shard long, doc_id long, inside long, n_tokens long, "
                                   "ids_crc32 long")
     # Two small running sums, over parts and over the shards of a part, give each shard its start.
     sizes = shards.select("part", "shard", F.element_at("doc_ends", -1).alias("ids"))

@@ -9,6 +9,7 @@ white space, openings of special tokens) are encoded whole by the tokenizer.
 
 from __future__ import annotations
 
+import functools
 import gc
 import os
 import re
@@ -146,3 +147,9 @@ class TextEncoder:
             out[i] = flat[place[1:]]  # without the line feed put before the text
         return out
 
+
+
+@functools.lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a tokenizer file; a Python worker keeps it, and its words, for later tasks."""
+    return TextEncoder(path)

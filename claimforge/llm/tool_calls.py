@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimforge.llm.tasks import map_batches
 from claimforge.session import run_dir
 
 KEY = ["conv_id", "call_id"]
@@ -117,5 +118,5 @@ def link(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> Data
                 [*part.schema.names[:3], "status", "errors", "json"])
 
     kinds = dict(rows.dtypes)
-    return rows.mapInArrow(run, f"conv_id {kinds['conv_id']}, call_id {kinds['call_id']}, level int, "
+    return rows.transform(map_batches, run, f"conv_id {kinds['conv_id']}, call_id {kinds['call_id']}, level int, "
                                 "status string, errors array<string>, json string")

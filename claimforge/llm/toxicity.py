@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimforge.llm.tasks import map_batches
 from claimforge.llm.tokens import batches
 
 NGRAM = 7
@@ -74,7 +75,7 @@ def count_features(labelled: DataFrame) -> DataFrame:
                     list(map(pa.array, (found, counts[1][found], counts[0][found]))),
                     ["feature", "toxic", "other"])
 
-    return (labelled.select("text", "label").mapInArrow(run, "feature long, toxic long, other long")
+    return (labelled.select("text", "label").transform(map_batches, run, "feature long, toxic long, other long")
             .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
 
 
@@ -126,7 +127,7 @@ def train(labelled: DataFrame, most_rows: int = MOST_ROWS) -> Classifier:
 
     share = most_rows * 1_000_000 // rows
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
-    sample = sample.mapInArrow(run, "held array<long>, label int").toArrow()
+    sample = sample.transform(map_batches, run, "held array<long>, label int").toArrow()
     held = [np.array(x, np.int64) for x in sample["held"].to_pylist()]
     learned, bias = _regression([np.stack([x, ratios[x]]) for x in held], sample["label"].to_numpy(),
                                 len(places))
@@ -145,4 +146,4 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores, pa.float64())],
                                              ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return docs.select("doc_id", "text").transform(map_batches, run, "doc_id long, score double")

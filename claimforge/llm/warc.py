@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimforge.llm.tasks import map_batches
 from claimforge.sinks import arrow_fs, fs
 
 DICTIONARY_MAGIC = 0x184D2A5D  # of the skippable frame
@@ -175,7 +176,7 @@ def write(pages: DataFrame, folder: str, date: dt.datetime | None = None,
         if held:
             yield put(held)
 
-    rows.mapInArrow(run, "name string, records long").write.parquet(f"{folder}/written")
+    rows.transform(map_batches, run, "name string, records long").write.parquet(f"{folder}/written")
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,4 +199,4 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     written = spark.read.schema("name string, records long").parquet(f"{folder}/written")
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst")
              .load(f"{folder}/archives").withColumn("name", F.element_at(F.split("path", "/"), -1)))
-    return files.join(written, "name", "left_semi").select("content").mapInArrow(run, RECORDS)
+    return files.join(written, "name", "left_semi").select("content").transform(map_batches, run, RECORDS)
