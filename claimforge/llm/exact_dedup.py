@@ -16,12 +16,13 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from claimforge.llm.tasks import map_batches
 from claimforge.session import run_dir
@@ -36,20 +37,19 @@ def sha256(text: bytes) -> bytes:
 def land(docs: DataFrame, store: str, digest: Callable[[bytes], bytes] = sha256) -> DataFrame:
     """Append ``docs`` to the landing table of ``store`` and return the whole table.
 
-    Columns: ``locator``, ``doc_id``, ``digest``, ``text`` (A to Z lower-cased, null as
+    Columns: ``locator``, ``doc_id``, ``digest`` (of the text with A to Z lower-cased, null as
     empty) and ``doc``, the original row with all its columns.
     """
     row = F.struct(*[docs[name] for name in docs.columns]).alias("doc")
     rows = docs.select("doc_id", "text", row)
-    schema = StructType([rows.schema["doc_id"], StructField("digest", BinaryType()),
-                         StructField("text", StringType()), rows.schema["doc"]])
+    schema = StructType([rows.schema["doc_id"], StructField("digest", BinaryType()), rows.schema["doc"]])
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             text = pc.ascii_lower(pc.fill_null(part.column(1), ""))
             digests = pa.array([digest(value.as_buffer()) for value in text], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column(0), digests, text, part.column(2)],
-                                             ["doc_id", "digest", "text", "doc"])
+            yield pa.RecordBatch.from_arrays([part.column(0), digests, part.column(2)],
+                                             ["doc_id", "digest", "doc"])
 
     locator = F.concat(F.lit(uuid.uuid4().hex + "-"), F.monotonically_increasing_id())
     landed = rows.transform(map_batches, run, schema).select(locator.alias("locator"), "*")
@@ -92,7 +92,9 @@ def decide(docs: DataFrame, store: str | None = None,
     landed = land(docs, store, digest)
     state = fold(spark, landed, store)
     rows = landed.select("locator", "doc_id", "digest")
-    hits = landed.join(state.where("copies > 1").select("digest"), "digest", "left_semi")
+    text = F.translate(F.coalesce("doc.text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    landed_texts = landed.select("locator", "doc_id", "digest", text.alias("text"))
+    hits = landed_texts.join(state.where("copies > 1").select("digest"), "digest", "left_semi")
     texts = hits.groupBy("digest", "text").agg(
         F.max(F.struct("doc_id", "locator")).alias("keep"), F.count("*").alias("copies"))
     clashes = texts.groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1")
@@ -101,7 +103,7 @@ def decide(docs: DataFrame, store: str | None = None,
     clashes = spark.read.schema("digest binary").parquet(found)
     if clashes.isEmpty():
         return landed, rows.join(state, "digest")
-    apart = (landed.join(clashes, "digest", "left_semi").join(texts, ["digest", "text"])
+    apart = (landed_texts.join(clashes, "digest", "left_semi").join(texts, ["digest", "text"])
              .select("digest", "locator", "doc_id", "keep", "copies"))
     return landed, (rows.join(clashes, "digest", "left_anti").join(state, "digest")
                     .select(apart.columns).unionByName(apart))

@@ -57,7 +57,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the copy of its text that stays."""
-    _, decisions = exact_dedup.decide(documents(spark, folder))
+    _, decisions = exact_dedup.decide(documents(spark, folder).select("doc_id", "text"))
     return decisions.select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), F.col("copies").alias("group_size"),
         (F.col("locator") == F.col("keep.locator")).alias("kept"),

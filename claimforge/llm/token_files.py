@@ -50,6 +50,25 @@ class Grammar:
         out[new] = self.expansions[self.symbols[new] - self.vocabulary]
         return out
 
+    def expanded(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all rules end to end, and where each rule's begin.
+
+        A rule uses only earlier symbols, so each rule is filled from two finished stretches.
+        """
+        starts = np.cumsum(self.expansions) - self.expansions
+        flat = np.empty(int(self.expansions.sum()), np.int64)
+        place, size = starts.tolist(), self.expansions.tolist()
+        for at, pair in zip(place, self.rules.tolist(), strict=True):
+            for symbol in pair:
+                rule = symbol - self.vocabulary
+                if rule < 0:
+                    flat[at] = symbol
+                    at += 1
+                else:
+                    flat[at:at + size[rule]] = flat[place[rule]:place[rule] + size[rule]]
+                    at += size[rule]
+        return flat, starts
+
     def decode(self, begin: int = 0, end: int | None = None) -> np.ndarray:
         """The ids from ``begin`` to ``end``, without expanding the others."""
         ends = np.cumsum(self.lengths())
@@ -57,16 +76,21 @@ class Grammar:
         if begin >= end:
             return np.empty(0, np.int64)
         first, last = np.searchsorted(ends, [begin, end - 1], "right")
-        ids = self.symbols[first:last + 1].astype(np.int64)
-        skipped = begin - (int(ends[first - 1]) if first else 0)
-        while (new := ids >= self.vocabulary).any():
-            place = np.cumsum(new + 1) - new - 1
-            out = np.empty(len(ids) + np.count_nonzero(new), np.int64)
-            pair = self.rules[ids[new] - self.vocabulary]
-            out[place[~new]] = ids[~new]
-            out[place[new]], out[place[new] + 1] = pair[:, 0], pair[:, 1]
-            ids = out
-        return ids[skipped:skipped + end - begin]
+        part = Grammar(self.vocabulary, self.rules, self.expansions, self.symbols[first:last + 1])
+        flat, starts = self.expanded()
+        flat = np.concatenate([np.arange(self.vocabulary), flat])
+        starts = np.concatenate([np.arange(self.vocabulary), starts + self.vocabulary])
+        lengths = part.lengths()
+        done = np.cumsum(lengths)
+        place = np.repeat(starts[part.symbols] - done + lengths, lengths)
+        place += np.arange(len(place))
+        skipped = begin - int(ends[first] - lengths[0])
+        return flat[place[skipped:skipped + end - begin]]
+
+
+def _pairs(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The symbols at ``at`` and after it, packed in 64 bits."""
+    return symbols[at].astype(np.uint64) << 32 | symbols[at + 1]
 
 
 def _frequent(symbols: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,10 +99,11 @@ def _frequent(symbols: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     Pairs are tallied in buckets first. A bucket's count is never below its pairs', so only
     the pairs in full buckets are sorted and counted one by one.
     """
-    pairs = symbols[:-1] << 32 | symbols[1:]
-    bucket = (pairs * 0x9E3779B97F4A7C15 >> np.uint64(64 - _BUCKETS)).astype(np.int64)
-    full = np.bincount(bucket, minlength=1 << _BUCKETS) >= least
-    found, count = np.unique(pairs[full[bucket]], return_counts=True)
+    hashes = symbols[:-1] * np.uint32(0x9E3779B1)
+    hashes ^= symbols[1:] * np.uint32(0x85EBCA77)
+    hashes >>= np.uint32(32 - _BUCKETS)
+    full = np.bincount(hashes, minlength=1 << _BUCKETS) >= least
+    found, count = np.unique(_pairs(symbols, np.flatnonzero(full[hashes])), return_counts=True)
     return found[count >= least], count[count >= least]
 
 
@@ -100,7 +125,7 @@ def _apart(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def compress(ids: np.ndarray, vocabulary: int, rounds: int = ROUNDS,
              min_uses: int = MIN_USES) -> Grammar:
     """The Re-Pair grammar of one shard's ids."""
-    symbols = ids.astype(np.uint64)
+    symbols = ids.astype(np.uint32)
     rules, size = [np.empty((0, 2), np.int64)], vocabulary
     lengths = np.ones(vocabulary, np.int64)
     for _ in range(rounds):
@@ -114,7 +139,7 @@ def compress(ids: np.ndarray, vocabulary: int, rounds: int = ROUNDS,
         a, b = (chosen >> 32).astype(np.int64), (chosen & 0xFFFFFFFF).astype(np.int64)
         opens[a], closes[b] = True, True
         maybe = np.flatnonzero(opens[symbols[:-1]] & closes[symbols[1:]])
-        pairs = symbols[maybe] << 32 | symbols[maybe + 1]
+        pairs = _pairs(symbols, maybe)
         at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
         used = chosen[at] == pairs
         symbols[maybe[used]] = size + at[used]
