@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 #: Distinct words a Python worker remembers; beyond it, only the latest batch's.
 CACHE_WORDS = 500_000
 #: Characters encoded at a time; one longer text is a batch of its own.
-BATCH_CHARS = 12_000_000
+BATCH_CHARS = 8_000_000
 
 _WHOLE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0  -     　]"
                     "|<\\|")
