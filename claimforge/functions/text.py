@@ -7,11 +7,6 @@ from pyspark.sql import Column, functions as F
 # Any line break: CRLF counts as one break, a lone LF or CR as one each.
 ANY_BREAK = r"\r\n|\n|\r"
 
-# One CSV field after the start of the line or a comma: either a quoted field
-# (inner quotes doubled) that ends at a comma or the end of the line, or plain text.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-QUOTED_FIELD = r'^"(?:[^"]|"")*"$'
-
 
 def strip_bom(col: Column) -> Column:
     """Drop one leading byte-order mark U+FEFF."""
@@ -35,12 +30,18 @@ def csv_fields(line: Column) -> Column:
 
     Commas inside double quotes do not split; a quoted field loses its quotes
     and a doubled quote inside it stands for one. Empty fields become NULL.
+    Every second piece between quotes lies inside them, so the line is cut at
+    quotes first. A line holds no line feed, which can therefore mark the other commas.
     """
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    pieces = F.transform(F.split(line, '"'), lambda piece, i: F.when(
+        i % 2 == 0, F.replace(piece, F.lit(","), F.lit("\n"))).otherwise(piece))
+    raw = F.split(F.array_join(pieces, '"'), "\n")
 
     def unquote(f: Column) -> Column:
-        inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-        value = F.when(f.rlike(QUOTED_FIELD), inner).otherwise(f)
+        inner = F.substring(f, F.lit(2), F.length(f) - 2)
+        quoted = ((F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+                  & ~F.replace(inner, F.lit('""'), F.lit("")).contains('"'))
+        value = F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
         return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
     return F.transform(raw, unquote)

@@ -142,7 +142,7 @@ def select_batch(items: DataFrame, batch_id: int, action: str, use_original: boo
     return out.limit(limit) if limit is not None else out
 
 
-def mark_batch_done(items: DataFrame, selected: DataFrame, batch_id: int, action: str,
+def mark_batch_done(items: DataFrame, selected: DataFrame | None, batch_id: int, action: str,
                     use_original: bool, now: dt.datetime | str,
                     flag_column: str | None = None) -> DataFrame:
     """Clear the action's flag and stamp its time on rows of the sent claims.
@@ -151,14 +151,19 @@ def mark_batch_done(items: DataFrame, selected: DataFrame, batch_id: int, action
     is among the selected claim ids, so rows beyond a limit that share a sent
     claim are marked too. ``flag_column`` overrides the flag tested for the
     marking (an older job tested ``to_adjudicate`` when marking clears).
+    ``selected`` None means that every flagged row with an id was sent; marking then is a
+    projection without a join.
     """
     flag, time_col, _ = BATCH_ACTIONS[action]
     test_flag = flag_column or flag
     chosen = _chosen(use_original)
-    sent = selected.select(F.col("claim_id").alias("sent_id")).distinct()
-    joined = items.join(sent, items[chosen] == sent["sent_id"], "left")
-    hit = ((F.col("batch_id") == batch_id) & (F.col(test_flag) == F.lit(True))
-           & F.col("sent_id").isNotNull())
+    hit = (F.col("batch_id") == batch_id) & (F.col(test_flag) == F.lit(True))
+    if selected is None:
+        joined, hit = items, hit & F.col(chosen).isNotNull()
+    else:
+        sent = selected.select(F.col("claim_id").alias("sent_id")).distinct()
+        joined = items.join(sent, items[chosen] == sent["sent_id"], "left")
+        hit = hit & F.col("sent_id").isNotNull()
     return joined.select(*[
         F.when(hit, F.lit(False)).otherwise(F.col(c)).alias(c) if c == flag else
         F.when(hit, ts_literal(now)).otherwise(F.col(c)).alias(c) if c == time_col else
@@ -200,10 +205,44 @@ def process_batch(items: DataFrame, batch_id: int, actions=PHASE_ORDER, user: st
                 .select(F.lit(run_id).alias("run_id"), F.lit(phase).alias("phase"), "action",
                         "item_id", "claim_id", "body"))
         commands = cmds if commands is None else commands.unionByName(cmds)
-        state = mark_batch_done(state, selected, batch_id, action, original, now)
+        state = mark_batch_done(state, selected if limit is not None else None, batch_id, action,
+                                original, now)
     return commands, state
 
 
+def process_all_batches(items: DataFrame, user: str, credential: str, run_id: str,
+                        now: dt.datetime | str,
+                        namespace: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Negate and clear the flagged rows of all batches, then adjudicate with one command.
+
+    The queue-wide command is sent even if nothing is flagged. Rows without the id that
+    an action needs get no command and stay pending. Returns (commands, next batch
+    table); both are projections of ``items``.
+    """
+    spark = items.sparkSession
+
+    def rows(phase: int, action: str, claim: str) -> DataFrame:
+        flagged = items.filter(F.col(BATCH_ACTIONS[action][0]) & F.col(claim).isNotNull())
+        body = (negate_body(F.col(claim), user, namespace) if action == "negate"
+                else clear_body(F.col(claim), user, credential, namespace))
+        return flagged.select(F.lit(run_id).alias("run_id"), F.lit(phase).alias("phase"),
+                              F.lit(action).alias("action"), "batch_id", "item_id",
+                              F.col(claim).alias("claim_id"), body.alias("body"))
+
+    whole = spark.range(1).select(
+        F.lit(run_id).alias("run_id"), F.lit(3).alias("phase"), F.lit("adjudicate_queue").alias("action"),
+        F.lit(None).cast("int").alias("batch_id"), F.lit(None).cast("long").alias("item_id"),
+        F.lit(None).cast("long").alias("claim_id"), adjudicate_queue_body(user, namespace).alias("body"))
+    commands = rows(1, "negate", "claim_id").unionByName(rows(2, "clear", "new_claim_id")).unionByName(whole)
+    marks = {}
+    for action, claim in (("negate", "claim_id"), ("clear", "new_claim_id"), ("adj", "new_claim_id")):
+        flag, stamp, _ = BATCH_ACTIONS[action]
+        sent = F.col(flag) & F.col(claim).isNotNull()
+        marks[flag] = F.when(sent, F.lit(False)).otherwise(F.col(flag))
+        marks[stamp] = F.when(sent, ts_literal(now)).otherwise(F.col(stamp))
+    return commands, items.select(*[marks.get(c, F.col(c)).alias(c) for c in BATCH_COLUMNS])
+
+
 def adjudicate_queue(items: DataFrame, batch_id: int, user: str, now: dt.datetime | str,
                      use_original: bool = False,
                      namespace: str | None = None) -> tuple[DataFrame, DataFrame]:

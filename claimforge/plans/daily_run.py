@@ -7,8 +7,8 @@
    queue written again with exactly the sent snapshot marked processed.
 3. Write today's logged mismatches as the dated report and count its rows.
 
-Reruns for the same date rewrite the same outbox partitions, so they never
-duplicate commands.
+The outbox run is named after the date and the pending rows: a retry replaces its own
+commands, and another run on the same date adds to them.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from claimforge.operators.reconcile import ReconTables, report_order
 from claimforge.plans.queue_runs import drain_run
 from claimforge.plans.reconcile_run import RunOutput, reconcile_run
 from claimforge.rules import DEFAULT_RULES, Rules
+from claimforge.sinks.outbox import snapshot_id
 from claimforge.sinks.reports import write_report
 
 log = logging.getLogger(__name__)
@@ -46,16 +47,16 @@ def daily_run(spark: SparkSession, t: ReconTables, queue: DataFrame, out_dir: st
               report_prefix: str = "mismatch_results_") -> DailyOutput:
     """Reconcile, drain, mark and report; returns where everything went."""
     day = as_datetime(now)
-    run_id = f"run-{day:%Y%m%d}"
     recon = reconcile_run(spark, t, queue, f"{out_dir}/reconcile", rules, since, user, now,
                           "current")
     snapshot = spark.read.parquet(recon.queue_path)
     outbox = outbox_path or f"{out_dir}/outbox"
+    run_id = snapshot_id(snapshot.filter("to_process"), f"run-{day:%Y%m%d}")
     drain_run(spark, snapshot, outbox, f"{out_dir}/mismatch_queue", user, credential,
               adjudicate, run_id)
     drained = spark.read.parquet(f"{out_dir}/mismatch_queue")
     report = rc.daily_report(drained, now)
     path = write_report(spark, report, report_order(), f"{out_dir}/reports", day, report_prefix)
-    rows = spark.read.text(path).count() - 1 if path else 0
+    rows = report.count() if path else 0
     log.info("daily report %s: %d rows", path, rows)
     return DailyOutput(recon, f"{out_dir}/mismatch_queue", outbox, path, rows)

@@ -19,16 +19,15 @@ def drain_run(spark: SparkSession, queue: DataFrame, outbox_path: str, queue_pat
     The outbox is written first; the queue version is written only after it,
     so a failed send leaves every row pending. ``queue`` is one snapshot
     (an immutable table version): commands and marks come from the same rows.
-    Retrying with the same ``run_id`` after the send finds the run in the
-    outbox, sends nothing again and writes the queue version; a run whose
-    queue version already exists fails instead of replacing it. Returns this
-    run's commands as stored in the outbox.
+    Retrying with the same ``run_id`` replaces the run's commands; a run whose queue
+    version already exists fails instead of replacing it. With nothing pending, no
+    command is written. Returns this run's commands as stored in the outbox.
     """
     commands = qu.drain_commands(queue, user, credential, adjudicate, run_id, namespace)
-    write_outbox(commands, outbox_path, run_id)
+    sent = write_outbox(commands, outbox_path, run_id)
     qu.mark_processed(queue, as_of).write.mode("errorifexists").parquet(queue_path)
     return (read_outbox(spark, outbox_path).filter(F.col("run_id") == run_id)
-            .select("run_id", "phase", "action", "claim_id", "body"))
+            .filter(F.lit(sent)).select("run_id", "phase", "action", "claim_id", "body"))
 
 
 def batch_run(spark: SparkSession, items: DataFrame, outbox_path: str, items_path: str,
@@ -38,7 +37,19 @@ def batch_run(spark: SparkSession, items: DataFrame, outbox_path: str, items_pat
     """Process one batch: publish each phase's commands, then the marked batch table."""
     commands, state = qu.process_batch(items, batch_id, actions, user, credential, run_id, now,
                                        use_original, limit, namespace)
-    write_outbox(commands, outbox_path, run_id)
+    sent = write_outbox(commands, outbox_path, run_id)
     state.write.mode("errorifexists").parquet(items_path)
     return (read_outbox(spark, outbox_path).filter(F.col("run_id") == run_id)
+            .filter(F.lit(sent))
             .select("run_id", "phase", "action", "item_id", "claim_id", "body"))
+
+
+def mass_run(spark: SparkSession, items: DataFrame, outbox_path: str, items_path: str, user: str,
+             credential: str, run_id: str, now: dt.datetime | str,
+             namespace: str | None = None) -> DataFrame:
+    """Process all batches, adjudicating with one queue-wide command; then write the next table."""
+    commands, state = qu.process_all_batches(items, user, credential, run_id, now, namespace)
+    write_outbox(commands, outbox_path, run_id)
+    state.write.mode("errorifexists").parquet(items_path)
+    return (read_outbox(spark, outbox_path).filter(F.col("run_id") == run_id)
+            .select("run_id", "phase", "action", "batch_id", "item_id", "claim_id", "body"))

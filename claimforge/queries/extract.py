@@ -59,7 +59,9 @@ def claim_eob_extract(spark: SparkSession, source_dir: str,
     written = write_files_by_key(spark, ex.extract_lines(rows), "claim_ud", "line_number",
                                  f"{out}/files")
     wanted = requested.select(F.upper(F.trim("claim_ud")).alias("claim_ud")).distinct()
-    found = written.select(F.upper("claim_ud").alias("claim_ud"), "lines")
+    # Claims whose numbers differ only in case have a file each, but were asked for once.
+    found = (written.groupBy(F.upper("claim_ud").alias("claim_ud"))
+             .agg(F.sum("lines").cast("int").alias("lines")))
     result = (wanted.join(found, "claim_ud", "left")
               .select("claim_ud", F.col("lines").isNotNull().alias("found"),
                       F.coalesce("lines", F.lit(0)).cast("int").alias("lines")))

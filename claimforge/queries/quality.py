@@ -14,7 +14,8 @@ OUTCOMES = ["accepted", "not_null", "max_length", "decimal_range", "duplicate_ke
 
 
 def _amounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TableSet(spark, source_dir)["result_amounts"]
+    """The delivery with the types and columns it was delivered with."""
+    return TableSet(spark, source_dir, declared=False)["result_amounts"]
 
 
 def assign_amount_identity(spark: SparkSession, source_dir: str,
@@ -90,7 +91,7 @@ def amounts_contract_check(spark: SparkSession, source_dir: str,
     """
     t = TableSet(spark, source_dir)
     out = output_dir or run_dir(spark, "amounts_contract_check")
-    amounts = t["result_amounts"]
+    amounts = _amounts(spark, source_dir)
     checked = with_reasons(amounts, t["claim_lines"]).withColumn(
         "status", F.when(F.size("reasons") == 0, "accepted").otherwise("quarantine"))
     same_types = dq.conform(amounts, AMOUNTS).schema == amounts.select(
@@ -104,7 +105,7 @@ def amounts_contract_check(spark: SparkSession, source_dir: str,
          .write.mode("errorifexists").partitionBy("status").parquet(f"{out}/checked"))
         (checked.filter(F.col("status") == "quarantine").drop("status")
          .write.mode("errorifexists").parquet(f"{out}/checked/status=quarantine"))
-    reasons = spark.read.parquet(f"{out}/checked").select("reasons")
+    reasons = spark.read.schema("reasons array<string>, status string").parquet(f"{out}/checked")
     tags = F.when(F.size("reasons") == 0, F.array(F.lit("accepted"))).otherwise(F.col("reasons"))
     counts = (reasons.select(F.explode(tags).alias("outcome")).groupBy("outcome")
               .agg(F.count(F.lit(1)).alias("rows")))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimforge.operators import queues as qu
-from claimforge.plans.queue_runs import batch_run, drain_run
+from claimforge.plans.queue_runs import batch_run, drain_run, mass_run
 from claimforge.rules import (DEFAULT_CREDENTIAL, DEFAULT_NOW, DEFAULT_RUN_ID, DEFAULT_USER)
 from claimforge.session import run_dir
 from claimforge.sinks.outbox import read_outbox, write_outbox
@@ -104,6 +104,15 @@ def process_claim_batch(spark: SparkSession, source_dir: str, batch_id: int = 1,
                      user, credential, run_id, now, use_original, limit)
 
 
+def mass_claim_run(spark: SparkSession, source_dir: str, user: str = DEFAULT_USER,
+                   credential: str = DEFAULT_CREDENTIAL, run_id: str = DEFAULT_RUN_ID,
+                   now: Stamp = DEFAULT_NOW, output_dir: str | None = None) -> DataFrame:
+    """Negate and clear all batches claim by claim, then adjudicate with a queue-wide command."""
+    out = output_dir or run_dir(spark, "mass_claim_run")
+    return mass_run(spark, TableSet(spark, source_dir)["batch_items"], f"{out}/outbox",
+                    f"{out}/batch_items", user, credential, run_id, now)
+
+
 def next_batch_items(spark: SparkSession, source_dir: str, batch_id: int = 1,
                      actions=qu.PHASE_ORDER, use_original: bool = False,
                      limit: int | None = None, user: str = DEFAULT_USER,
@@ -143,8 +152,7 @@ def write_command_outbox(spark: SparkSession, source_dir: str, user: str = DEFAU
                          output_dir: str | None = None) -> DataFrame:
     """Publish the drain's commands twice (a retry) and read the outbox back.
 
-    The retry finds the run already published and writes nothing, so every
-    command appears once.
+    The retry replaces the run's commands, so every command appears once.
     """
     queue = TableSet(spark, source_dir)["mismatch_queue"]
     commands = qu.drain_commands(queue, user, credential, True, run_id)

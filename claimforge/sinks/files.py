@@ -12,9 +12,14 @@ from __future__ import annotations
 
 import uuid
 
+import pandas as pd
+from pyarrow import fs as pafs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from claimforge.shipping import ship_package
 from claimforge.sinks import fs
+from claimforge.sinks.arrow_fs import open_folder
 
 # Timestamps in exported CSV files keep their microseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -33,7 +38,8 @@ def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: s
     manifest written by the same job. Returns (key, file_name, lines).
     """
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = out_dir.rstrip("/")
+    folder = fs.qualified(spark, out_dir).rstrip("/")
+    ship_package(spark)
     run = uuid.uuid4().hex
     schema = f"{key} string, file_name string, lines int"
     write_partition = partition_writer(folder, run, key, suffix, line_sep)
@@ -68,16 +74,7 @@ def partition_writer(folder: str, run: str, key: str, suffix: str, line_sep: str
     """
 
     def write_partition(batches, partition_id: int | None = None):
-        # Self-contained: executors need only pandas and pyarrow, not this package.
-        import pandas as pd
-        from pyarrow import fs as pafs
-        from pyspark import TaskContext
-        if folder.startswith("file:"):
-            filesystem, base = pafs.LocalFileSystem(), "/" + folder[5:].lstrip("/")
-        elif "://" not in folder:
-            filesystem, base = pafs.LocalFileSystem(), folder
-        else:
-            filesystem, base = pafs.FileSystem.from_uri(folder)
+        filesystem, base = open_folder(folder)
         if partition_id is None:
             partition_id = TaskContext.get().partitionId()
         filesystem.create_dir(f"{base}/_run-{run}", recursive=True)
@@ -170,7 +167,9 @@ def write_csv_file(spark: SparkSession, df: DataFrame, order: list, path: str) -
 
 
 def read_csv_file(spark: SparkSession, path: str, schema) -> DataFrame:
+    # An unquoted empty field reads as the null marker, a quoted one as empty text.
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("nullValue", "\x01").option("emptyValue", "")
             .option("timestampNTZFormat", TIMESTAMP_FORMAT)
             .option("timestampFormat", TIMESTAMP_FORMAT)
             .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)

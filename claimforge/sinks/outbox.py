@@ -1,10 +1,10 @@
 """The command outbox: commands stored by run and destination.
 
-Consumers read the partition of their action. Runs are appended; a run whose
-``run_id`` is already in the outbox was published before (commands are derived
-from one table snapshot, so a retry would produce the same ones) and is not
-written again. Retrying a run thus neither duplicates nor replaces commands,
-and no stored command is ever removed.
+Consumers read the partition of their action. Writing a ``run_id`` again replaces that
+run's commands and no others, so a retry never duplicates a command. What it replaces
+is moved to a hidden folder of the outbox, not deleted. Give each snapshot of a queue a
+``run_id`` of its own (``snapshot_id``): a later run then can't replace commands
+that still wait.
 """
 
 from __future__ import annotations
@@ -16,37 +16,44 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from claimforge.sinks import fs
 
 OUTBOX_PARTITIONS = ["run_id", "action"]
+COMMANDS = ("phase int, batch_id int, item_id long, claim_id long, body string, "
+            "run_id string, action string")
 
 
 def write_outbox(commands: DataFrame, path: str, run_id: str) -> bool:
-    """Append run ``run_id``'s commands to ``path`` by ``run_id`` and ``action``.
-
-    Every command carries ``run_id``. Returns False, writing nothing, when the
-    run is already in the outbox; the check is one lookup of that run's
-    partition folder, so it does not grow with the number of stored runs. The
-    run is written to a staging folder of its own (ignored by readers) and its
-    folder is renamed into place, so a run appears whole or not at all. No
-    repartition by action: each write task adds its own file to every
-    partition it holds, so a destination with most of the commands is still
-    written by all tasks in parallel.
+    """Store run ``run_id``'s commands in ``path`` by ``run_id`` and ``action``.
+
+    Returns False, changing nothing, when there are no commands. The run is written to a
+    staging folder of its own (ignored by readers) and renamed into place, so it
+    appears whole or not at all. No repartition by action: each write task adds its own
+    file to every partition it holds, so a destination with most of the commands is
+    still written by all tasks in parallel.
     """
     spark = commands.sparkSession
     target = run_folder(spark, path, run_id)
-    if fs.exists(spark, target):
-        return False
-    staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    tag = uuid.uuid4().hex
+    staging = f"{path.rstrip('/')}/_staging-{tag}"
     try:
         (commands.filter(F.col("run_id") == run_id).write.mode("errorifexists")
-         .partitionBy(*OUTBOX_PARTITIONS)
-         .parquet(staging))
+         .partitionBy(*OUTBOX_PARTITIONS).parquet(staging))
         written = run_folder(spark, staging, run_id)
-        if fs.exists(spark, written):
-            fs.rename(spark, written, target)
+        if not fs.exists(spark, written):
+            return False
+        if fs.exists(spark, target):
+            fs.rename(spark, target, run_folder(spark, f"{path.rstrip('/')}/_replaced-{tag}", run_id))
+        fs.rename(spark, written, target)
     finally:
         fs.delete(spark, staging)
     return True
 
 
+def snapshot_id(rows: DataFrame, prefix: str) -> str:
+    """A run id for a snapshot: equal for the same rows in any order, else different."""
+    same = rows.select(F.xxhash64(*rows.columns).cast("decimal(38,0)").alias("h")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("h"), F.lit(0)).alias("h")).first()
+    return f"{prefix}-{same.n}-{int(same.h) % (1 << 64):016x}"
+
+
 def run_folder(spark: SparkSession, path: str, run_id: str) -> str:
     """The partition folder of ``run_id``, escaped as Spark names partition folders."""
     utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
@@ -54,6 +61,7 @@ def run_folder(spark: SparkSession, path: str, run_id: str) -> str:
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
-    """The outbox with its partition columns read back as text."""
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.withColumns({c: F.col(c).cast("string") for c in OUTBOX_PARTITIONS})
+    """The outbox (columns of ``COMMANDS``); without any run, an empty table."""
+    if not fs.list_dirs(spark, path):
+        return spark.createDataFrame([], COMMANDS)
+    return spark.read.schema(COMMANDS).option("basePath", path).parquet(path)

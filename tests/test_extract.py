@@ -104,7 +104,7 @@ def test_partition_retry_replaces_only_its_own_files(tmp_out):
     def batches(text):
         return iter([pd.DataFrame({"_key": ["A", "A", "B"], "line": [text, "2", "3"]})])
 
-    write = partition_writer(tmp_out, "run1", "claim_ud", ".csv", "\r\n")
+    write = partition_writer(f"file:{tmp_out}", "run1", "claim_ud", ".csv", "\r\n")
     first = next(write(batches("first"), partition_id=0))
     assert sorted(first.file_name) == ["A.csv", "B.csv"]
     # A retry of partition 0 after its files were published replaces them.

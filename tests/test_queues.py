@@ -99,7 +99,7 @@ def test_null_new_id_gets_no_command_and_stays_pending(spark):
     assert row.to_negate is False and row.to_clear is True and row.to_adjudicate is True
 
 
-def test_outbox_retry_writes_nothing_twice(spark, tmp_out):
+def test_outbox_retry_replaces_its_commands(spark, tmp_out):
     from claimforge.sinks.outbox import read_outbox, write_outbox
     path = f"{tmp_out}/outbox"
     def mk(run, n):
@@ -108,7 +108,7 @@ def test_outbox_retry_writes_nothing_twice(spark, tmp_out):
             "run_id string, phase int, action string, claim_id long, body string")
     assert write_outbox(mk("r1", 3), path, "r1")
     assert write_outbox(mk("r2", 2), path, "r2")
-    assert not write_outbox(mk("r2", 2), path, "r2")
+    assert write_outbox(mk("r2", 2), path, "r2")
     counts = {r.run_id: r["count"] for r in read_outbox(spark, path).groupBy("run_id")
               .count().collect()}
     assert counts == {"r1": 3, "r2": 2}
@@ -156,7 +156,7 @@ def test_outbox_recognises_runs_with_special_characters(spark, tmp_out):
                                  "run_id string, phase int, action string, claim_id long, "
                                  "body string")
     assert write_outbox(cmds, path, run)
-    assert not write_outbox(cmds, path, run)
+    assert write_outbox(cmds, path, run)
     assert [r.run_id for r in read_outbox(spark, path).collect()] == [run]
 
 
