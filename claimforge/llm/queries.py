@@ -48,8 +48,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
-    labelled = docs.select("doc_id", "text").join(
-        labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    labelled = toxicity.labelled_texts(docs, labels.select("doc_id", F.col("toxic").alias("label")))
     scores = toxicity.score(docs, toxicity.train(labelled))
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

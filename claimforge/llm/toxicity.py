@@ -2,8 +2,7 @@
 
 Texts are folded to lower case with blanks for everything but letters and digits. Their
 seven-byte n-grams, present or not, are the features, hashed to a fixed table. Spark
-counts in how many toxic and other texts of all labelled rows each feature occurs. The
-naive Bayes log ratio of these counts scales the feature, and a logistic regression
+counts in how many toxic and other training texts each feature occurs. The naive Bayes log ratio of these counts scales the feature, and a logistic regression
 over the scaled features gives the weights.
 """
 
@@ -14,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +26,9 @@ TABLE_BITS = 20
 MOST_FEATURES = 20_000
 #: Standard errors a feature's log ratio must be away from zero.
 LEAST_ERRORS = 3.0
-#: Labelled rows the regression is fitted on; log ratios count all of them.
-MOST_ROWS = 40_000
-STEPS, PENALTY = 400, 1e-4
+#: Labelled rows that a classifier is fitted on, at most.
+MOST_ROWS = 30_000
+STEPS, PENALTY = 200, 1e-4
 
 _FOLD = np.full(256, 0x20, np.uint64)
 _FOLD[ord("0"):ord("9") + 1] = np.arange(ord("0"), ord("9") + 1)
@@ -79,28 +79,37 @@ def count_features(labelled: DataFrame) -> DataFrame:
             .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
 
 
-def _regression(rows: list[np.ndarray], labels: np.ndarray, size: int) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression; ``rows`` hold (feature, value) pairs."""
-    row = np.repeat(np.arange(len(rows)), [x.shape[1] for x in rows])
-    column, value = np.concatenate([np.zeros((2, 0)), *rows], axis=1)
-    column = column.astype(np.int64)
+def labelled_texts(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
+    """(text, label) of a hash sample of at most ``most_rows`` rows of ``labels`` (doc_id, label).
+
+    So few labels can be sent to all tasks, and no text moves. Labels other than 0 and 1 and
+    labels without a document are left out.
+    """
+    chosen = (labels.where("label in (0, 1)").select("doc_id", "label")
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_rows))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def _regression(row: np.ndarray, column: np.ndarray, value: np.ndarray, labels: np.ndarray,
+                size: int) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression over sparse rows."""
     w = np.zeros(size + 1)  # the bias is last
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, STEPS + 1):  # Adam
-        z = np.bincount(row, value * w[column], len(rows)) + w[-1]
+        z = np.bincount(row, value * w[column], len(labels)) + w[-1]
         error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels
-        slope = np.append(np.bincount(column, value * error[row], size) / len(rows) + PENALTY * w[:-1],
+        slope = np.append(np.bincount(column, value * error[row], size) / len(labels) + PENALTY * w[:-1],
                           error.mean())
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
         w -= 0.05 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
     return w[:-1], float(w[-1])
 
 
-def train(labelled: DataFrame, most_rows: int = MOST_ROWS) -> Classifier:
-    """Fit on ``labelled`` (text, label 0 or 1); rows with another or no label are left out.
+def train(labelled: DataFrame) -> Classifier:
+    """Fit on ``labelled`` (text, label 0 or 1), as ``labelled_texts`` returns it.
 
-    The regression reads a hash sample of about ``most_rows`` rows. Without rows of both
-    kinds, every text scores the share of toxic rows (one half if there are none).
+    Rows with another or no label are left out. Without rows of both kinds, every text
+    scores the share of toxic rows (one half if there are none).
     """
     labelled = labelled.where("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
     total = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
@@ -125,12 +134,11 @@ def train(labelled: DataFrame, most_rows: int = MOST_ROWS) -> Classifier:
             held = pa.array([x[x >= 0].tolist() for x in found], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([held, part.column(1)], ["held", "label"])
 
-    share = most_rows * 1_000_000 // rows
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
-    sample = sample.transform(map_batches, run, "held array<long>, label int").toArrow()
-    held = [np.array(x, np.int64) for x in sample["held"].to_pylist()]
-    learned, bias = _regression([np.stack([x, ratios[x]]) for x in held], sample["label"].to_numpy(),
-                                len(places))
+    sample = labelled.transform(map_batches, run, "held array<long>, label int").toArrow()
+    held = sample["held"].combine_chunks()
+    row = np.repeat(np.arange(rows), pc.list_value_length(held).to_numpy())
+    column = held.flatten().to_numpy()
+    learned, bias = _regression(row, column, ratios[column], sample["label"].to_numpy(), len(places))
     weights[places] = learned * ratios
     return Classifier(weights.astype(np.float32), bias)
 
