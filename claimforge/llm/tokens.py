@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Distinct words a Python worker remembers; beyond it, only the latest batch's.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
 #: Characters encoded at a time; one longer text is a batch of its own.
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 6_000_000
 
 _WHOLE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0  -     　]"
                     "|<\\|")
