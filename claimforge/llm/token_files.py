@@ -88,23 +88,24 @@ class Grammar:
         return flat[place[skipped:skipped + end - begin]]
 
 
-def _pairs(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The symbols at ``at`` and after it, packed in 64 bits."""
-    return symbols[at].astype(np.uint64) << 32 | symbols[at + 1]
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Neighbouring symbols packed in 64 bits."""
+    pairs = first.astype(np.uint64)
+    pairs <<= 32
+    pairs |= second
+    return pairs
 
 
-def _frequent(symbols: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of neighbours (packed in 64 bits) found ``least`` times or more, with their counts.
+def _often(first: np.ndarray, second: np.ndarray, least: int) -> np.ndarray:
+    """Places that can hold a pair found ``least`` times or more.
 
-    Pairs are tallied in buckets first. A bucket's count is never below its pairs', so only
-    the pairs in full buckets are sorted and counted one by one.
+    Pairs are tallied in buckets. A bucket's count is never below its pairs', so only the
+    pairs in full buckets need sorting and counting one by one.
     """
-    hashes = symbols[:-1] * np.uint32(0x9E3779B1)
-    hashes ^= symbols[1:] * np.uint32(0x85EBCA77)
+    hashes = first * np.uint32(0x9E3779B1)
+    hashes ^= second * np.uint32(0x85EBCA77)
     hashes >>= np.uint32(32 - _BUCKETS)
-    full = np.bincount(hashes, minlength=1 << _BUCKETS) >= least
-    found, count = np.unique(_pairs(symbols, np.flatnonzero(full[hashes])), return_counts=True)
-    return found[count >= least], count[count >= least]
+    return np.flatnonzero((np.bincount(hashes, minlength=1 << _BUCKETS) >= least)[hashes])
 
 
 def _apart(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -124,28 +125,38 @@ def _apart(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def compress(ids: np.ndarray, vocabulary: int, rounds: int = ROUNDS,
              min_uses: int = MIN_USES) -> Grammar:
-    """The Re-Pair grammar of one shard's ids."""
+    """The Re-Pair grammar of one shard's ids.
+
+    A pair never grows more frequent once both its symbols exist. So after the first pass,
+    only pairs with a new symbol and those frequent before are counted.
+    """
     symbols = ids.astype(np.uint32)
     rules, size = [np.empty((0, 2), np.int64)], vocabulary
     lengths = np.ones(vocabulary, np.int64)
+    at = _often(symbols[:-1], symbols[1:], min_uses)
     for _ in range(rounds):
-        if len(symbols) < 2:
-            break
-        chosen = _apart(*_frequent(symbols, min_uses))
+        pairs = _pairs(symbols[at], symbols[at + 1])
+        found, counts = np.unique(pairs, return_counts=True)
+        chosen = _apart(found[counts >= min_uses], counts[counts >= min_uses])
         if not len(chosen):
             break
-        opens = np.zeros(size, bool)
-        closes = np.zeros(size, bool)
         a, b = (chosen >> 32).astype(np.int64), (chosen & 0xFFFFFFFF).astype(np.int64)
+        opens, closes = np.zeros((2, size), bool)
         opens[a], closes[b] = True, True
-        maybe = np.flatnonzero(opens[symbols[:-1]] & closes[symbols[1:]])
-        pairs = _pairs(symbols, maybe)
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        used = chosen[at] == pairs
-        symbols[maybe[used]] = size + at[used]
+        maybe = np.flatnonzero(opens[symbols[at]] & closes[symbols[at + 1]])
+        rule = np.minimum(np.searchsorted(chosen, pairs[maybe]), len(chosen) - 1)
+        used = chosen[rule] == pairs[maybe]
+        replaced = at[maybe[used]]
+        symbols[replaced] = size + rule[used]
+        count_next = np.zeros(len(symbols), bool)
+        count_next[at] = True
+        count_next[replaced] = True
+        count_next[np.maximum(replaced, 1) - 1] = True
         stays = np.ones(len(symbols), bool)
-        stays[maybe[used] + 1] = False
+        stays[replaced + 1] = False
         symbols = symbols[stays]
+        at = np.flatnonzero(count_next[stays][:-1])
+        at = at[_often(symbols[at], symbols[at + 1], min_uses)]
         rules.append(np.column_stack([a, b]))
         lengths = np.concatenate([lengths, lengths[a] + lengths[b]])
         size += len(chosen)
