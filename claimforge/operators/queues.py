@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from claimforge.functions.columns import ts_literal
 from claimforge.functions.xml import xml_document
@@ -184,14 +184,23 @@ def phase_commands(selected: DataFrame, action: str, user: str, credential: str,
                            F.lit(BATCH_ACTIONS[action][2]).alias("action"), body.alias("body"))
 
 
+def queue_command(spark: SparkSession, user: str, namespace: str | None = None) -> DataFrame:
+    """The one command that adjudicates the whole queue, with the columns of a batch phase."""
+    return spark.range(1).select(
+        F.lit(None).cast("long").alias("item_id"), F.lit(None).cast("long").alias("claim_id"),
+        F.lit("adjudicate_queue").alias("action"), adjudicate_queue_body(user, namespace).alias("body"))
+
+
 def process_batch(items: DataFrame, batch_id: int, actions=PHASE_ORDER, user: str = "",
                   credential: str = "", run_id: str = "", now: dt.datetime | str = "",
                   use_original: bool = False, limit: int | None = None,
-                  namespace: str | None = None) -> tuple[DataFrame, DataFrame]:
+                  namespace: str | None = None,
+                  queue_wide: bool = False) -> tuple[DataFrame, DataFrame]:
     """Run the batch phases in fixed order: negate, clear, adjudicate.
 
     Each phase selects on the state left by the earlier ones, emits its
-    commands and marks its rows. Negation always addresses the original
+    commands and marks its rows. With ``queue_wide``, one command adjudicates the
+    whole queue in place of one per claim, even if no row is selected. Negation always addresses the original
     claim id. Returns (commands, next batch table).
     """
     commands = None
@@ -201,9 +210,10 @@ def process_batch(items: DataFrame, batch_id: int, actions=PHASE_ORDER, user: st
             continue
         original = True if action == "negate" else use_original
         selected = select_batch(state, batch_id, action, original, limit)
-        cmds = (phase_commands(selected, action, user, credential, namespace)
-                .select(F.lit(run_id).alias("run_id"), F.lit(phase).alias("phase"), "action",
-                        "item_id", "claim_id", "body"))
+        cmds = (queue_command(items.sparkSession, user, namespace) if queue_wide and action == "adj"
+                else phase_commands(selected, action, user, credential, namespace))
+        cmds = cmds.select(F.lit(run_id).alias("run_id"), F.lit(phase).alias("phase"), "action",
+                           "item_id", "claim_id", "body")
         commands = cmds if commands is None else commands.unionByName(cmds)
         state = mark_batch_done(state, selected if limit is not None else None, batch_id, action,
                                 original, now)
@@ -219,7 +229,6 @@ def process_all_batches(items: DataFrame, user: str, credential: str, run_id: st
     an action needs get no command and stay pending. Returns (commands, next batch
     table); both are projections of ``items``.
     """
-    spark = items.sparkSession
 
     def rows(phase: int, action: str, claim: str) -> DataFrame:
         flagged = items.filter(F.col(BATCH_ACTIONS[action][0]) & F.col(claim).isNotNull())
@@ -229,10 +238,9 @@ def process_all_batches(items: DataFrame, user: str, credential: str, run_id: st
                               F.lit(action).alias("action"), "batch_id", "item_id",
                               F.col(claim).alias("claim_id"), body.alias("body"))
 
-    whole = spark.range(1).select(
-        F.lit(run_id).alias("run_id"), F.lit(3).alias("phase"), F.lit("adjudicate_queue").alias("action"),
-        F.lit(None).cast("int").alias("batch_id"), F.lit(None).cast("long").alias("item_id"),
-        F.lit(None).cast("long").alias("claim_id"), adjudicate_queue_body(user, namespace).alias("body"))
+    whole = queue_command(items.sparkSession, user, namespace).select(
+        F.lit(run_id).alias("run_id"), F.lit(3).alias("phase"), "action",
+        F.lit(None).cast("int").alias("batch_id"), "item_id", "claim_id", "body")
     commands = rows(1, "negate", "claim_id").unionByName(rows(2, "clear", "new_claim_id")).unionByName(whole)
     marks = {}
     for action, claim in (("negate", "claim_id"), ("clear", "new_claim_id"), ("adj", "new_claim_id")):

@@ -33,10 +33,10 @@ def drain_run(spark: SparkSession, queue: DataFrame, outbox_path: str, queue_pat
 def batch_run(spark: SparkSession, items: DataFrame, outbox_path: str, items_path: str,
               batch_id: int, actions, user: str, credential: str, run_id: str,
               now: dt.datetime | str, use_original: bool = False, limit: int | None = None,
-              namespace: str | None = None) -> DataFrame:
+              namespace: str | None = None, queue_wide: bool = False) -> DataFrame:
     """Process one batch: publish each phase's commands, then the marked batch table."""
     commands, state = qu.process_batch(items, batch_id, actions, user, credential, run_id, now,
-                                       use_original, limit, namespace)
+                                       use_original, limit, namespace, queue_wide)
     sent = write_outbox(commands, outbox_path, run_id)
     state.write.mode("errorifexists").parquet(items_path)
     return (read_outbox(spark, outbox_path).filter(F.col("run_id") == run_id)

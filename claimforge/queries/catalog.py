@@ -52,15 +52,20 @@ def packed_run_datetime(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def job_summary_report(spark: SparkSession, source_dir: str, databases=cat.DEFAULT_DATABASES,
-                       show_all: bool = False) -> DataFrame:
-    """One row per job and schedule, newest modified first."""
-    return cat.job_summary(_jobs(spark, source_dir), databases, show_all)
+                       show_all: bool = False, format_dates: bool = True,
+                       order: str = "modified") -> DataFrame:
+    """One row per job and schedule, newest modified first.
+
+    ``format_dates=False`` keeps dates as timestamps; ``order="name"`` sorts by job name.
+    """
+    return cat.job_summary(_jobs(spark, source_dir), databases, show_all, format_dates, order)
 
 
 def job_detail_report(spark: SparkSession, source_dir: str, databases=cat.DEFAULT_DATABASES,
-                      show_all: bool = False) -> DataFrame:
-    """The detailed job report."""
-    return cat.job_detail(_jobs(spark, source_dir), databases, show_all)
+                      show_all: bool = False, format_dates: bool = True,
+                      order: str = "modified") -> DataFrame:
+    """The detailed job report; options as in ``job_summary_report``."""
+    return cat.job_detail(_jobs(spark, source_dir), databases, show_all, format_dates, order)
 
 
 def job_step_report(spark: SparkSession, source_dir: str, databases=cat.DEFAULT_DATABASES,

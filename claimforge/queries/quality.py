@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimforge.contracts import AMOUNTS, AMOUNT_MEASURES
 from claimforge.operators import quality as dq
+from claimforge.rules import DEFAULT_NOW, DEFAULT_USER
 from claimforge.session import run_dir
 from claimforge.sources.tables import TableSet
 
+Stamp = dt.datetime | str
+
 KEY = "adjudication_result_amount_id"
 OUTCOMES = ["accepted", "not_null", "max_length", "decimal_range", "duplicate_key", "orphan"]
 
@@ -29,7 +34,8 @@ def assign_amount_identity(spark: SparkSession, source_dir: str,
 
 def amount_column_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, columns and rules broken: NOT NULL, name length, decimal range."""
-    return dq.column_violations(_amounts(spark, source_dir), AMOUNTS, KEY)
+    amounts = dq.apply_defaults(_amounts(spark, source_dir), AMOUNTS, DEFAULT_USER, DEFAULT_NOW)
+    return dq.column_violations(amounts, AMOUNTS, KEY)
 
 
 def duplicate_amount_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,9 +85,12 @@ def with_reasons(amounts: DataFrame, claim_lines: DataFrame) -> DataFrame:
 
 
 def amounts_contract_check(spark: SparkSession, source_dir: str,
-                           output_dir: str | None = None) -> DataFrame:
+                           output_dir: str | None = None, user: str = DEFAULT_USER,
+                           now: Stamp = DEFAULT_NOW) -> DataFrame:
     """Split a delivery into accepted rows and a quarantine; count each outcome.
 
+    Columns that the delivery omits get the contract's defaults (``user``, ``now``) first.
+
     One scan and one write: every row goes to ``checked/status=accepted`` or
     ``checked/status=quarantine`` with its list of reasons, the accepted rows
     conformed to the contract. When the delivered types differ from the
@@ -91,7 +100,7 @@ def amounts_contract_check(spark: SparkSession, source_dir: str,
     """
     t = TableSet(spark, source_dir)
     out = output_dir or run_dir(spark, "amounts_contract_check")
-    amounts = _amounts(spark, source_dir)
+    amounts = dq.apply_defaults(_amounts(spark, source_dir), AMOUNTS, user, now)
     checked = with_reasons(amounts, t["claim_lines"]).withColumn(
         "status", F.when(F.size("reasons") == 0, "accepted").otherwise("quarantine"))
     same_types = dq.conform(amounts, AMOUNTS).schema == amounts.select(

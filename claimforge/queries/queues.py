@@ -96,12 +96,16 @@ def process_claim_batch(spark: SparkSession, source_dir: str, batch_id: int = 1,
                         actions=qu.PHASE_ORDER, use_original: bool = False,
                         limit: int | None = None, user: str = DEFAULT_USER,
                         credential: str = DEFAULT_CREDENTIAL, run_id: str = DEFAULT_RUN_ID,
-                        now: Stamp = DEFAULT_NOW, output_dir: str | None = None) -> DataFrame:
-    """Negate, clear and adjudicate one batch; publish commands and the marked table."""
+                        now: Stamp = DEFAULT_NOW, output_dir: str | None = None,
+                        queue_wide: bool = False) -> DataFrame:
+    """Negate, clear and adjudicate one batch; publish commands and the marked table.
+
+    With ``queue_wide``, one command adjudicates the whole queue in place of one per claim.
+    """
     items = TableSet(spark, source_dir)["batch_items"]
     out = output_dir or run_dir(spark, "process_claim_batch")
     return batch_run(spark, items, f"{out}/outbox", f"{out}/batch_items", batch_id, actions,
-                     user, credential, run_id, now, use_original, limit)
+                     user, credential, run_id, now, use_original, limit, queue_wide=queue_wide)
 
 
 def mass_claim_run(spark: SparkSession, source_dir: str, user: str = DEFAULT_USER,

@@ -73,3 +73,11 @@ def test_show_all_keeps_every_job(spark):
     df = spark.read.parquet(f"{data_dir('sf0.01')}/agent_jobs.parquet")
     kept = {r.job_id for r in cat.job_summary(df, show_all=True).collect()}
     assert kept == {r.job_id for r in df.select("job_id").collect()}
+
+
+def test_reports_with_plain_dates_by_name(spark, sf001):
+    for job in (q.job_summary_report, q.job_detail_report):
+        rows = job(spark, sf001, show_all=True, format_dates=False, order="name")
+        assert dict(rows.dtypes)["DateCreated"].startswith("timestamp")
+        names = [r.JobName for r in rows.collect()]
+        assert names and names == sorted(names, key=lambda n: (n is not None, n))

@@ -49,3 +49,20 @@ def test_decimal_range_violation(spark):
         .select("adjudication_result_amount_id", F.col("net_payment").cast("decimal(30,4)"))
     got = rows_of(dq.column_violations(df, AMOUNTS, "adjudication_result_amount_id"))
     assert (1, "net_payment", "decimal_range") in got
+
+
+def test_contract_check_fills_omitted_columns(spark, sf001, tmp_out):
+    folder = f"{tmp_out}/delivery"
+    delivered = spark.read.parquet(f"{sf001}/result_amounts.parquet")
+    for name, rows in {"claim_lines": spark.read.parquet(f"{sf001}/claim_lines.parquet"),
+                       "result_amounts": delivered.drop("created_date", "created_user_name",
+                                                        "net_payment")}.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    full = dict(rows_of(q.amounts_contract_check(spark, sf001, f"{tmp_out}/full")))
+    part = dict(rows_of(q.amounts_contract_check(spark, folder, f"{tmp_out}/part")))
+    assert part["accepted"] >= full["accepted"] > 0
+    kept = spark.read.parquet(f"{tmp_out}/part/checked/status=accepted")
+    assert kept.filter("created_date IS NULL OR created_user_name IS NULL").isEmpty()
+    assert kept.filter("net_payment IS NOT NULL").isEmpty()
+    broken = q.amount_column_violations(spark, folder)
+    assert broken.filter(F.col("column_name").startswith("created_")).isEmpty()

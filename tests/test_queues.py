@@ -174,3 +174,14 @@ def test_drain_retry_after_send_sends_nothing_twice(spark, sf001, tmp_out):
     with pytest.raises(Exception, match="already exists|ALREADY_EXISTS"):
         drain_run(spark, queue, outbox, marked, "u", "c", True, "r1")
     assert read_outbox(spark, outbox).count() == sent
+
+
+def test_batch_adjudicates_the_queue_with_one_command(spark, sf001, tmp_out):
+    from claimforge.queries import queues as jobs
+    each = rows_of(jobs.process_claim_batch(spark, sf001, output_dir=f"{tmp_out}/each"))
+    whole = rows_of(jobs.process_claim_batch(spark, sf001, output_dir=f"{tmp_out}/whole",
+                                             queue_wide=True))
+    assert [r[2:5] for r in whole if r[1] == 3] == [("adjudicate_queue", None, None)]
+    assert_same_rows([r for r in whole if r[1] < 3], [r for r in each if r[1] < 3])
+    assert_same_rows(*[rows_of(spark.read.parquet(f"{tmp_out}/{run}/batch_items"))
+                       for run in ("each", "whole")])
