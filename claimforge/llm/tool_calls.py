@@ -73,24 +73,33 @@ def levels(calls: DataFrame, needs: DataFrame) -> DataFrame:
 
 
 def link(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """A row for each call, and for each result without one, to be read by level, then call_id.
+    """Every call and every result, linked by conv_id and call_id, to be read by level, then call_id.
 
     ``calls``: conv_id, call_id, name, arguments (JSON text) and needs (ids of calls whose
     results it uses). ``results``: conv_id, call_id, content. ``schemas``: JSON schema by tool.
     Returns conv_id, call_id, level, status, errors and json, the canonical text of the call with its
-    result. Status is the first that holds of: no_call, cycle (or behind one), unknown_tool,
-    bad_arguments, no_result, many_results (the smallest is taken), ok. Unknown needs are
-    ignored. Rows without conv_id or call_id can't be linked and count as no_result or
-    no_call; of repeated calls, the smallest is taken. Other columns are not read.
+    result. Status is the first that holds of: repeated_id (of several calls), no_call, cycle
+    (or behind one), unknown_tool, bad_arguments, no_result, many_results, ok.
+
+    A call has one row, or one for each of its results; a result without a call has its own.
+    Calls that share an id share its level and its only result. If such an id has several
+    results, nothing tells whose they are, so calls and results get rows of their own. Rows
+    without conv_id or call_id can't be linked and count as no_result or no_call. Unknown needs
+    are ignored. Other columns are not read.
     """
-    one = calls.groupBy(KEY).agg(F.min(F.struct("name", "arguments")).alias("call"))
-    known = one.select("conv_id", F.col("call_id").alias("needed"))
+    known = calls.select(KEY).dropna().distinct()
     needs = (calls.select(*KEY, F.explode("needs").alias("needed")).distinct()
-             .join(known, ["conv_id", "needed"], "left_semi").select(*KEY, "needed"))
-    answers = results.groupBy(KEY).agg(F.min("content").alias("content"), F.count("*").alias("answers"))
-    rows = (one.join(levels(one, needs), KEY, "left").join(answers, KEY, "full")
-            .select(*KEY, "level", "call.name", "call.arguments", "content", "answers",
-                    F.col("call").isNotNull().alias("called")))
+             .join(known.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_semi")
+             .select(*KEY, "needed"))
+    n_calls = calls.select(KEY).dropna().groupBy(KEY).agg(F.count("*").alias("n_calls"))
+    n_results = results.select(KEY).dropna().groupBy(KEY).agg(F.count("*").alias("n_results"))
+    made = (calls.select(*KEY, "name", "arguments", F.lit(True).alias("called"))
+            .join(n_calls, KEY, "left").join(n_results, KEY, "left").join(levels(known, needs), KEY, "left"))
+    given = results.select(*KEY, "content").join(n_calls, KEY, "left").join(n_results, KEY, "left")
+    clear = F.coalesce((F.col("n_calls") == 1) | (F.col("n_calls") > 1) & (F.col("n_results") == 1), F.lit(False))
+    rows = (made.join(given.where(clear).select(*KEY, "content"), KEY, "left")
+            .unionByName(given.where(~clear).withColumn("called", F.lit(False)), allowMissingColumns=True)
+            .select(*KEY, "level", "name", "arguments", "content", "n_calls", "n_results", "called"))
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -103,11 +112,12 @@ def link(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> Data
                     errors = ["$: not JSON"]
                 schema = schemas.get(row["name"])
                 errors = errors or (violations(value, schema) if schema and row["called"] else [])
-                status = ("no_call" if not row["called"] else "cycle" if row["level"] is None
+                status = ("repeated_id" if (row["n_calls"] or 0) > 1 else "no_call" if not row["called"]
+                          else "cycle" if row["level"] is None
                           and None not in (row["conv_id"], row["call_id"])
                           else "unknown_tool" if schema is None else "bad_arguments" if errors
-                          else "no_result" if not row["answers"] else "many_results"
-                          if row["answers"] > 1 else "ok")
+                          else "no_result" if not row["n_results"] else "many_results"
+                          if row["n_results"] > 1 else "ok")
                 text = canonical({"id": row["call_id"], "name": row["name"], "arguments": value,
                                   "result": row["content"]})
                 out.append((status, errors, text))
