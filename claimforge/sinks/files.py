@@ -10,12 +10,13 @@ exists before the run is an error, never replaced.
 
 from __future__ import annotations
 
+import shutil
 import uuid
 
 import pandas as pd
 from pyarrow import fs as pafs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from claimforge.shipping import ship_package
 from claimforge.sinks import fs
@@ -23,6 +24,7 @@ from claimforge.sinks.arrow_fs import open_folder
 
 # Timestamps in exported CSV files keep their microseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+COPY_BYTES = 1 << 24
 
 
 def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: str,
@@ -129,21 +131,42 @@ def write_text_file(spark: SparkSession, lines: DataFrame, order: list, path: st
                     line_sep: str = "\n") -> None:
     """Write the ``line`` column in ``order`` as one named text file.
 
-    The sort is distributed; only the final write of the single file is one
-    task, as a single file has one writer. An existing file at ``path`` is
-    an error; it is never replaced.
+    The sorted lines are first written as part files, by as many tasks as the
+    sort has; one more task then only copies their bytes into the single file.
+    An existing file at ``path`` is an error; it is never replaced.
     """
     _refuse_existing(spark, path)
-    staging = f"{path}._staging-{uuid.uuid4().hex}"
-    (lines.orderBy(*order).select("line").coalesce(1)
-     .write.mode("errorifexists").option("lineSep", line_sep).text(staging))
+    staging = fs.qualified(spark, f"{path}._staging-{uuid.uuid4().hex}")
+    ship_package(spark)
     try:
-        parts = fs.list_files(spark, staging)
-        fs.rename(spark, parts[0], path)
+        (lines.orderBy(*order).select("line")
+         .write.mode("errorifexists").option("lineSep", line_sep).option("compression", "none").text(staging))
+        # Part files are numbered in the order of the sort.
+        names = sorted((part.rpartition("/")[2] for part in fs.list_files(spark, staging)),
+                       key=lambda name: int(name.split("-")[1]))
+        join = part_joiner(staging, names)
+        whole = spark.range(0, 1, 1, 1).mapInPandas(lambda batches: join(batches), "name string").first()
+        fs.rename(spark, f"{staging}/{whole['name']}", path)
     finally:
         fs.delete(spark, staging)
 
 
+def part_joiner(folder: str, names: list[str]):
+    """The task that copies the files ``names`` of ``folder`` one after the other into a new one there."""
+
+    def join_parts(batches):
+        for _ in batches:
+            filesystem, base = open_folder(folder)
+            name = f"whole-{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(f"{base}/{name}", compression=None) as target:
+                for part in names:
+                    with filesystem.open_input_stream(f"{base}/{part}", compression=None) as source:
+                        shutil.copyfileobj(source, target, COPY_BYTES)
+            yield pd.DataFrame({"name": [name]})
+
+    return join_parts
+
+
 def write_csv_file(spark: SparkSession, df: DataFrame, order: list, path: str) -> None:
     """Write a frame as one UTF-8 CSV file with header, rows in ``order``.
 
@@ -177,13 +200,16 @@ def read_csv_file(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
-    """A text file as (file_name, line_number, line), in file order.
+    """The lines of one text file as (file_name, line_number, line).
 
-    The file is read whole, so this is meant for report-sized files.
+    Tasks read the file in blocks. Row ids ascend by one within a block, so a line's
+    number is its place in the block plus the lines of all blocks before.
     """
-    whole = spark.read.text(path, wholetext=True).select("value", "_metadata.file_name")
-    pieces = F.split("value", line_sep)
-    lines = F.when(F.element_at(pieces, -1) == "",
-                   F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    return (whole.select("file_name", F.posexplode(lines).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_number"), "line"))
+    lines = (spark.read.option("lineSep", line_sep).text(path)
+             .select("_metadata.file_name", F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("id"), F.col("value").alias("line")))
+    blocks = lines.groupBy("block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy("block")) - F.col("n")
+    shifts = blocks.select("block", (before - F.col("first") + 1).alias("shift"))
+    return (lines.join(F.broadcast(shifts), "block")
+            .select("file_name", (F.col("id") + F.col("shift")).cast("int").alias("line_number"), "line"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimforge.operators import reconcile as rc
 from claimforge.queries import reconciliation as q
+from claimforge.sinks.files import read_lines, write_text_file
 from tests.conftest import assert_same_rows, data_dir, rows_of, sql_rows
 
 CASES = [
@@ -76,3 +77,19 @@ def test_daily_run_outputs(spark, sf001, tmp_out):
     assert first.report_path.endswith("mismatch_results_20260630.csv")
     with open(first.report_path.replace("file:", ""), encoding="utf-8") as fh:
         assert len(fh.read().splitlines()) == first.reported_rows + 1
+
+
+def test_report_file_is_sorted_and_read_in_blocks(spark, tmp_out):
+    lines = spark.range(0, 20_000, 1, 7).select(F.hash("id").alias("key"), F.concat(F.lit("line é "), F.hash("id")).alias("line"))
+    write_text_file(spark, lines, ["key"], f"{tmp_out}/report.csv")
+    want = [r.line for r in lines.orderBy("key").collect()]
+    with open(f"{tmp_out}/report.csv", encoding="utf-8") as file:
+        assert file.read() == "\n".join(want) + "\n"
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        got = read_lines(spark, f"{tmp_out}/report.csv").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r.line_number, r.line) for r in got) == list(enumerate(want, 1))
+    assert {r.file_name for r in got} == {"report.csv"} and len({r.task for r in got}) > 1
