@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.llm import (exact_dedup, mixing, packing, perplexity, personal_data, simhash,
-                            token_files, toxicity, warc)
+from claimforge.llm import (divergence, exact_dedup, mixing, packing, perplexity, personal_data, simhash,
+                            token_files, toxicity, url_rules, vector_codes, warc)
 from claimforge.session import run_dir
 
 
@@ -88,3 +90,83 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write(spark.read.parquet(f"{folder}/pages.parquet"), files)
     return warc.read(spark, files).select("page_id", "payload_bytes", "payload_digest", "record_type",
                                           "refers_to")
+
+
+#: Hosts and paths whose pages are wanted or not.
+URL_RULES = """VALUES
+  ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+  ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+  AS rules(host, path, verdict)"""
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host and path, the longest rule that fits them, and whether the page is allowed."""
+    return url_rules.judge(spark.read.parquet(f"{folder}/pages.parquet"), spark.sql(f"SELECT * FROM {URL_RULES}"))
+
+
+URL_VERDICTS_SQL = f"""
+WITH cut AS (
+  SELECT row_number() OVER () AS n, page_id,
+         CASE WHEN contains(url, '://') THEN substr(url, strpos(url, '://') + 3) ELSE '' END AS rest
+  FROM pages),
+parts AS (
+  SELECT n, page_id, regexp_extract(rest, '^[^/?#]*([^?#]*)', 1) AS path,
+         translate(regexp_extract(rest, '^[^/?#]*'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                   'abcdefghijklmnopqrstuvwxyz') AS host FROM cut)
+SELECT page_id, p.host, p.path, r.host || r.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM parts p LEFT JOIN (SELECT * FROM ({URL_RULES.replace("AS rules", ") AS rules")}) r
+  ON (p.host = r.host OR ends_with(p.host, '.' || r.host)) AND starts_with(p.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY n ORDER BY length(r.host || r.path) DESC) = 1
+"""
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each language's sources differ in their words, and the words typical of each."""
+    return divergence.audit(documents(spark, folder))
+
+
+# Sums of squares need more than 64 bits on the way.
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+  SELECT row_number() OVER () AS n, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+         coalesce(text, '') AS text FROM documents),
+found AS (
+  SELECT n, lang, source, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+         'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs),
+kept AS (SELECT lang, term FROM found GROUP BY ALL HAVING count(DISTINCT n) >= 3),
+sizes AS (SELECT lang, count(*) AS v FROM kept GROUP BY lang),
+uses AS (SELECT lang, source, term, count(*) AS uses FROM found SEMI JOIN kept USING (lang, term) GROUP BY ALL),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+cells AS (
+  SELECT s.lang, s.source, k.term, coalesce(u.uses, 0) AS uses,
+         sum(coalesce(u.uses, 0)) OVER (PARTITION BY s.lang, s.source) AS n,
+         sum(coalesce(u.uses, 0)) OVER (PARTITION BY s.lang, k.term) AS all_uses,
+         sum(coalesce(u.uses, 0)) OVER (PARTITION BY s.lang) AS all_n, v
+  FROM sources s JOIN kept k USING (lang) JOIN sizes USING (lang)
+  LEFT JOIN uses u ON u.lang = s.lang AND u.source = s.source AND u.term = k.term),
+shares AS (
+  SELECT lang, source, term, uses, 1 + (1000000000 * (uses + 1)::HUGEINT) // (n + v) AS p,
+         1 + (1000000000 * (all_uses + 1)::HUGEINT) // (all_n + v) AS q FROM cells),
+pairs AS (
+  SELECT s.lang, s.source, o.source AS item,
+         coalesce((SELECT sum((a.p - b.p) * (a.p - b.p) // b.p) FROM shares a JOIN shares b
+                   ON a.lang = b.lang AND a.term = b.term
+                   WHERE a.lang = s.lang AND a.source = s.source AND b.source = o.source), 0) AS value
+  FROM sources s JOIN sources o ON s.lang = o.lang AND s.source <> o.source),
+listed AS (SELECT lang, source, term AS item, (p - q) * (p - q) // q AS value FROM shares WHERE uses > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM (SELECT *, 'pair' AS part FROM pairs UNION ALL SELECT *, 'term' FROM listed)
+QUALIFY part = 'pair' OR rank <= 200
+"""
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code and error, its label's error, and a digest of the codebooks."""
+    coded, books = vector_codes.encode(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    of_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(code, "").alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
