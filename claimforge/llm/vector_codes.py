@@ -37,7 +37,8 @@ MOST_ROWS = 4096
 
 
 def squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return ((a - b) ** 2).sum(axis=-1)
+    apart = a - b
+    return np.einsum("...i,...i->...", apart, apart)
 
 
 def choose_pivots(book: np.ndarray, count: int) -> np.ndarray:
@@ -56,16 +57,19 @@ def nearest(parts: np.ndarray, to_pivots: np.ndarray, pivots: np.ndarray,
 
     ``to_pivots`` has the squared distances of the parts to the pivots.
     """
-    near = np.sqrt(to_pivots)[:, None]
-    bounds = np.abs(near - np.sqrt(squared(book[:, None], pivots))).max(axis=2)
+    near = np.sqrt(to_pivots).astype(np.float32)
+    of_entries = np.sqrt(squared(book, pivots[:, None])).astype(np.float32)
+    bounds = np.zeros((len(parts), len(book)), np.float32)
+    for mine, theirs in zip(near.T, of_entries, strict=True):
+        np.maximum(bounds, np.abs(mine[:, None] - theirs), out=bounds)
     rows = np.arange(len(parts))
-    first = bounds.argmin(axis=1)
-    best = squared(parts, book[first])
+    best = squared(parts, book[bounds.argmin(axis=1)])
     # Rounding of the roots must not exclude an equally near entry.
-    slack = 1e-9 * (1 + near.max(axis=(1, 2)))
-    row, entry = np.nonzero(bounds <= (np.sqrt(best) + slack)[:, None])
+    most = np.sqrt(best) + 1e-6 * (1 + near.max(axis=1) + of_entries.max())
+    at = np.flatnonzero(bounds <= most.astype(np.float32)[:, None])
+    row, entry = np.divmod(at, len(book))
     distances = np.full(bounds.shape, np.iinfo(np.int64).max)
-    distances[row, entry] = squared(parts[row], book[entry])
+    distances.ravel()[at] = squared(parts.take(row, axis=0), book.take(entry, axis=0))
     codes = distances.argmin(axis=1)
     return codes, distances[rows, codes]
 
