@@ -7,9 +7,12 @@ row; only the reports that list steps or schedules explode them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from claimforge.functions import schedule as sc
+from claimforge.functions.columns import ts_literal
 from claimforge.functions.formatting import packed_datetime, timestamp_text
 
 DEFAULT_DATABASES = ("claims_db", "pricing_db")
@@ -155,3 +158,46 @@ def running_jobs(jobs: DataFrame, name: str | None = None) -> DataFrame:
                          lambda r: r["start_execution_date"].isNotNull()
                          & r["stop_execution_date"].isNull())
     return jobs.select("job_id", "name", F.size(open_runs).cast("long").alias("running"))
+
+
+def _hour_start(moment: Column) -> Column:
+    """The full hour of a timestamp without zone."""
+    return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+
+
+def load_by_hour(jobs: DataFrame, now: dt.datetime | str) -> DataFrame:
+    """Per hour of the day, over all dates: jobs running, their run time, and the most at once.
+
+    A run lasts up to, but not including, its stop, or ``now`` if it has none. Each run is cut at
+    full hours. The most runs at once come from a sweep over the starts and stops within an
+    hour of one date; those at the same moment are summed first, so a run that starts as
+    another stops doesn't overlap it. Hours without runs have zeros.
+    """
+    hour = F.make_dt_interval(hours=F.lit(1))
+    moment = F.make_dt_interval(secs=F.lit(0.000001))
+    runs = (jobs.select("job_id", F.explode("runs").alias("run"))
+            .select("job_id", F.col("run.start_execution_date").alias("start"),
+                    F.coalesce("run.stop_execution_date", ts_literal(now)).alias("stop"))
+            .filter("stop > start"))
+    parts = (runs.select("*", F.explode(F.sequence(
+                 _hour_start(F.col("start")), _hour_start(F.col("stop") - moment), hour)).alias("slot"))
+             .withColumns({"start": F.greatest("start", "slot"),
+                           "stop": F.least("stop", F.col("slot") + hour)}))
+    time = F.col("time")  # an interval of days, hours, minutes and seconds
+    minutes = (F.extract(F.lit("DAY"), time) * 1440 + F.extract(F.lit("HOUR"), time) * 60
+               + F.extract(F.lit("MINUTE"), time) + F.extract(F.lit("SECOND"), time).cast("double") / 60)
+    totals = (parts.groupBy(F.hour("slot").alias("hour"))
+              .agg(F.count_distinct("job_id").alias("jobs"),
+                   F.sum(F.col("stop") - F.col("start")).alias("time"))
+              .select("hour", "jobs", minutes.alias("run_minutes")))
+    events = F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                               F.struct(F.col("stop").alias("at"), F.lit(-1).alias("change"))))
+    running = F.sum("change").over(Window.partitionBy("slot").orderBy("at"))
+    peaks = (parts.select("slot", events.alias("event")).groupBy("slot", "event.at")
+             .agg(F.sum("event.change").alias("change"))
+             .select(F.hour("slot").alias("hour"), running.alias("running"))
+             .groupBy("hour").agg(F.max("running").alias("peak")))
+    hours = jobs.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
+    return (hours.join(totals, "hour", "left").join(peaks, "hour", "left")
+            .select("hour", *[F.coalesce(name, F.lit(0).cast(kind)).alias(name) for name, kind in
+                              (("jobs", "long"), ("run_minutes", "double"), ("peak", "long"))]))

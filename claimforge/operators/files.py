@@ -79,71 +79,63 @@ def load_id_list(files: DataFrame, text_col: str = "content") -> DataFrame:
                                .alias("claim_ud")))
 
 
-def _records(files: DataFrame, text_col: str) -> DataFrame:
-    """Contact records with their position and parsed fields; header and blanks skipped."""
-    lines = lines_any_break(strip_bom(F.col(text_col)))
-    return (files.select("file_name", "received_at", F.posexplode(lines).alias("pos", "line"))
-            .filter((F.col("pos") > 0) & (F.col("line") != ""))
-            .select("file_name", "received_at", (F.col("pos") + 1).cast("int").alias("line_number"),
-                    "line", csv_fields(F.col("line")).alias("fields")))
-
-
 def _good(fields: Column) -> Column:
     return (F.size(fields) == len(CONTACT_FIELDS)) & F.forall(
         fields, lambda f: f.isNull() | (F.length(f) <= MAX_FIELD_CHARS))
 
 
-def contact_records(files: DataFrame, text_col: str = "content") -> DataFrame:
-    """All contact records with a ``good`` flag, for loading and rejects."""
-    return _records(files, text_col).withColumn("good", _good(F.col("fields")))
+def parsed_contacts(files: DataFrame, text_col: str = "content") -> DataFrame:
+    """Contact files with their parsed ``records``: the table every other step works on.
 
+    A record has its ``line_number``, and either its ``fields``, if it is well formed, or its
+    ``line``. The header and empty lines are no records. ``digest`` tells apart files of one
+    name and time. Each record is parsed once, on the row of its file.
+    """
+    lines = lines_any_break(strip_bom(F.col(text_col)))
+    parsed = F.transform(lines, lambda line, i: F.struct(
+        (i + 1).cast("int").alias("line_number"), line.alias("line"), csv_fields(line).alias("fields")))
+    body = F.filter(parsed, lambda r: (r["line_number"] > 1) & (r["line"] != ""))
+    records = F.transform(body, lambda r: F.struct(
+        r["line_number"].alias("line_number"), F.when(_good(r["fields"]), r["fields"]).alias("fields"),
+        F.when(~_good(r["fields"]), r["line"]).alias("line")))
+    return files.select("file_name", "received_at", F.sha2(text_col, 256).alias("digest"),
+                        records.alias("records"))
 
-def load_contacts(files: DataFrame, text_col: str = "content") -> DataFrame:
-    """Positional load of contact files: the well-formed four-field records."""
-    recs = contact_records(files, text_col).filter("good")
-    return recs.select("file_name", "received_at", "line_number",
-                       *[F.col("fields")[i].alias(n) for i, n in enumerate(CONTACT_FIELDS)])
 
+def load_contacts(parsed: DataFrame) -> DataFrame:
+    """Positional load of parsed contact files: the well-formed four-field records."""
+    good = F.filter("records", lambda r: r["fields"].isNotNull())
+    return (parsed.select("file_name", "received_at", F.explode(good).alias("r"))
+            .select("file_name", "received_at", "r.line_number",
+                    *[F.col("r.fields")[i].alias(n) for i, n in enumerate(CONTACT_FIELDS)]))
 
-def with_record_counts(files: DataFrame, max_errors: int = 10,
-                       text_col: str = "content") -> DataFrame:
-    """Upload rows with their good and rejected record counts and load status.
 
-    Counting is an array expression over each file's own records, so it needs
-    no shuffle. A file with more than ``max_errors`` rejects fails.
-    """
-    lines = lines_any_break(strip_bom(F.col(text_col)))
-    body = F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))),
-                    lambda x: x != "")
-    good = F.size(F.filter(body, lambda x: _good(csv_fields(x)))).cast("long")
-    return (files.withColumn("good", good)
-            .withColumn("rejected", F.size(body).cast("long") - F.col("good"))
-            .withColumn("status", F.when(F.col("rejected") > max_errors, "failed")
-                        .otherwise("loaded")))
+def _rejected() -> Column:
+    return F.filter("records", lambda r: r["line"].isNotNull())
 
 
-def contact_file_status(files: DataFrame, max_errors: int = 10,
-                        text_col: str = "content") -> DataFrame:
-    """Per contact file: loaded records (0 when failed), rejects and status.
+def contact_rejects(parsed: DataFrame) -> DataFrame:
+    """Bad contact records with file, line number and line text."""
+    return (parsed.select("file_name", "received_at", F.explode(_rejected()).alias("r"))
+            .select("file_name", "received_at", "r.line_number", "r.line"))
 
-    Exact repeats of an upload row report once.
-    """
-    return (with_record_counts(files, max_errors, text_col)
-            .select("file_name", "received_at",
-                    F.when(F.col("status") == "failed", F.lit(0).cast("long"))
-                    .otherwise(F.col("good")).alias("loaded"),
-                    "rejected", "status")
-            .distinct())
 
+def loadable_files(parsed: DataFrame, max_errors: int = 10) -> DataFrame:
+    """Parsed files with at most ``max_errors`` bad records; the others contribute no rows."""
+    return parsed.filter(F.size(_rejected()) <= max_errors)
 
-def loadable_files(files: DataFrame, max_errors: int = 10,
-                   text_col: str = "content") -> DataFrame:
-    """Upload rows within the error budget; failed files contribute no rows."""
-    return (with_record_counts(files, max_errors, text_col)
-            .filter(F.col("status") == "loaded").drop("good", "rejected", "status"))
 
+def contact_file_status(parsed: DataFrame, max_errors: int = 10) -> DataFrame:
+    """Per contact file: loaded records (0 when failed), rejects and status.
 
-def contact_rejects(files: DataFrame, text_col: str = "content") -> DataFrame:
-    """Bad contact records with file, line number and line text."""
-    return (contact_records(files, text_col).filter(~F.col("good"))
-            .select("file_name", "received_at", "line_number", "line"))
+    Exact repeats of an upload row report once. Files that differ in content are reported
+    each, even with the same name and time.
+    """
+    rejected = F.size(_rejected()).cast("long")
+    failed = F.col("rejected") > max_errors
+    return (parsed.select("file_name", "received_at", "digest", rejected.alias("rejected"),
+                          F.size("records").cast("long").alias("records"))
+            .distinct()
+            .select("file_name", "received_at",
+                    F.when(failed, 0).otherwise(F.col("records") - F.col("rejected")).alias("loaded"),
+                    "rejected", F.when(failed, "failed").otherwise("loaded").alias("status")))

@@ -158,22 +158,27 @@ def map_targets(network_map: DataFrame) -> DataFrame:
         DIMENSION_ROWS)
 
 
-def resolved_keys(t: ReconTables, rules: Rules = DEFAULT_RULES,
-                  since: dt.datetime | str | None = None, code_test: str | None = None,
-                  mapped_only: bool = True, keyed_only: bool = True) -> DataFrame:
-    """Eligible result keys with base and override names and the map targets.
+def _with_override_names(rows: DataFrame, networks: DataFrame) -> DataFrame:
+    """``override_network`` and ``override_known`` of each row's ``override_network_id``."""
+    over = network_names(networks).select(
+        F.col("provider_network_id").alias("override_network_id"),
+        F.col("provider_network_nm").alias("override_network"),
+        F.lit(True).alias("override_known"))
+    return rows.join(over, "override_network_id", "left")
 
-    One row per (eligible line, result key, override row). ``targets`` holds
-    the claim's matching map rows (NULL when the claim is unmapped and
-    ``mapped_only`` is false). ``ov`` is the whole override row, NULL without one.
-    """
-    names = network_names(t.networks)
+
+def _mapped_claims(t: ReconTables, rules: Rules, since: dt.datetime | str | None,
+                   mapped_only: bool) -> DataFrame:
+    """Eligible claims with the map targets of their code."""
     claims = (eligible_claims(t.claims, rules, since)
               .select("claim_id", "claim_ud", "repriced_network", "modified_user_name",
                       name_key("repriced_network").alias("code_key")))
-    claims = claims.join(map_targets(t.network_map), "code_key",
-                         "inner" if mapped_only else "left").drop("code_key")
-    claims = apply_code_test(claims, t, code_test, rules)
+    return claims.join(map_targets(t.network_map), "code_key",
+                       "inner" if mapped_only else "left").drop("code_key")
+
+
+def _keys_of(claims: DataFrame, t: ReconTables, keyed_only: bool) -> DataFrame:
+    """The claims' result keys with their base networks and overrides."""
     lines = live_lines(t.claim_lines).select("claim_procedure_id", "claim_id",
                                              "claim_line_sequence")
     rows = lines.join(claims, "claim_id")
@@ -185,13 +190,23 @@ def resolved_keys(t: ReconTables, rules: Rules = DEFAULT_RULES,
         F.col("provider_network_id").alias("override_network_id"),
         F.struct(*OVERRIDE_COLUMNS).alias("ov"))
     rows = rows.join(overrides, "adjudication_result_key_id", "left")
-    base = names.select(F.col("provider_network_id").alias("base_network_id"),
-                        F.col("provider_network_nm").alias("base_network"))
-    over = names.select(F.col("provider_network_id").alias("override_network_id"),
-                        F.col("provider_network_nm").alias("override_network"),
-                        F.lit(True).alias("override_known"))
-    return (rows.join(base, "base_network_id", "left")
-            .join(over, "override_network_id", "left"))
+    base = network_names(t.networks).select(
+        F.col("provider_network_id").alias("base_network_id"),
+        F.col("provider_network_nm").alias("base_network"))
+    return _with_override_names(rows.join(base, "base_network_id", "left"), t.networks)
+
+
+def resolved_keys(t: ReconTables, rules: Rules = DEFAULT_RULES,
+                  since: dt.datetime | str | None = None, code_test: str | None = None,
+                  mapped_only: bool = True, keyed_only: bool = True) -> DataFrame:
+    """Eligible result keys with base and override names and the map targets.
+
+    One row per (eligible line, result key, override row). ``targets`` holds
+    the claim's matching map rows (NULL when the claim is unmapped and
+    ``mapped_only`` is false). ``ov`` is the whole override row, NULL without one.
+    """
+    claims = apply_code_test(_mapped_claims(t, rules, since, mapped_only), t, code_test, rules)
+    return _keys_of(claims, t, keyed_only)
 
 
 def _first(arr: Column) -> Column:
@@ -233,8 +248,8 @@ def line_mismatches(t: ReconTables, rules: Rules = DEFAULT_RULES,
     return mismatches_of(resolved_keys(t, rules, since, code_test="exclude"))
 
 
-def mismatches_of(rows: DataFrame) -> DataFrame:
-    """Current detection over already resolved keys (see ``resolved_keys``)."""
+def mismatches_of(rows: DataFrame, *more: Column) -> DataFrame:
+    """Current detection over already resolved keys (see ``resolved_keys``), with ``more`` columns."""
     effective = F.coalesce("override_network", "base_network")
     wrong = F.filter("targets", lambda e: names_differ(effective, e["name"]))
     return (rows.filter(effective.isNotNull())
@@ -244,7 +259,7 @@ def mismatches_of(rows: DataFrame) -> DataFrame:
                     "adjudication_result_key_id",
                     F.col("base_network").alias("ark_network"),
                     F.col("override_network").alias("arko_network"),
-                    _first(F.col("wrong"))["name"].alias("expected_network")))
+                    _first(F.col("wrong"))["name"].alias("expected_network"), *more))
 
 
 def claim_mismatches(t: ReconTables, rules: Rules = DEFAULT_RULES,
@@ -258,9 +273,12 @@ def claim_mismatches(t: ReconTables, rules: Rules = DEFAULT_RULES,
     The per-claim choice is an aggregate, so a claim with very many lines is
     combined map-side before the shuffle.
     """
-    since = legacy_since(now)
-    rows = resolved_keys(t, rules, since, code_test="other", mapped_only=False,
-                         keyed_only=False)
+    return claim_mismatches_of(resolved_keys(t, rules, legacy_since(now), code_test="other",
+                                             mapped_only=False, keyed_only=False))
+
+
+def claim_mismatches_of(rows: DataFrame) -> DataFrame:
+    """Legacy detection over already resolved keys."""
     no_target = F.array(F.struct(F.lit(None).cast("string").alias("name"),
                                  F.lit(None).cast("int").alias("id")))
     targets = F.coalesce(F.col("targets"), no_target)
@@ -321,22 +339,32 @@ def network_levels(networks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 # Repair
 # ----------------------------------------------------------------------------
 
-def new_overrides_of(rows: DataFrame, rules: Rules, user: str,
-                     now: dt.datetime | str) -> DataFrame:
-    """Override rows for keys without one whose base name differs from the map."""
+def _insert_ids() -> Column:
+    """Ids of the map rows whose name differs from the key's base network."""
     base = F.col("base_network")
-    ids = F.array_distinct(F.transform(
+    return F.array_distinct(F.transform(
         F.filter("targets", lambda e: names_differ(base, e["name"])), lambda e: e["id"]))
+
+
+def _new_override(network_id: Column, rules: Rules, user: str,
+                  now: dt.datetime | str) -> list[Column]:
+    """The columns of a new override to ``network_id``, in the table's order."""
     stamp = ts_literal(now)
+    values = {"adjudication_result_key_id": F.col("adjudication_result_key_id"),
+              "provider_network_id": network_id,
+              "network_level_id": network_level(network_id, rules),
+              "network_reason_id": F.lit(rules.reason), "level_reason_id": F.lit(rules.reason),
+              "created_user_name": F.lit(user), "created_date": stamp,
+              "modified_user_name": F.lit(user), "modified_date": stamp, "active": F.lit(True)}
+    return [values[name].alias(name) for name in OVERRIDE_COLUMNS]
+
+
+def new_overrides_of(rows: DataFrame, rules: Rules, user: str,
+                     now: dt.datetime | str) -> DataFrame:
+    """Override rows for keys without one whose base name differs from the map."""
     return (rows.filter(F.col("ov").isNull())
-            .select("adjudication_result_key_id", F.explode(ids).alias("provider_network_id"))
-            .select("adjudication_result_key_id", "provider_network_id",
-                    network_level(F.col("provider_network_id"), rules).alias("network_level_id"),
-                    F.lit(rules.reason).alias("network_reason_id"),
-                    F.lit(rules.reason).alias("level_reason_id"),
-                    F.lit(user).alias("created_user_name"),
-                    F.lit(user).alias("modified_user_name"),
-                    stamp.alias("modified_date"), F.lit(True).alias("active")))
+            .select("adjudication_result_key_id", F.explode(_insert_ids()).alias("network_id"))
+            .select(*_new_override(F.col("network_id"), rules, user, now)).drop("created_date"))
 
 
 def missing_overrides(t: ReconTables, rules: Rules = DEFAULT_RULES,
@@ -457,3 +485,102 @@ def daily_report(queue: DataFrame, now: dt.datetime | str) -> DataFrame:
             .select(*QUEUE_COLUMNS)
             .orderBy(*report_order()))
 
+
+# ----------------------------------------------------------------------------
+# One run over one resolved frame
+# ----------------------------------------------------------------------------
+
+def code_flags(claim_codes: DataFrame, result_codes: DataFrame,
+               rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per claim with codes: does it have an ``excluded`` one, and a known ``ordinary`` one?"""
+    known = bounded_broadcast(result_codes.select("result_code_id", F.lit(True).alias("known")),
+                              DIMENSION_ROWS)
+    excluded = F.col("result_code_id").isin(list(rules.excluded_codes))
+    return (claim_codes.join(known, "result_code_id", "left").groupBy("claim_id")
+            .agg(F.bool_or(excluded).alias("excluded"),
+                 F.bool_or(~excluded & F.col("known")).alias("ordinary")))
+
+
+def run_keys(t: ReconTables, rules: Rules = DEFAULT_RULES,
+             since: dt.datetime | str | None = None, variant: str = "current") -> DataFrame:
+    """The keys that some step of a run touches, resolved once for all steps.
+
+    Columns as in ``resolved_keys``, and what each step's code test says about the claim:
+    ``detects``, ``inserts`` and ``corrects``. Each fact table is scanned once. Keys whose
+    networks agree with the map are left out, so what remains is small.
+    """
+    claims = (_mapped_claims(t, rules, since, mapped_only=variant == "current")
+              .join(code_flags(t.claim_codes, t.result_codes, rules), "claim_id", "left"))
+    clean = ~F.coalesce("excluded", F.lit(False))
+    ordinary = F.coalesce("ordinary", F.lit(False))
+    if variant == "current":
+        tests = (clean, clean, clean if rules.update_uses_exclusion else ordinary)
+    else:
+        tests = (ordinary, F.lit(True), F.lit(True))
+    claims = (claims.withColumns(dict(zip(("detects", "inserts", "corrects"), tests, strict=True)))
+              .drop("excluded", "ordinary").filter("detects or inserts or corrects"))
+    base, over = F.col("base_network"), F.col("override_network")
+
+    def wrong(e: Column) -> Column:
+        # The current steps compare the effective name, the legacy ones also the base alone.
+        names = names_differ(F.coalesce(over, base), e["name"])
+        return names if variant == "current" else names | names_differ(base, e["name"])
+
+    touched = F.exists("targets", wrong)
+    return _keys_of(claims, t, keyed_only=variant == "current").filter(
+        touched if variant == "current" else touched | F.col("targets").isNull())
+
+
+def after_insert(rows: DataFrame, networks: DataFrame, rules: Rules, user: str,
+                 now: dt.datetime | str) -> DataFrame:
+    """The keys of ``run_keys`` after the insert step; rows of new overrides are ``inserted``."""
+    lacking = (F.col("inserts") & F.col("ov").isNull()
+               & F.col("adjudication_result_key_id").isNotNull())
+    new_id = F.col("new_id")
+    new = F.when(new_id.isNotNull(), F.struct(*_new_override(new_id, rules, user, now)))
+    return _with_override_names(
+        rows.drop("override_network", "override_known")
+        .select("*", F.explode_outer(F.when(lacking, _insert_ids())).alias("new_id"))
+        .withColumns({"inserted": new_id.isNotNull(), "ov": F.coalesce(new, "ov"),
+                      "override_network_id": F.coalesce("new_id", "override_network_id")})
+        .drop("new_id"), networks)
+
+
+def corrections_of(rows: DataFrame, rules: Rules, variant: str = "current") -> DataFrame:
+    """The update step over the keys of ``after_insert``, with each override's old network."""
+    current = variant == "current"
+    return _corrected(rows.filter("corrects"), rules, require_known=current,
+                      with_base=not current).drop("old_level_id")
+
+
+def after_update(rows: DataFrame, networks: DataFrame) -> DataFrame:
+    """The keys of ``after_insert`` with the override networks that the current update step sets."""
+    over = F.col("override_network")
+    wrong = F.filter("targets", lambda e: names_differ(over, e["name"]))
+    fixed = F.when(F.col("corrects") & F.col("override_known") & (F.size(wrong) > 0), _min_id(wrong))
+    return _with_override_names(
+        rows.withColumn("override_network_id", F.coalesce(fixed, "override_network_id"))
+        .drop("override_network", "override_known"), networks)
+
+
+def unrepaired(t: ReconTables, rules: Rules = DEFAULT_RULES,
+               since: dt.datetime | str | None = None) -> DataFrame:
+    """Mismatches that a whole current run leaves, each with the first reason that holds.
+
+    ``map``: the override already names a network that the map lists for the claim, so there
+    is nothing better to set (the names of map and network differ). ``override``: the update
+    step skips overrides without a known network. ``code``: the claim has no result code that
+    the update step accepts. Later runs log these keys again. A key with several overrides
+    has one row, for the smallest expected, then override name.
+    """
+    # Stamps don't matter here, as only networks are compared.
+    rows = after_update(after_insert(run_keys(t, rules, since), t.networks, rules, "", "2000-01-01"),
+                        t.networks)
+    listed = F.exists("targets", lambda e: e["id"] == F.col("override_network_id"))
+    reason = (F.when(listed, "map").when(F.col("override_known").isNull(), "override")
+              .otherwise("code"))
+    found = mismatches_of(rows.filter("detects"), reason.alias("reason"))
+    pick = F.struct("expected_network", "arko_network", "ark_network", "claim_id", "claim_ud", "reason")
+    return (found.groupBy("adjudication_result_key_id").agg(F.min(pick).alias("p"))
+            .select("p.claim_id", "p.claim_ud", "adjudication_result_key_id", "p.ark_network",
+                    "p.arko_network", "p.expected_network", "p.reason"))

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from claimforge.functions.columns import ts_literal
 from claimforge.operators import queues as qu
 from claimforge.sinks.outbox import read_outbox, write_outbox
 
@@ -21,9 +22,11 @@ def drain_run(spark: SparkSession, queue: DataFrame, outbox_path: str, queue_pat
     (an immutable table version): commands and marks come from the same rows.
     Retrying with the same ``run_id`` replaces the run's commands; a run whose queue
     version already exists fails instead of replacing it. With nothing pending, no
-    command is written. Returns this run's commands as stored in the outbox.
+    command is written. With ``as_of``, only rows created until then are sent and
+    marked. Returns this run's commands as stored in the outbox.
     """
-    commands = qu.drain_commands(queue, user, credential, adjudicate, run_id, namespace)
+    due = queue if as_of is None else queue.filter(F.col("created_date") <= ts_literal(as_of))
+    commands = qu.drain_commands(due, user, credential, adjudicate, run_id, namespace)
     sent = write_outbox(commands, outbox_path, run_id)
     qu.mark_processed(queue, as_of).write.mode("errorifexists").parquet(queue_path)
     return (read_outbox(spark, outbox_path).filter(F.col("run_id") == run_id)

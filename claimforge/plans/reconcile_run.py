@@ -1,10 +1,11 @@
 """One reconciliation run: log mismatches, insert overrides, correct overrides.
 
 Detection and the insert step read the initial state; the update step reads
-the override table after the insert. Every step's rows are written as a
-table of the run (which also cuts the lineage and survives lost executors),
-the next queue and override versions are built from them, and the whole run
-folder is published at once: a failed run leaves no output.
+the overrides after the insert. The keys that any step touches are resolved once and
+written as a table of the run; every step works on that small table. The steps' rows
+are written too, which cuts the lineage and survives lost executors. The next
+queue and override versions are built from them, and the whole run folder is
+published at once: a failed run leaves no output.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from claimforge.operators import reconcile as rc
 from claimforge.operators.reconcile import OVERRIDE_COLUMNS, QUEUE_COLUMNS, ReconTables
 from claimforge.plans.commit import staged
 from claimforge.rules import DEFAULT_RULES, Rules
+from claimforge.sinks.runs import read_runs, write_run
 
 STEPS = ("tracking", "insert", "update")
 
@@ -39,58 +40,39 @@ class RunOutput:
         return f"{self.folder}/network_overrides"
 
 
-def step_frames(t: ReconTables, rules: Rules, since, user: str, now, variant: str):
-    """The lazy (tracking, inserted) frames, the update step as a function, and the
-    frames persisted for the run (to release afterwards)."""
-    if variant == "current":
-        # Detection and the insert step read the same resolved keys: compute them once.
-        shared = rc.resolved_keys(t, rules, since, code_test="exclude").persist(
-            StorageLevel.MEMORY_AND_DISK)
-        tracking = rc.tracking_rows(rc.mismatches_of(shared), user, now, "current")
-        inserted = rc.new_overrides_of(shared, rules, user, now)
-
-        def update(state: ReconTables) -> DataFrame:
-            return rc.correct_overrides(state, rules, since, keep_old_id=True)
-        cached = [shared]
-    else:
-        tracking = rc.tracking_rows(rc.claim_mismatches(t, rules, now), user, now, "legacy")
-        inserted = rc.missing_overrides_legacy(t, rules, now, user)
-
-        def update(state: ReconTables) -> DataFrame:
-            return rc.correct_overrides_legacy(state, rules, now, keep_old_id=True)
-        cached = []
-    return tracking, inserted, update, cached
+def step_frames(keys: DataFrame, networks: DataFrame, rules: Rules, user: str, now,
+                variant: str) -> dict[str, DataFrame]:
+    """The rows of each step, from the resolved keys of the run."""
+    found = rc.mismatches_of if variant == "current" else rc.claim_mismatches_of
+    state = rc.after_insert(keys, networks, rules, user, now)
+    return {"tracking": rc.tracking_rows(found(keys.filter("detects")), user, now, variant),
+            "insert": state.filter("inserted").select("ov.*"),
+            "update": rc.corrections_of(state, rules, variant)}
 
 
 def reconcile_run(spark: SparkSession, t: ReconTables, queue: DataFrame, out_dir: str,
                   rules: Rules = DEFAULT_RULES, since: dt.datetime | str | None = None,
                   user: str = "", now: dt.datetime | str | None = None,
                   variant: str = "current") -> RunOutput:
-    """Run reconciliation once and publish the next queue and override tables."""
-    tracking, inserted, update, cached = step_frames(t, rules, since, user, now, variant)
-    try:
-        counts = _write_steps(spark, t, queue, out_dir, tracking, inserted, update, now)
-    finally:
-        for frame in cached:
-            frame.unpersist()
-    return RunOutput(out_dir, counts)
-
+    """Run reconciliation once and publish the next queue and override tables.
 
-def _write_steps(spark, t, queue, out_dir, tracking, inserted, update, now) -> dict[str, int]:
-    """Write each step, then the next override and queue tables; publish all at once."""
+    The legacy variant looks back one day from ``now``; the current one uses ``since``.
+    """
+    since = since if variant == "current" else rc.legacy_since(now)
     with staged(spark, out_dir) as tmp:
-        tracking.write.mode("errorifexists").parquet(f"{tmp}/steps/tracking")
-        inserted.write.mode("errorifexists").parquet(f"{tmp}/steps/insert")
-        enlarged = rc.with_inserted(t.overrides, spark.read.parquet(f"{tmp}/steps/insert"), now)
-        update(t.with_overrides(enlarged)).write.mode("errorifexists").parquet(f"{tmp}/steps/update")
-        fixed = spark.read.parquet(f"{tmp}/steps/update")
-        (rc.with_corrections(enlarged, fixed).select(*OVERRIDE_COLUMNS)
-         .write.mode("errorifexists").parquet(f"{tmp}/network_overrides"))
-        logged = spark.read.parquet(f"{tmp}/steps/tracking")
-        (queue.select(*QUEUE_COLUMNS).unionByName(logged.select(*QUEUE_COLUMNS))
-         .write.mode("errorifexists").parquet(f"{tmp}/mismatch_queue"))
-        counts = {step: spark.read.parquet(f"{tmp}/steps/{step}").count() for step in STEPS}
-    return counts
+        def written(frame: DataFrame, name: str) -> DataFrame:
+            frame.write.mode("errorifexists").parquet(f"{tmp}/{name}")
+            return spark.read.schema(frame.schema).parquet(f"{tmp}/{name}")
+
+        keys = written(rc.run_keys(t, rules, since, variant), "steps/keys")
+        frames = step_frames(keys, t.networks, rules, user, now, variant)
+        steps = {name: written(frames[name], f"steps/{name}") for name in STEPS}
+        enlarged = t.overrides.select(*OVERRIDE_COLUMNS).unionByName(steps["insert"])
+        written(rc.with_corrections(enlarged, steps["update"]), "network_overrides")
+        written(queue.select(*QUEUE_COLUMNS).unionByName(steps["tracking"].select(*QUEUE_COLUMNS)),
+                "mismatch_queue")
+        counts = {name: steps[name].count() for name in STEPS}
+    return RunOutput(out_dir, counts)
 
 
 def counts_frame(spark: SparkSession, run: RunOutput) -> DataFrame:
@@ -98,13 +80,20 @@ def counts_frame(spark: SparkSession, run: RunOutput) -> DataFrame:
     return spark.createDataFrame([(s, run.counts[s]) for s in STEPS], "step string, rows long")
 
 
-def append_rows(spark: SparkSession, target: DataFrame, rows: DataFrame, path: str):
-    """Write ``target`` followed by ``rows`` (matched by name) as a new table version.
+def append_rows(spark: SparkSession, target: DataFrame, rows: DataFrame, path: str,
+                run_id: str) -> tuple[int, int]:
+    """Add ``rows`` to the table ``target`` as run ``run_id`` of the folder ``path``.
 
-    Returns (appended, total) row counts; the input is never overwritten.
+    Only the new rows are written; the table is ``target`` and all runs in the folder
+    (``appended_table``). Adding a run again replaces its rows. Returns the number of rows
+    added, and of the whole table, both from the files' metadata.
     """
-    rows.write.mode("errorifexists").parquet(f"{path}.rows")
-    added = spark.read.parquet(f"{path}.rows")
-    target.unionByName(added.select(*target.columns)).write.mode("errorifexists").parquet(path)
-    return added.count(), spark.read.parquet(path).count()
+    write_run(rows.select(*target.columns), path, run_id)
+    runs = read_runs(spark, path, f"{target.schema.toDDL()}, run_id string")
+    return runs.filter(F.col("run_id") == run_id).count(), target.count() + runs.count()
+
 
+def appended_table(spark: SparkSession, target: DataFrame, path: str) -> DataFrame:
+    """``target`` followed by the runs that ``append_rows`` added in ``path``."""
+    runs = read_runs(spark, path, f"{target.schema.toDDL()}, run_id string")
+    return target.unionByName(runs.drop("run_id"))

@@ -80,6 +80,11 @@ def running_agent_jobs(spark: SparkSession, source_dir: str,
     return cat.running_jobs(_jobs(spark, source_dir), name)
 
 
+def job_load_by_hour(spark: SparkSession, source_dir: str, now: Stamp = DEFAULT_NOW) -> DataFrame:
+    """When in the day jobs run, how long and how many at once."""
+    return cat.load_by_hour(_jobs(spark, source_dir), now)
+
+
 def job_list_export(spark: SparkSession, source_dir: str, now: Stamp = DEFAULT_NOW,
                     output_dir: str | None = None, prefix: str = "agent_jobs_") -> DataFrame:
     """Write the job list to ``<prefix>yyyyMMdd.csv`` and return it as read back."""
@@ -209,3 +214,24 @@ SELECT job_id, name, len(list_filter(runs, lambda r: r.start_execution_date IS N
                                      AND r.stop_execution_date IS NULL))::BIGINT AS running
 FROM agent_jobs
 """
+
+# The most runs at once in an hour are reached as a run starts, or as the hour does.
+JOB_LOAD_BY_HOUR_SQL = """
+WITH runs AS (
+  SELECT job_id, r.start_execution_date AS a,
+         coalesce(r.stop_execution_date, TIMESTAMP '2026-06-30 12:00:00') AS b
+  FROM (SELECT job_id, unnest(runs) AS r FROM agent_jobs)),
+parts AS (
+  SELECT *, unnest(range(date_trunc('hour', a), b, INTERVAL 1 HOUR)) AS slot FROM runs WHERE b > a),
+cut AS (SELECT job_id, slot, greatest(a, slot) AS a, least(b, slot + INTERVAL 1 HOUR) AS b FROM parts),
+peaks AS (
+  SELECT m.slot, m.a, count(*) AS running
+  FROM (SELECT DISTINCT slot, a FROM cut) m JOIN cut c ON c.slot = m.slot AND c.a <= m.a AND c.b > m.a
+  GROUP BY m.slot, m.a)
+SELECT h::INTEGER AS hour,
+       (SELECT count(DISTINCT job_id) FROM cut WHERE hour(slot) = h) AS jobs,
+       coalesce((SELECT sum(epoch_us(b) - epoch_us(a)) / 6e7 FROM cut WHERE hour(slot) = h), 0)::DOUBLE
+         AS run_minutes,
+       coalesce((SELECT max(running) FROM peaks WHERE hour(slot) = h), 0)::BIGINT AS peak
+FROM range(24) t(h)
+"""

@@ -11,8 +11,8 @@ from claimforge.operators import reconcile as rc
 from claimforge.operators.reconcile import report_order
 from claimforge.plans.daily_run import daily_run
 from claimforge.plans.reconcile_run import append_rows, counts_frame, reconcile_run
-from claimforge.rules import (DEFAULT_CREDENTIAL, DEFAULT_NOW, DEFAULT_RULES, DEFAULT_SINCE,
-                              DEFAULT_USER, Rules)
+from claimforge.rules import (DEFAULT_CREDENTIAL, DEFAULT_NOW, DEFAULT_RULES, DEFAULT_RUN_ID,
+                              DEFAULT_SINCE, DEFAULT_USER, Rules)
 from claimforge.session import run_dir
 from claimforge.sinks.reports import read_report, write_report
 from claimforge.sources.tables import TableSet, read_table
@@ -144,6 +144,12 @@ def override_change_log(spark: SparkSession, source_dir: str, since: Stamp = DEF
     return rc.override_changes(rc.ReconTables.from_folder(spark, source_dir), rules, since)
 
 
+def unrepaired_mismatches(spark: SparkSession, source_dir: str, since: Stamp = DEFAULT_SINCE,
+                          rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Mismatches that a whole run leaves and later runs log again, and why."""
+    return rc.unrepaired(rc.ReconTables.from_folder(spark, source_dir), rules, since)
+
+
 def daily_mismatch_report(spark: SparkSession, source_dir: str,
                           now: Stamp = DEFAULT_NOW) -> DataFrame:
     """Queue rows logged today, newest first."""
@@ -361,6 +367,21 @@ FROM enlarged e LEFT JOIN fixed f
  AND f.old_network_id IS NOT DISTINCT FROM e.provider_network_id
 """
 
+UNREPAIRED_MISMATCHES_SQL = f"""
+WITH next_overrides AS ({NEXT_NETWORK_OVERRIDES_SQL})
+SELECT claim_id, claim_ud, adjudication_result_key_id, B AS ark_network, O AS arko_network,
+       E AS expected_network,
+       CASE WHEN EXISTS (SELECT 1 FROM network_map m
+                         WHERE lower(rtrim(m.repriced_network)) = lower(rtrim(r.repriced_network))
+                           AND m.provider_network_id = override_network_id) THEN 'map'
+            WHEN NOT EXISTS (SELECT 1 FROM networks n WHERE n.provider_network_id = override_network_id)
+              THEN 'override' ELSE 'code' END AS reason
+FROM ({_resolved('2025-10-24 00:00:00', _NO_EXCLUDED, overrides='next_overrides')}) r
+WHERE coalesce(O, B) IS NOT NULL AND {_DIFF.format(a='coalesce(O, B)', b='E')}
+QUALIFY row_number() OVER (PARTITION BY adjudication_result_key_id
+                           ORDER BY E NULLS FIRST, O NULLS FIRST) = 1
+"""
+
 RECONCILE_NETWORKS_CURRENT_SQL = f"""
 WITH {_enlarged(MISSING_NETWORK_OVERRIDES_SQL)}
 SELECT 'tracking' AS step, (SELECT count(*) FROM ({MISMATCH_TRACKING_ROWS_SQL})) AS rows
@@ -430,13 +451,14 @@ def reconcile_networks_legacy(spark: SparkSession, source_dir: str, user: str =
 
 def append_tracking_rows(spark: SparkSession, source_dir: str, since: Stamp = DEFAULT_SINCE,
                          user: str = DEFAULT_USER, now: Stamp = DEFAULT_NOW,
-                         rules: Rules = DEFAULT_RULES,
+                         rules: Rules = DEFAULT_RULES, run_id: str = DEFAULT_RUN_ID,
                          output_dir: str | None = None) -> DataFrame:
-    """Append this run's tracking rows to a new queue version; count them."""
+    """Append this run's tracking rows to the queue, as a partition of their own; count them."""
     queue = TableSet(spark, source_dir)["mismatch_queue"]
     rows = mismatch_tracking_rows(spark, source_dir, since, user, now, rules)
     out = output_dir or run_dir(spark, "append_tracking_rows")
-    appended, total = append_rows(spark, queue, rows, f"{out}/mismatch_queue")
+    appended, total = append_rows(spark, queue, rows, f"{out}/mismatch_queue",
+                                  run_id)
     return spark.createDataFrame([(appended, total)], "appended long, total long")
 
 

@@ -199,17 +199,18 @@ def read_csv_file(spark: SparkSession, path: str, schema) -> DataFrame:
             .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
-    """The lines of one text file as (file_name, line_number, line).
+def read_lines(spark: SparkSession, path: str | list[str], line_sep: str = "\n") -> DataFrame:
+    """The lines of text files as (file_name, line_number, line), numbered within each file.
 
-    Tasks read the file in blocks. Row ids ascend by one within a block, so a line's
+    Tasks read the files in blocks. Row ids ascend by one within a block, so a line's
     number is its place in the block plus the lines of all blocks before.
     """
     lines = (spark.read.option("lineSep", line_sep).text(path)
-             .select("_metadata.file_name", F.col("_metadata.file_block_start").alias("block"),
+             .select(F.col("_metadata.file_path").alias("path"), "_metadata.file_name",
+                     F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("id"), F.col("value").alias("line")))
-    blocks = lines.groupBy("block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    before = F.sum("n").over(Window.orderBy("block")) - F.col("n")
-    shifts = blocks.select("block", (before - F.col("first") + 1).alias("shift"))
-    return (lines.join(F.broadcast(shifts), "block")
+    blocks = lines.groupBy("path", "block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("block")) - F.col("n")
+    shifts = blocks.select("path", "block", (before - F.col("first") + 1).alias("shift"))
+    return (lines.join(shifts, ["path", "block"])
             .select("file_name", (F.col("id") + F.col("shift")).cast("int").alias("line_number"), "line"))

@@ -1,50 +1,23 @@
-"""The command outbox: commands stored by run and destination.
+"""The command outbox: commands stored by run and destination (see ``sinks.runs``).
 
-Consumers read the partition of their action. Writing a ``run_id`` again replaces that
-run's commands and no others, so a retry never duplicates a command. What it replaces
-is moved to a hidden folder of the outbox, not deleted. Give each snapshot of a queue a
+Consumers read the partition of their action. Give each snapshot of a queue a
 ``run_id`` of its own (``snapshot_id``): a later run then can't replace commands
 that still wait.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from claimforge.sinks import fs
+from claimforge.sinks.runs import read_runs, write_run
 
-OUTBOX_PARTITIONS = ["run_id", "action"]
 COMMANDS = ("phase int, batch_id int, item_id long, claim_id long, body string, "
             "run_id string, action string")
 
 
 def write_outbox(commands: DataFrame, path: str, run_id: str) -> bool:
-    """Store run ``run_id``'s commands in ``path`` by ``run_id`` and ``action``.
-
-    Returns False, changing nothing, when there are no commands. The run is written to a
-    staging folder of its own (ignored by readers) and renamed into place, so it
-    appears whole or not at all. No repartition by action: each write task adds its own
-    file to every partition it holds, so a destination with most of the commands is
-    still written by all tasks in parallel.
-    """
-    spark = commands.sparkSession
-    target = run_folder(spark, path, run_id)
-    tag = uuid.uuid4().hex
-    staging = f"{path.rstrip('/')}/_staging-{tag}"
-    try:
-        (commands.filter(F.col("run_id") == run_id).write.mode("errorifexists")
-         .partitionBy(*OUTBOX_PARTITIONS).parquet(staging))
-        written = run_folder(spark, staging, run_id)
-        if not fs.exists(spark, written):
-            return False
-        if fs.exists(spark, target):
-            fs.rename(spark, target, run_folder(spark, f"{path.rstrip('/')}/_replaced-{tag}", run_id))
-        fs.rename(spark, written, target)
-    finally:
-        fs.delete(spark, staging)
-    return True
+    """Store run ``run_id``'s commands in ``path`` by run and action; False when there are none."""
+    return write_run(commands.filter(F.col("run_id") == run_id), path, run_id, ("action",))
 
 
 def snapshot_id(rows: DataFrame, prefix: str) -> str:
@@ -54,14 +27,6 @@ def snapshot_id(rows: DataFrame, prefix: str) -> str:
     return f"{prefix}-{same.n}-{int(same.h) % (1 << 64):016x}"
 
 
-def run_folder(spark: SparkSession, path: str, run_id: str) -> str:
-    """The partition folder of ``run_id``, escaped as Spark names partition folders."""
-    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    return f"{path.rstrip('/')}/run_id={utils.escapePathName(run_id)}"
-
-
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
     """The outbox (columns of ``COMMANDS``); without any run, an empty table."""
-    if not fs.list_dirs(spark, path):
-        return spark.createDataFrame([], COMMANDS)
-    return spark.read.schema(COMMANDS).option("basePath", path).parquet(path)
+    return read_runs(spark, path, COMMANDS)

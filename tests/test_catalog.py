@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from claimforge.operators import catalog as cat
@@ -20,6 +22,7 @@ CASES = [
     (q.job_step_report, q.JOB_STEP_REPORT_SQL),
     (q.running_agent_jobs, q.RUNNING_AGENT_JOBS_SQL),
     (q.job_list_export, q.JOB_LIST_EXPORT_SQL),
+    (q.job_load_by_hour, q.JOB_LOAD_BY_HOUR_SQL),
 ]
 ORDERED = {q.list_agent_jobs, q.job_summary_report, q.job_detail_report, q.job_list_export}
 
@@ -81,3 +84,17 @@ def test_reports_with_plain_dates_by_name(spark, sf001):
         assert dict(rows.dtypes)["DateCreated"].startswith("timestamp")
         names = [r.JobName for r in rows.collect()]
         assert names and names == sorted(names, key=lambda n: (n is not None, n))
+
+
+def test_load_by_hour_cuts_runs_and_counts_overlaps(spark):
+    def at(day, hour, minute):
+        return dt.datetime(2026, 3, day, hour, minute)
+
+    runs = {"a": [(at(1, 9, 30), at(1, 11, 15)), (at(2, 9, 0), at(2, 9, 30)), (None, at(1, 9, 0))],
+            "b": [(at(1, 9, 45), at(1, 10, 0)), (at(2, 9, 30), at(2, 9, 40)), (at(1, 9, 0), at(1, 9, 0))],
+            "c": [(at(1, 9, 50), at(1, 9, 55)), (at(3, 23, 30), None), (at(5, 1, 0), None)], "d": None}
+    jobs = spark.createDataFrame(list(runs.items()), "job_id string, runs array<struct<start_execution_date: "
+                                 "timestamp_ntz, stop_execution_date: timestamp_ntz>>")
+    got = {r.hour: (r.jobs, r.run_minutes, r.peak) for r in cat.load_by_hour(jobs, at(4, 1, 30)).collect()}
+    assert got == {h: (0, 0.0, 0) for h in range(24)} | {
+        0: (1, 60.0, 1), 1: (1, 30.0, 1), 23: (1, 30.0, 1), 9: (3, 90.0, 3), 10: (1, 60.0, 1), 11: (1, 15.0, 1)}

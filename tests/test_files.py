@@ -118,6 +118,18 @@ def test_reject_budget(spark, folder, tmp_out):
     assert_same_rows(got, expected)
 
 
+def test_files_of_one_name_and_time_are_reported_each(spark):
+    # Made-up contact lists: equal counts in different files, and one file received twice.
+    texts = ["h\na,b,c,d\nx", "h\ne,f,g,h\ny", "h\ne,f,g,h\ny", "h", "", "h\n" + "bad\n" * 11]
+    files = spark.createDataFrame([("contacts_1.csv", text) for text in texts], "file_name string, content string") \
+        .selectExpr("file_name", "timestamp_ntz'2026-01-01 00:00:00' AS received_at", "content")
+    parsed = fl.parsed_contacts(files)
+    got = [(r.loaded, r.rejected, r.status) for r in fl.contact_file_status(parsed).collect()]
+    assert sorted(got) == [(0, 0, "loaded"), (0, 0, "loaded"), (0, 11, "failed"), (1, 1, "loaded"), (1, 1, "loaded")]
+    assert fl.load_contacts(fl.loadable_files(parsed)).count() == 3
+    assert sorted(r.line for r in fl.contact_rejects(parsed).collect()) == ["bad"] * 11 + ["x", "y", "y"]
+
+
 def test_preview_order(spark, sf001):
     got = rows_of(q.load_preview(spark, sf001))
     recs = [f for fn, ts, n, good, f in sorted(expected_records(sf001),

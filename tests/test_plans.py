@@ -7,7 +7,10 @@ import io
 
 import pytest
 
+from claimforge.operators import reconcile as rc
+from claimforge.plans.reconcile_run import step_frames
 from claimforge.queries import catalog, extract, files, quality, queues, reconciliation
+from claimforge.rules import DEFAULT_RULES
 from tests.conftest import data_dir
 
 READ_ONLY = [
@@ -16,6 +19,7 @@ READ_ONLY = [
     reconciliation.missing_network_overrides, reconciliation.corrected_network_overrides,
     reconciliation.corrected_network_overrides_legacy, reconciliation.next_network_overrides,
     reconciliation.daily_mismatch_report, reconciliation.read_recent_claims,
+    reconciliation.unrepaired_mismatches,
     queues.next_batch_items, queues.batch_pending_counts, queues.clear_claim_commands,
     files.load_claim_id_lists, files.load_contact_files, files.file_line_endings,
     quality.amount_column_violations, quality.orphan_amount_rows, extract.claim_extract_rows,
@@ -48,6 +52,23 @@ def test_detection_pushes_filters_and_prunes_columns(spark):
     assert claims_scan and "received_date" not in claims_scan[0]
 
 
+@pytest.mark.parametrize("variant", ["current", "legacy"])
+def test_a_run_reads_each_fact_table_once(spark, tmp_out, variant):
+    source = data_dir("sf0.01")
+    t = rc.ReconTables.from_folder(spark, source)
+    keys = rc.run_keys(t, since="2025-10-24 00:00:00", variant=variant)
+    text = plan_text(keys)
+    for table in ("claims", "claim_lines", "result_keys", "network_overrides", "claim_codes"):
+        scans = [line for line in text.splitlines() if line.startswith("Location") and f"/{table}.parquet" in line]
+        assert len(scans) == 1, table
+    keys.write.parquet(f"{tmp_out}/keys")
+    stored = spark.read.parquet(f"{tmp_out}/keys")
+    steps = step_frames(stored, t.networks, DEFAULT_RULES, "u", "2026-06-30 12:00:00", variant)
+    for name, frame in steps.items():
+        read = {line.split("/")[-1] for line in plan_text(frame).splitlines() if line.startswith("Location")}
+        assert read <= {"keys]", "networks.parquet]"}, name
+
+
 def test_recent_claims_read_only_listed_columns(spark):
     text = plan_text(reconciliation.read_recent_claims(spark, data_dir("sf0.01")))
     schema = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimforge.operators import reconcile as rc
+from claimforge.plans.reconcile_run import append_rows, appended_table
 from claimforge.queries import reconciliation as q
 from claimforge.sinks.files import read_lines, write_text_file
 from tests.conftest import assert_same_rows, data_dir, rows_of, sql_rows
@@ -15,6 +16,7 @@ from tests.conftest import assert_same_rows, data_dir, rows_of, sql_rows
 CASES = [
     (q.read_recent_claims, q.READ_RECENT_CLAIMS_SQL),
     (q.next_network_overrides, q.NEXT_NETWORK_OVERRIDES_SQL),
+    (q.unrepaired_mismatches, q.UNREPAIRED_MISMATCHES_SQL),
     (q.reconcile_networks_current, q.RECONCILE_NETWORKS_CURRENT_SQL),
     (q.reconcile_networks_legacy, q.RECONCILE_NETWORKS_LEGACY_SQL),
     (q.append_tracking_rows, q.APPEND_TRACKING_ROWS_SQL),
@@ -42,6 +44,27 @@ def test_run_writes_next_tables(spark, sf001, tmp_out):
     assert not [p for p in os.listdir(tmp_out) if "staging" in p]
 
 
+def test_appended_rows_are_the_only_ones_written(spark, odd, tmp_out):
+    queue = spark.read.parquet(f"{odd}/mismatch_queue.parquet")
+    path = f"{tmp_out}/queue"
+    for run, count, total in (("a", 3, 3), ("b", 2, 5), ("b", 4, 7)):
+        rows = queue.limit(count)
+        assert append_rows(spark, queue, rows, path, run) == (count, queue.count() + total)
+    assert spark.read.parquet(path).count() == 7
+    assert appended_table(spark, queue, path).count() == queue.count() + 7
+    assert append_rows(spark, queue, queue.limit(0), path, "c") == (0, queue.count() + 7)
+
+
+def test_a_kept_mismatch_has_its_first_reason(spark, sf001):
+    found = q.unrepaired_mismatches(spark, sf001)
+    t = rc.ReconTables.from_folder(spark, sf001)
+    after = t.with_overrides(q.next_network_overrides(spark, sf001))
+    again = rc.line_mismatches(after, since="2025-10-24 00:00:00")
+    key = "adjudication_result_key_id"
+    assert_same_rows(rows_of(found.select(key)), rows_of(again.select(key)))
+    assert {r.reason for r in found.select("reason").distinct().collect()} >= {"map", "code"}
+
+
 def test_second_insert_adds_nothing(spark, sf001):
     t = rc.ReconTables.from_folder(spark, sf001)
     nxt = q.next_network_overrides(spark, sf001)

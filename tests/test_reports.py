@@ -63,6 +63,16 @@ def test_empty_drain_sends_nothing_and_keeps_the_outbox(spark, tmp_out):
     assert read_outbox(spark, path).count() == 1
 
 
+def test_rows_after_the_given_time_wait_for_the_next_drain(spark, tmp_out):
+    late = spark.createDataFrame([(9, True, dt.datetime(2026, 1, 3))], _queue(spark, []).schema)
+    queue = _queue(spark, [1, 2]).unionByName(late)
+    sent = drain_run(spark, queue, f"{tmp_out}/outbox", f"{tmp_out}/queue", "u", "c", False, "r1",
+                     as_of="2026-01-02 00:00:00")
+    assert sorted(r.claim_id for r in sent.collect()) == [1, 2]
+    left = spark.read.parquet(f"{tmp_out}/queue").filter("to_process")
+    assert [r.claim_id for r in left.collect()] == [9]
+
+
 def test_snapshots_have_their_own_run_ids(spark):
     a, b = _queue(spark, [1, 2]), _queue(spark, [2, 1])
     assert snapshot_id(a, "run") == snapshot_id(b, "run") != snapshot_id(_queue(spark, [1, 2, 3]), "run")

@@ -57,6 +57,26 @@ def test_raw_files_and_id_lists(spark, tmp_out):
     assert ids == ["20250101P000001", "20250101P000002"]
 
 
+def test_lines_of_large_files_are_read_in_blocks(spark, tmp_out):
+    # Made-up lines; other break characters inside them, and breaks on the border of two blocks.
+    lines = {"crlf.txt": ("\r\n", ["\ufeffhead", " a\nb ", "", "c\rd"] + [f"é{i}" for i in range(500)]),
+             "lf.txt": ("\n", ["head", "x\ry", "  ", "z"] + ["ab"] * 400), "cr.txt": ("\r", ["head", "1", "2"]),
+             "one [x].txt": ("\n", ["head only"]), "none.txt": ("\n", [""])}
+    for name, (sep, texts) in lines.items():
+        _write(tmp_out, name, sep.join(texts) + (sep if name == "lf.txt" else ""))
+    want = sorted((name, i, text.strip(" ")) for name, (_, texts) in lines.items()
+                  for i, text in enumerate(texts, 1) if i > 1 and text.strip(" "))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        for block in (7, 1 << 26):
+            got = src.split_lines_of_files(spark, tmp_out, block_bytes=block)
+            assert sorted(tuple(r) for r in got.collect()) == want
+        assert src.load_id_list_files(spark, f"{tmp_out}/lf.txt").count() == 403
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_read_table_pushes_columns_and_filter(spark, tmp_out):
     from pyspark.sql import functions as F
     spark.range(10).selectExpr("id", "id * 2 AS two", "'x' AS pad").write.parquet(
