@@ -52,30 +52,36 @@ def format_extract(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
+def extract_header(columns: list[str]) -> str:
+    """The quoted header line of an extract."""
+    return ",".join('"' + c.replace('"', '""') + '"' for c in columns)
+
+
+def extract_body(rows: DataFrame, key: str = "claim_ud",
+                 order: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """One quoted ``line`` for each typed extract row, with its ``key``; and the columns to sort by.
+
+    Lines are ordered by typed values (numbers as numbers, NULLs first), not by their text.
+    """
+    order = order or [c for c in EXTRACT_ORDER if c in rows.columns]
+    places = [f"_o{i}" for i in range(len(order))]
+    text = [display_text(F.col(f.name), f.dataType) for f in rows.schema.fields]
+    return rows.select(key, csv_line(text).alias("line"),
+                       *[F.col(c).alias(place) for c, place in zip(order, places, strict=True)]), places
+
+
 def extract_lines(rows: DataFrame, key: str = "claim_ud",
                   order: list[str] | None = None) -> DataFrame:
     """Per claim: a quoted header line, then one quoted line per row in order.
 
-    ``rows`` are the typed extract rows; they are formatted here and ordered
-    by their typed values (numbers as numbers, NULLs first). Lines are
-    numbered with ``number_rows``, so a claim with a very large extract is
-    spread over many tasks instead of one window partition.
+    Lines are numbered with ``number_rows``, so a claim with a very large extract is
+    spread over many tasks instead of one window partition. The header comes with a
+    claim's first row, so ``rows`` are computed once.
     """
-    order = order or [c for c in EXTRACT_ORDER if c in rows.columns]
-    cols = rows.columns
-    header_text = ",".join('"' + c.replace('"', '""') + '"' for c in cols)
-    body = rows.select(
-        F.col(key).alias("_key"),
-        csv_line(_text_columns(rows)).alias("line"),
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
-    sort_keys = [F.col(f"_o{i}").asc_nulls_first() for i in range(len(order))]
-    numbered = number_rows(body, sort_keys, ["_key"], "_n", start_after=1)
-    headers = rows.select(F.col(key).alias("_key")).distinct().select(
-        "_key", F.lit(1).cast("long").alias("_n"), F.lit(header_text).alias("line"))
-    return (numbered.select("_key", "_n", "line").unionByName(headers)
-            .select(F.col("_key").alias(key), F.col("_n").cast("int").alias("line_number"),
-                    "line"))
-
-
-def _text_columns(rows: DataFrame) -> list:
-    return [display_text(F.col(f.name), f.dataType) for f in rows.schema.fields]
+    body, places = extract_body(rows, key, order)
+    numbered = number_rows(body, [F.col(place).asc_nulls_first() for place in places], [key], "_n",
+                           start_after=1)
+    line = F.struct(F.col("_n").cast("int").alias("line_number"), "line")
+    header = F.struct(F.lit(1).alias("line_number"), F.lit(extract_header(rows.columns)).alias("line"))
+    lines = F.when(F.col("_n") == 2, F.array(header, line)).otherwise(F.array(line))
+    return numbered.select(key, F.explode(lines).alias("l")).select(key, "l.*")

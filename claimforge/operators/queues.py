@@ -263,7 +263,7 @@ def adjudicate_queue(items: DataFrame, batch_id: int, user: str, now: dt.datetim
     command = selected.agg(F.count(F.lit(1)).alias("selected")).select(
         F.lit("adjudicate_queue").alias("action"), "selected",
         adjudicate_queue_body(user, namespace).alias("body"))
-    return command, mark_batch_done(items, selected, batch_id, "adj", use_original, now)
+    return command, mark_batch_done(items, None, batch_id, "adj", use_original, now)
 
 
 def pending_counts(items: DataFrame) -> DataFrame:

@@ -41,8 +41,12 @@ def write_claim_extract_files(spark: SparkSession, source_dir: str,
                               output_dir: str | None = None) -> DataFrame:
     """One ``<claim_ud>.csv`` per requested claim with rows (CRLF line ends)."""
     out = output_dir or run_dir(spark, "claim_extract_files")
-    lines = extract_csv_lines(spark, source_dir)
-    return write_files_by_key(spark, lines, "claim_ud", "line_number", out)
+    return _write_files(spark, claim_extract_rows(spark, source_dir), out)
+
+
+def _write_files(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    body, order = ex.extract_body(rows)
+    return write_files_by_key(spark, body, "claim_ud", order, folder, header=ex.extract_header(rows.columns))
 
 
 def claim_eob_extract(spark: SparkSession, source_dir: str,
@@ -56,8 +60,7 @@ def claim_eob_extract(spark: SparkSession, source_dir: str,
     out = output_dir or run_dir(spark, "claim_eob_extract")
     requested = _requested(t)
     rows = ex.claim_extract(t["claims"], t["claim_lines"], t["result_amounts"], requested)
-    written = write_files_by_key(spark, ex.extract_lines(rows), "claim_ud", "line_number",
-                                 f"{out}/files")
+    written = _write_files(spark, rows, f"{out}/files")
     wanted = requested.select(F.upper(F.trim("claim_ud")).alias("claim_ud")).distinct()
     # Claims whose numbers differ only in case have a file each, but were asked for once.
     found = (written.groupBy(F.upper("claim_ud").alias("claim_ud"))

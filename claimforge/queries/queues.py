@@ -88,7 +88,9 @@ def mark_batch_done(spark: SparkSession, source_dir: str, batch_id: int = 1,
                     limit: int | None = None, now: Stamp = DEFAULT_NOW) -> DataFrame:
     """The batch table after one action was sent for the selected claims."""
     items = TableSet(spark, source_dir)["batch_items"]
-    selected = qu.select_batch(items, batch_id, action, use_original, limit)
+    # Without a limit every flagged row is sent, and marking needs no join.
+    selected = (None if limit is None
+                else qu.select_batch(items, batch_id, action, use_original, limit))
     return qu.mark_batch_done(items, selected, batch_id, action, use_original, now)
 
 

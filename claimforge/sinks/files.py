@@ -27,10 +27,10 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 COPY_BYTES = 1 << 24
 
 
-def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: str,
+def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: list[str],
                        out_dir: str, suffix: str = ".csv", line_sep: str = "\r\n",
-                       partitions: int | None = None) -> DataFrame:
-    """Write one text file ``<key><suffix>`` per key value, lines in ``order``.
+                       partitions: int | None = None, header: str | None = None) -> DataFrame:
+    """Write one text file ``<key><suffix>`` per key value: the ``header``, then lines in ``order``.
 
     Rows are hash-partitioned on the key and sorted, so every key's lines are
     contiguous in exactly one task (a file has one writer); see
@@ -44,13 +44,12 @@ def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: s
     ship_package(spark)
     run = uuid.uuid4().hex
     schema = f"{key} string, file_name string, lines int"
-    write_partition = partition_writer(folder, run, key, suffix, line_sep)
+    write_partition = partition_writer(folder, run, key, suffix, line_sep, header)
 
     manifest = f"{folder}/_manifest-{run}"
     try:
-        (lines.select(F.col(key).cast("string").alias("_key"), F.col(order).alias("_order"),
-                      "line")
-         .repartition(n, "_key").sortWithinPartitions("_key", "_order")
+        (lines.select(F.col(key).cast("string").alias("_key"), "line", *order)
+         .repartition(n, "_key").sortWithinPartitions("_key", *order)
          .select("_key", "line")
          .mapInPandas(lambda batches: write_partition(batches), schema)
          .write.mode("errorifexists").parquet(manifest))
@@ -63,7 +62,8 @@ def write_files_by_key(spark: SparkSession, lines: DataFrame, key: str, order: s
     return spark.read.parquet(manifest)
 
 
-def partition_writer(folder: str, run: str, key: str, suffix: str, line_sep: str):
+def partition_writer(folder: str, run: str, key: str, suffix: str, line_sep: str,
+                     header: str | None = None):
     """The per-task step of ``write_files_by_key`` for run ``run``.
 
     The task streams its keys' lines (``_key``, ``line``, sorted by key) into
@@ -103,6 +103,9 @@ def partition_writer(folder: str, run: str, key: str, suffix: str, line_sep: str
                     state["key"] = value
                     state["tmp"] = f"{base}/.{value}{suffix}.{run}.tmp"
                     state["stream"] = filesystem.open_output_stream(state["tmp"])
+                    if header is not None:
+                        state["stream"].write((header + line_sep).encode("utf-8"))
+                        state["count"] += 1
                 text = line_sep.join(part["line"].tolist()) + line_sep
                 state["stream"].write(text.encode("utf-8"))
                 state["count"] += len(part)
@@ -172,21 +175,15 @@ def write_csv_file(spark: SparkSession, df: DataFrame, order: list, path: str) -
 
     Quotes are used where needed and doubled inside values; NULL is written
     as an empty field and empty text as ``""``, so a read with the same
-    schema returns the values unchanged. An existing file at ``path`` is an
-    error; it is never replaced.
+    schema returns the values unchanged. The file is put together as in
+    ``write_text_file``; an existing one at ``path`` is an error and never replaced.
     """
-    _refuse_existing(spark, path)
-    staging = f"{path}._staging-{uuid.uuid4().hex}"
-    (df.orderBy(*order).coalesce(1).write.mode("errorifexists")
-     .option("header", True).option("escape", '"').option("encoding", "UTF-8")
-     .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(staging))
-    try:
-        parts = fs.list_files(spark, staging, ".csv")
-        fs.rename(spark, parts[0], path)
-    finally:
-        fs.delete(spark, staging)
+    options = {"escape": '"', "timestampNTZFormat": TIMESTAMP_FORMAT, "timestampFormat": TIMESTAMP_FORMAT,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    names = F.to_csv(F.struct(*[F.lit(name).alias(name) for name in df.columns]), options)
+    header = df.sparkSession.range(1).select(F.lit(0).alias("_part"), names.alias("line"))
+    rows = df.select(F.lit(1).alias("_part"), F.to_csv(F.struct(*df.columns), options).alias("line"), *df.columns)
+    write_text_file(spark, rows.unionByName(header, allowMissingColumns=True), [F.col("_part"), *order], path)
 
 
 def read_csv_file(spark: SparkSession, path: str, schema) -> DataFrame:
