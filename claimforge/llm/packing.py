@@ -2,10 +2,10 @@
 
 Documents are encoded and end with an id of their own; those longer than a sequence
 are cut. Spark deals the pieces at random to groups of bounded size, and each group
-is packed in one task: best fit, longest first, then a local search. It takes the
-emptiest bin and moves its documents out, or exchanges one for a shorter one or for two
-shorter ones of another bin. Each step raises the sum of squared fills, so bins
-run empty. A group stops when it has as few bins as its tokens need.
+is packed in one task: best fit, longest first, then a local search. It moves documents
+between underfull bins, or exchanges one for one and two for one, from the emptiest bin
+on. Each step raises the sum of squared fills, so bins run empty. A group stops when it
+has as few bins as its tokens need, or when no bin more is saved.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Pieces packed by one task. Groups waste at most one partly filled sequence each.
 GROUP_PIECES = 20_000
+#: Bins among which a search exchanges documents.
+SEARCH_BINS = 128
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
@@ -80,60 +82,82 @@ def best_fit(lengths: np.ndarray, most: int = SEQUENCE_TOKENS) -> np.ndarray:
     return np.array(out, np.int64)
 
 
-def _exchange(lengths: np.ndarray, where: np.ndarray, room: np.ndarray,
-              one: int) -> tuple[list[int], list[int], int] | None:
-    """The step that takes most out of bin ``one``: documents out, documents in, the other bin."""
-    other = np.flatnonzero((where != one) & (room[where] > 0))
-    other = other[np.argsort(where[other], kind="stable")]
-    pairs = [(other[:-step], other[step:]) for step in (1, 2, 3)]
-    pairs = [(a[same], b[same]) for a, b in pairs for same in [where[a] == where[b]]]
-    first = np.concatenate([a for a, _ in pairs])
-    second = np.concatenate([b for _, b in pairs])
-    double = lengths[first] + lengths[second]
-    best, found = 0, None
-    mine = np.flatnonzero(where == one)
-    for x in mine.tolist():
-        fits = np.where(room >= lengths[x], room, np.iinfo(np.int64).max)
-        fits[one] = np.iinfo(np.int64).max
-        if fits.min() < np.iinfo(np.int64).max and lengths[x] > best:
-            best, found = lengths[x], ([x], [], int(fits.argmin()))
-        for held, at, rows in ((lengths[other], where[other], (other,)),
-                               (double, where[first], (first, second))):
-            gain = lengths[x] - held
-            gain = np.where(gain <= room[at], gain, 0)
-            if len(gain) and gain.max() > best:
-                i = int(gain.argmax())
-                best, found = gain[i], ([x], [int(row[i]) for row in rows], int(at[i]))
-    for i, x in enumerate(mine.tolist()):  # two of this bin for one of another
-        for y in mine[i + 1:].tolist():
-            gain = lengths[x] + lengths[y] - lengths[other]
-            gain = np.where(gain <= room[where[other]], gain, 0)
-            if len(gain) and gain.max() > best:
-                k = int(gain.argmax())
-                best, found = gain[k], ([x, y], [int(other[k])], int(where[other[k]]))
-    return found
+def _choices(held: list[int], lengths: np.ndarray) -> np.ndarray:
+    """What a bin may give: nothing, one document or two, as (sum, document, document or -1).
+
+    Documents of equal length are interchangeable, so one stands for all.
+    """
+    alike: dict[int, list[int]] = {}
+    for i in held:
+        alike.setdefault(int(lengths[i]), []).append(i)
+    groups, out = list(alike.items()), [(0, -1, -1)]
+    for k, (length, own) in enumerate(groups):
+        out.append((length, own[0], -1))
+        if len(own) > 1:
+            out.append((2 * length, own[0], own[1]))
+        out += [(length + other, own[0], theirs[0]) for other, theirs in groups[k + 1:]]
+    return np.array(out, np.int64)
+
+
+def _exchange(held: list[list[int]], lengths: np.ndarray, most: int) -> list[list[int]]:
+    """Empty some of these bins: take the best step of the emptiest bin that has one, until none has.
+
+    A step moves a document out of the bin, or exchanges one or two of it for one or two
+    shorter ones of another bin, but not two for two. The best one raises the sum of squared
+    fills most.
+    """
+    held = [list(documents) for documents in held]
+    fill = np.array([lengths[documents].sum() for documents in held], np.int64)
+    choices = [_choices(documents, lengths) for documents in held]
+    needed, going = -(-int(fill.sum()) // most), True
+    while going and np.count_nonzero(fill) > needed:
+        going = False
+        offers = np.concatenate(choices)
+        where = np.repeat(np.arange(len(held)), list(map(len, choices)))
+        open_ = (fill[where] > 0) & (fill[where] < most)
+        for one in np.argsort(fill, kind="stable").tolist():
+            if not 0 < fill[one] < most:
+                continue
+            mine = choices[one][1:]
+            gain = mine[:, [0]] - offers[:, 0]
+            possible = (open_ & (where != one) & (gain > 0) & (gain <= most - fill[where])
+                        & ((mine[:, [2]] < 0) | (offers[:, 2] < 0)))
+            rise = np.where(possible, gain * (fill[where] - fill[one] + gain), 0)
+            best = int(rise.argmax())
+            if rise.flat[best] > 0:
+                i, k = divmod(best, len(offers))
+                other = int(where[k])
+                out, into = set(mine[i, 1:].tolist()) - {-1}, set(offers[k, 1:].tolist()) - {-1}
+                held[one] = [d for d in held[one] if d not in out] + sorted(into)
+                held[other] = [d for d in held[other] if d not in into] + sorted(out)
+                fill[one] -= gain[i, k]
+                fill[other] += gain[i, k]
+                for changed in (one, other):
+                    choices[changed] = _choices(held[changed], lengths)
+                going = True
+                break
+    return [documents for documents in held if documents]
 
 
 def improve(lengths: np.ndarray, where: np.ndarray, most: int = SEQUENCE_TOKENS) -> np.ndarray:
-    """Empty bins by moves and exchanges until none helps or no bin can be saved."""
-    where = where.copy()
-    room = most - np.bincount(where, lengths).astype(np.int64)
-    room[room == most] = 0
-    needed = -(-int(lengths.sum()) // most)
-    bins = len(np.unique(where))
-    while bins > needed:
-        one = int(room.argmax())
-        step = _exchange(lengths, where, room, one)
-        if step is None:
-            break
-        out, into, other = step
-        moved = int(lengths[out].sum() - lengths[into].sum())
-        where[out], where[into] = other, one
-        room[other] -= moved
-        room[one] += moved
-        if room[one] == most:
-            room[one], bins = 0, bins - 1
-    return where
+    """Save bins by moves and exchanges, until no bin more can be saved or a round saves none.
+
+    In each round, bins are dealt anew to searches of ``SEARCH_BINS``, since a step of a search
+    looks at all of its bins.
+    """
+    held: list[list[int]] = [[] for _ in range(int(where.max(initial=-1)) + 1)]
+    for i, one in enumerate(where.tolist()):
+        held[one].append(i)
+    needed, before, deal = -(-int(lengths.sum()) // most), len(held) + 1, np.random.default_rng(0)
+    while needed < len(held) < before:
+        before = len(held)
+        order = deal.permutation(before).tolist()
+        held = [documents for k in range(0, before, SEARCH_BINS)
+                for documents in _exchange([held[i] for i in order[k:k + SEARCH_BINS]], lengths, most)]
+    out = np.empty_like(where)
+    for one, documents in enumerate(held):
+        out[documents] = one
+    return out
 
 
 def pack_group(lengths: np.ndarray, most: int = SEQUENCE_TOKENS) -> tuple[np.ndarray, np.ndarray]:
