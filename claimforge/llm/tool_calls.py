@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import operator
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,30 +19,100 @@ _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null":
           "integer": int, "number": (int, float)}
 
 
+#: Keywords of JSON schemas that are checked, and those that only describe.
+CHECKED = {"type", "enum", "const", "properties", "required", "additionalProperties", "items", "minItems", "maxItems",
+           "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "minLength", "maxLength", "pattern", "anyOf"}
+DESCRIBING = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "deprecated"}
+
+
+def check_schema(schema: dict) -> None:
+    """Raise ValueError if a schema, or one inside it, holds what ``violations`` can't check."""
+    unknown = schema.keys() - CHECKED - DESCRIBING
+    kinds = schema.get("type", [])
+    unknown |= {f"type {kind}" for kind in ([kinds] if isinstance(kinds, str) else kinds)} - {f"type {k}" for k in _TYPES}
+    if unknown:
+        raise ValueError(f"not supported in tool schemas: {', '.join(sorted(unknown))}")
+    extra = schema.get("additionalProperties")
+    for inner in [*schema.get("properties", {}).values(), *schema.get("anyOf", []), schema.get("items"), extra]:
+        if isinstance(inner, dict):
+            check_schema(inner)
+
+
+def _is(value, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    if kind == "integer" and isinstance(value, float):
+        return value.is_integer()
+    return isinstance(value, _TYPES[kind])
+
+
+def _bounds(value, schema: dict, path: str) -> list[str]:
+    """Broken limits of a number, or of the length of a text or list."""
+    if isinstance(value, bool) or not isinstance(value, (int, float, str, list)):
+        return []
+    if isinstance(value, (int, float)):
+        size, low, high = value, "minimum", "maximum"
+    else:
+        size = len(value)
+        low, high = ("minLength", "maxLength") if isinstance(value, str) else ("minItems", "maxItems")
+    broken = [low] if size < schema.get(low, size) else []
+    broken += [high] if size > schema.get(high, size) else []
+    if isinstance(value, (int, float)):
+        broken += [name for name, ok in (("exclusiveMinimum", operator.gt), ("exclusiveMaximum", operator.lt))
+                   if name in schema and not ok(value, schema[name])]
+    if isinstance(value, str) and "pattern" in schema and not re.search(schema["pattern"], value):
+        broken.append("pattern")
+    return [f"{path}: breaks {name}" for name in broken]
+
+
 def violations(value, schema: dict, path: str = "$") -> list[str]:
-    """Where ``value`` breaks a JSON schema: type, enum, properties, required, items, extras."""
-    kind = schema.get("type")
-    wrong_bool = isinstance(value, bool) and kind in ("integer", "number")
-    if kind and (wrong_bool or not isinstance(value, _TYPES[kind])):
-        return [f"{path}: not {kind}"]
-    out = [f"{path}: not in enum"] if "enum" in schema and value not in schema["enum"] else []
+    """Where ``value`` breaks a JSON schema (the keywords of ``CHECKED``)."""
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        return [f"{path}: not {' or '.join(kinds)}"]
+    same = canonical(value)
+    out = [f"{path}: not in enum"] if "enum" in schema and same not in map(canonical, schema["enum"]) else []
+    out += [f"{path}: not the constant"] if "const" in schema and same != canonical(schema["const"]) else []
+    if "anyOf" in schema and all(violations(value, one, path) for one in schema["anyOf"]):
+        out.append(f"{path}: fits none of anyOf")
+    out += _bounds(value, schema, path)
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, extra = schema.get("properties", {}), schema.get("additionalProperties", True)
         out += [f"{path}.{name}: missing" for name in schema.get("required", []) if name not in value]
         for name, item in sorted(value.items()):
             if name in known:
                 out += violations(item, known[name], f"{path}.{name}")
-            elif schema.get("additionalProperties") is False:
+            elif extra is False:
                 out.append(f"{path}.{name}: unknown")
+            elif isinstance(extra, dict):
+                out += violations(item, extra, f"{path}.{name}")
     if isinstance(value, list) and "items" in schema:
         for i, item in enumerate(value):
             out += violations(item, schema["items"], f"{path}[{i}]")
     return out
 
 
+def escaped(text: str) -> str:
+    """``text`` with lone surrogates, which UTF-8 can't hold, as JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value) -> str:
     """JSON with sorted keys and no blanks, so that equal values have equal texts."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return escaped(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def read_arguments(text: str | None, schema: dict | None) -> tuple[object, list[str]]:
+    """The arguments of a call, and what is wrong with them; no text can make this fail."""
+    try:
+        value = json.loads(text or "null")
+        canonical(value)  # refuses NaN and infinity, which aren't JSON
+        return value, [escaped(error) for error in violations(value, schema)] if schema else []
+    except ValueError:
+        return None, ["$: not JSON"]
+    except RecursionError:
+        return None, ["$: nested too deeply"]
 
 
 def levels(calls: DataFrame, needs: DataFrame) -> DataFrame:
@@ -85,8 +157,12 @@ def link(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> Data
     Calls that share an id share its level and its only result. If such an id has several
     results, nothing tells whose they are, so calls and results get rows of their own. Rows
     without conv_id or call_id can't be linked and count as no_result or no_call. Unknown needs
-    are ignored. Other columns are not read.
+    are ignored. Other columns are not read. Arguments that are no JSON, or nested too deeply to
+    be read, count as bad ones and are null in ``json``. A schema with keywords that can't be
+    checked raises ValueError at once.
     """
+    for schema in schemas.values():
+        check_schema(schema)
     known = calls.select(KEY).dropna().distinct()
     needs = (calls.select(*KEY, F.explode("needs").alias("needed")).distinct()
              .join(known.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_semi")
@@ -105,13 +181,8 @@ def link(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> Data
         for part in parts:
             out = []
             for row in part.to_pylist():
-                errors, value = [], None
-                try:
-                    value = json.loads(row["arguments"] or "null")
-                except ValueError:
-                    errors = ["$: not JSON"]
                 schema = schemas.get(row["name"])
-                errors = errors or (violations(value, schema) if schema and row["called"] else [])
+                value, errors = read_arguments(row["arguments"], schema if row["called"] else None)
                 status = ("repeated_id" if (row["n_calls"] or 0) > 1 else "no_call" if not row["called"]
                           else "cycle" if row["level"] is None
                           and None not in (row["conv_id"], row["call_id"])

@@ -46,8 +46,12 @@ def record_id(page_id: int | None) -> str:
     return f"<urn:uuid:{uuid.UUID(int=number)}>"
 
 
-def page_of(record: str) -> int | None:
-    number = uuid.UUID(record.strip("<>").removeprefix("urn:uuid:")).int
+def page_of(record: str | None) -> int | None:
+    """The page id in a record's URI; null for URIs that ``record_id`` didn't make."""
+    try:
+        number = uuid.UUID((record or "").strip("<>").removeprefix("urn:uuid:")).int
+    except ValueError:
+        return None
     return None if number >> 64 else number - (1 << 64) * (number >> 63)
 
 
@@ -107,12 +111,28 @@ def frames(data: bytes) -> Iterator[bytes]:
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    lines = head.decode().split("\r\n")[1:]
-    return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    lines = head.decode(errors="replace").split("\r\n")[1:]
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
+def _payload(fields: dict[str, str], block: bytes) -> tuple[bytes, int | None, bool]:
+    """Payload, its length as the HTTP head states it, and whether both must agree."""
+    if not block.startswith(b"HTTP/"):
+        return block, None, True
+    http, _, payload = block.partition(b"\r\n\r\n")
+    head = _fields(http)
+    length = head.get("content-length", "")
+    whole = "transfer-encoding" not in head and "warc-truncated" not in fields
+    return payload, int(length) if length.isdecimal() else None, whole
 
 
 def parse(raw: bytes) -> dict:
-    """A record's columns of ``RECORDS``; wrong heads, lengths or digests raise ValueError."""
+    """A record's columns of ``RECORDS``; wrong heads, lengths or digests raise ValueError.
+
+    Any type of record is read. The payload of one without an HTTP response is its whole
+    block. A missing payload digest, or one that isn't SHA-1, is replaced by the payload's own;
+    a revisit then has none. Chunked and truncated payloads are kept as they are, unchecked.
+    """
     head, gap, rest = raw.partition(b"\r\n\r\n")
     if not head.startswith((b"WARC/1.0\r\n", b"WARC/1.1\r\n")) or not gap:
         raise ValueError("a record doesn't begin with a WARC head")
@@ -123,14 +143,17 @@ def parse(raw: bytes) -> dict:
     size = int(fields["content-length"])
     if len(rest) != size + 4 or rest[size:] != b"\r\n\r\n":
         raise ValueError(f"{fields['warc-record-id']} isn't as long as its head says")
-    http, _, payload = rest[:size].partition(b"\r\n\r\n")
-    length, stated = int(_fields(http)["content-length"]), fields["warc-payload-digest"][5:]
+    payload, length, whole = _payload(fields, rest[:size])
+    kind, _, stated = fields.get("warc-payload-digest", "").partition(":")
+    stated = stated.upper() if kind.lower() == "sha1" and len(stated) == 32 else None
     revisit = fields["warc-type"] == "revisit"
-    if not revisit and (len(payload) != length or digest(payload) != stated):
-        raise ValueError(f"{fields['warc-record-id']} has another payload than its head says")
+    if not revisit:
+        if whole and (length not in (None, len(payload)) or stated not in (None, digest(payload))):
+            raise ValueError(f"{fields['warc-record-id']} has another payload than its head says")
+        length, stated = len(payload), stated or digest(payload)
     return {"page_id": page_of(fields["warc-record-id"]), "payload_bytes": length,
             "payload_digest": stated, "record_type": fields["warc-type"],
-            "refers_to": page_of(fields["warc-refers-to"]) if revisit else None,
+            "refers_to": page_of(fields.get("warc-refers-to")) if revisit else None,
             "url": fields.get("warc-target-uri"), "payload": None if revisit else payload}
 
 
@@ -179,8 +202,26 @@ def write(pages: DataFrame, folder: str, date: dt.datetime | None = None,
     rows.transform(map_batches, run, "name string, records long").write.parquet(f"{folder}/written")
 
 
+def _archives(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(path)
+
+
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The records (``RECORDS``) of all archives that ``write`` finished in ``folder``."""
+    written = spark.read.schema("name string, records long").parquet(f"{folder}/written")
+    files = _archives(spark, f"{folder}/archives").withColumn("name", F.element_at(F.split("path", "/"), -1))
+    return _records(files.join(written, "name", "left_semi"))
+
+
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The records (``RECORDS``) of the ``.warc.zst`` files in ``path``, whoever wrote them.
+
+    Their ``page_id`` is null, unless ``write`` made them. One task reads a file, of at most 2 GB.
+    """
+    return _records(_archives(spark, path))
+
+
+def _records(files: DataFrame) -> DataFrame:
     names = [field.split()[0] for field in RECORDS.split(", ")]
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +237,4 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
                         records = []
                 yield pa.RecordBatch.from_pylist(records, schema)
 
-    written = spark.read.schema("name string, records long").parquet(f"{folder}/written")
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst")
-             .load(f"{folder}/archives").withColumn("name", F.element_at(F.split("path", "/"), -1)))
-    return files.join(written, "name", "left_semi").select("content").transform(map_batches, run, RECORDS)
+    return files.select("content").transform(map_batches, run, RECORDS)
