@@ -6,11 +6,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from claimforge.operators import files as fl
+from claimforge.operators import planning
 from claimforge.operators import queues as qu
 from claimforge.plans.queue_runs import batch_run, drain_run, mass_run
+from claimforge.queries.files import LOAD_CLAIM_ID_LISTS_SQL
 from claimforge.rules import (DEFAULT_CREDENTIAL, DEFAULT_NOW, DEFAULT_RUN_ID, DEFAULT_USER)
 from claimforge.session import run_dir
 from claimforge.sinks.outbox import read_outbox, write_outbox
+from claimforge.sinks.runs import write_run
 from claimforge.sources.tables import TableSet
 
 Stamp = dt.datetime | str
@@ -169,6 +173,34 @@ def write_command_outbox(spark: SparkSession, source_dir: str, user: str = DEFAU
             .select("run_id", "phase", "action", "claim_id", "body"))
 
 
+def manual_claim_batch(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A new batch of the claim numbers in the uploaded lists.
+
+    Writes the next batch table and, as ``unknown``, the listed numbers that no claim has.
+    """
+    t = TableSet(spark, source_dir)
+    out = output_dir or run_dir(spark, "manual_claim_batch")
+    requested = fl.load_id_list(fl.files_named(t["upload_files"], fl.ID_LIST_PREFIX))
+    batch, unknown = planning.manual_batch(requested, t["claims"], t["batch_items"])
+    unknown.write.mode("errorifexists").parquet(f"{out}/unknown")
+    batch.write.mode("errorifexists").parquet(f"{out}/new_items")
+    batch = spark.read.schema(batch.schema).parquet(f"{out}/new_items")
+    t["batch_items"].unionByName(batch).write.mode("errorifexists").parquet(f"{out}/batch_items")
+    return batch
+
+
+def adjudication_server_plan(spark: SparkSession, source_dir: str, servers: int = 4, user: str = DEFAULT_USER,
+                             run_id: str = DEFAULT_RUN_ID, output_dir: str | None = None) -> DataFrame:
+    """Spread the claims that wait for adjudication over the servers, and write each one's commands."""
+    t = TableSet(spark, source_dir)
+    out = output_dir or run_dir(spark, "adjudication_server_plan")
+    plan = planning.server_plan(t["batch_items"], t["claim_lines"], servers)
+    plan.write.mode("errorifexists").parquet(f"{out}/plan")
+    plan = spark.read.schema(plan.schema).parquet(f"{out}/plan")
+    write_run(qu.adjudicate_commands(plan.drop("lines"), user), f"{out}/outbox", run_id, ("server",))
+    return plan
+
+
 # Reference SQL (DuckDB) -------------------------------------------------------
 
 PENDING_QUEUE_CLAIMS_SQL = "SELECT claim_id FROM mismatch_queue WHERE to_process"
@@ -339,3 +371,11 @@ SELECT 'run-20260630', 3, 'adjudicate', item_id, new_claim_id,
        || '</AdjudicateClaim>'
 FROM batch_items WHERE batch_id = 1 AND to_adjudicate AND new_claim_id IS NOT NULL
 """
+
+MANUAL_CLAIM_BATCH_SQL = f"""
+SELECT (SELECT coalesce(max(item_id), 0) FROM batch_items) + row_number() OVER (ORDER BY claim_id) AS item_id,
+       (SELECT coalesce(max(batch_id), 0) + 1 FROM batch_items)::INTEGER AS batch_id, claim_id,
+       NULL::BIGINT AS new_claim_id, false AS to_negate, true AS to_clear, true AS to_adjudicate,
+       NULL::TIMESTAMP AS negate_time, NULL::TIMESTAMP AS clear_time, NULL::TIMESTAMP AS adjudicate_time
+FROM claims WHERE lower(rtrim(claim_ud)) IN (SELECT lower(rtrim(claim_ud)) FROM ({LOAD_CLAIM_ID_LISTS_SQL}))
+"""

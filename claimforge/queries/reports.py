@@ -6,8 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimforge.operators import reconcile as rc
 from claimforge.operators import reports
-from claimforge.rules import DEFAULT_NOW
+from claimforge.queries.reconciliation import LINE_NETWORK_MISMATCHES_SQL
+from claimforge.rules import DEFAULT_NOW, DEFAULT_SINCE
+from claimforge.session import run_dir
 from claimforge.sources.tables import TableSet
 
 
@@ -31,6 +34,31 @@ def claim_turnaround_report(spark: SparkSession, source_dir: str,
     return reports.turnaround(t["claims"], t["claim_lines"], t["result_amounts"], now)
 
 
+def claim_families(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each claim with the family of claims that replaced one another."""
+    t = TableSet(spark, source_dir)
+    return reports.claim_families(t["claims"], t["batch_items"])
+
+
+def network_payment_report(spark: SparkSession, source_dir: str,
+                           since: dt.datetime | str = DEFAULT_SINCE) -> DataFrame:
+    """What was paid per month and network, and how much of it on lines in a wrong network."""
+    t = TableSet(spark, source_dir)
+    found = rc.line_mismatches(rc.ReconTables.from_folder(spark, source_dir), since=since)
+    return reports.network_payments(t["claims"], t["claim_lines"], t["result_amounts"], t["result_keys"],
+                                    t["network_overrides"], t["networks"], found)
+
+
+def overpayment_letters(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a JSON letter for each claim that its replacement shows as overpaid."""
+    t = TableSet(spark, source_dir)
+    out = f"{output_dir or run_dir(spark, 'overpayment_letters')}/letters"
+    letters = reports.overpayment_letters(replacement_payment_changes(spark, source_dir), t["claims"],
+                                          t["claim_lines"], t["result_amounts"])
+    letters.write.mode("errorifexists").json(out)
+    return spark.read.schema(letters.schema).json(out)
+
+
 # Reference SQL (DuckDB) -------------------------------------------------------
 
 REPAIR_RATE_BY_DAY_SQL = """
@@ -86,3 +114,36 @@ SELECT *, claims - on_time - late AS open,
        CASE WHEN on_time + late > 0 THEN on_time::DOUBLE / (on_time + late) >= 0.9 END AS target_met
 FROM counts
 """
+
+CLAIM_FAMILIES_SQL = """
+WITH RECURSIVE pairs AS (
+  SELECT claim_id AS a, new_claim_id AS b FROM batch_items WHERE claim_id IS NOT NULL AND new_claim_id IS NOT NULL
+  UNION SELECT c.claim_id, d.claim_id FROM claims c JOIN claims d ON lower(rtrim(c.claim_ud)) = lower(rtrim(d.claim_ud))),
+links AS (SELECT a, b FROM pairs UNION SELECT b, a FROM pairs),
+reach AS (
+  SELECT claim_id AS a, claim_id AS b FROM claims
+  UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b)
+SELECT a AS claim_id, min(b) AS family_id, count(*) AS members
+FROM reach WHERE b IN (SELECT claim_id FROM claims) GROUP BY a
+"""
+
+NETWORK_PAYMENT_REPORT_SQL = f"""
+WITH keyed AS (
+  SELECT claim_procedure_id, plan_iteration_index, min(adjudication_result_key_id) AS id
+  FROM result_keys GROUP BY ALL),
+rows AS (
+  SELECT date_trunc('month', c.received_date)::DATE AS received_month, coalesce(o.provider_network_id, b.provider_network_id) AS nid,
+         l.claim_id, coalesce(a.net_payment, 0) AS net, coalesce(a.member_expense_amount, 0) AS member,
+         k.id IN (SELECT adjudication_result_key_id FROM ({LINE_NETWORK_MISMATCHES_SQL})) AS wrong
+  FROM result_amounts a JOIN claim_lines l USING (claim_procedure_id)
+  LEFT JOIN claims c ON c.claim_id = l.claim_id
+  LEFT JOIN keyed k ON k.claim_procedure_id = a.claim_procedure_id AND k.plan_iteration_index = a.plan_iteration_index
+  LEFT JOIN result_keys r ON r.adjudication_result_key_id = k.id
+  LEFT JOIN networks b ON b.provider_network_id = r.provider_network_id
+  LEFT JOIN network_overrides v ON v.adjudication_result_key_id = k.id
+  LEFT JOIN networks o ON o.provider_network_id = v.provider_network_id)
+SELECT received_month, nid AS provider_network_id, n.provider_network_nm, count(DISTINCT claim_id) AS claims,
+       sum(net)::DECIMAL(29,4) AS net_payment, sum(member)::DECIMAL(29,4) AS member_expense,
+       coalesce(sum(net) FILTER (WHERE wrong), 0)::DECIMAL(29,4) AS mismatched_payment
+FROM rows LEFT JOIN networks n ON n.provider_network_id = nid GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimforge.operators import queues as qu
 from claimforge.queries import queues as q
+from claimforge.queries.files import LOAD_CLAIM_ID_LISTS_SQL
 from tests.conftest import assert_same_rows, data_dir, rows_of, sql_rows
 
 CASES = [
@@ -18,6 +19,7 @@ CASES = [
     (q.mark_queue_processed, q.MARK_QUEUE_PROCESSED_SQL),
     (q.select_batch_claims, q.SELECT_BATCH_CLAIMS_SQL),
     (q.mark_batch_done, q.MARK_BATCH_DONE_SQL),
+    (q.manual_claim_batch, q.MANUAL_CLAIM_BATCH_SQL),
     (q.next_batch_items, q.NEXT_BATCH_ITEMS_SQL),
     (q.batch_pending_counts, q.BATCH_PENDING_COUNTS_SQL),
     (q.clear_claim_commands, q.CLEAR_CLAIM_COMMANDS_SQL),
@@ -185,3 +187,29 @@ def test_batch_adjudicates_the_queue_with_one_command(spark, sf001, tmp_out):
     assert_same_rows([r for r in whole if r[1] < 3], [r for r in each if r[1] < 3])
     assert_same_rows(*[rows_of(spark.read.parquet(f"{tmp_out}/{run}/batch_items"))
                        for run in ("each", "whole")])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_servers_get_about_the_same_work(spark, folder, tmp_out):
+    source = data_dir(folder)
+    plan = rows_of(q.adjudication_server_plan(spark, source, output_dir=tmp_out))
+    assert_same_rows([row[:2] for row in plan], sql_rows(source, """
+        SELECT claim_id, (SELECT count(*) FROM claim_lines l WHERE l.claim_id = w.claim_id)
+        FROM (SELECT DISTINCT new_claim_id AS claim_id FROM batch_items
+              WHERE to_adjudicate AND new_claim_id IS NOT NULL) w"""))
+    loads = [sum(max(lines, 1) for _, lines, at in plan if at == server) for server in (1, 2, 3, 4)]
+    assert max(loads) - min(loads) <= max(lines for _, lines, _ in plan)
+    assert_same_rows(rows_of(q.adjudication_server_plan(spark, source)), plan)
+    sent = spark.read.parquet(f"{tmp_out}/outbox").select("claim_id", "server", "action")
+    assert_same_rows(rows_of(sent), [(claim, server, "adjudicate") for claim, _, server in plan])
+
+
+def test_unknown_numbers_are_set_aside(spark, sf001, tmp_out):
+    batch = q.manual_claim_batch(spark, sf001, output_dir=tmp_out)
+    items = spark.read.parquet(f"{sf001}/batch_items.parquet")
+    assert spark.read.parquet(f"{tmp_out}/batch_items").count() == items.count() + batch.count()
+    unknown = sql_rows(sf001, f"""
+        SELECT file_name, claim_ud FROM ({LOAD_CLAIM_ID_LISTS_SQL})
+        WHERE lower(rtrim(claim_ud)) NOT IN (SELECT lower(rtrim(claim_ud)) FROM claims)""")
+    assert unknown
+    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_out}/unknown").select("file_name", "claim_ud")), unknown)

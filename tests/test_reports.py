@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+import decimal
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimforge.functions.text import csv_fields
 from claimforge.operators import queues as qu
+from claimforge.operators import reports as ops
 from claimforge.plans.queue_runs import drain_run, mass_run
 from claimforge.queries import quality, reports
 from claimforge.sinks.arrow_fs import arrow_uri
@@ -19,7 +23,9 @@ from tests.conftest import assert_same_rows, rows_of, sql_rows
 REPORTS = [
     (reports.repair_rate_by_day, reports.REPAIR_RATE_BY_DAY_SQL),
     (reports.replacement_payment_changes, reports.REPLACEMENT_PAYMENT_CHANGES_SQL),
-    (reports.claim_turnaround_report, reports.CLAIM_TURNAROUND_REPORT_SQL)]
+    (reports.claim_turnaround_report, reports.CLAIM_TURNAROUND_REPORT_SQL),
+    (reports.claim_families, reports.CLAIM_FAMILIES_SQL),
+    (reports.network_payment_report, reports.NETWORK_PAYMENT_REPORT_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -29,6 +35,36 @@ def test_report_matches_reference_sql(spark, request, job, sql, folder):
     assert_same_rows(rows_of(job(spark, folder)), sql_rows(folder, sql))
 
 
+def test_families_connect_through_missing_claims(spark):
+    claims = spark.createDataFrame([(2, "N2"), (3, "n3 "), (5, "N3"), (7, "x"), (8, "y"), (9, "z")], "claim_id long, claim_ud string")
+    items = spark.createDataFrame([(1, 2), (1, 3), (8, 9), (9, 8), (9, None), (7, 7)], "claim_id long, new_claim_id long")
+    got = {tuple(r) for r in ops.claim_families(claims, items).collect()}
+    assert got == {(2, 2, 3), (3, 2, 3), (5, 2, 3), (7, 7, 1), (8, 8, 2), (9, 8, 2)}
+    assert ops.claim_families(claims.limit(0), items.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_letters_add_up(spark, request, folder, tmp_out):
+    folder = request.getfixturevalue(folder)
+    got = {(r.claim_id, r.new_claim_id): r for r in reports.overpayment_letters(spark, folder, tmp_out).collect()}
+    paid = collections.Counter()
+    lines = collections.defaultdict(set)
+    for claim, line, net in sql_rows(folder, "SELECT claim_id, claim_line_sequence, coalesce(net_payment, 0) "
+                                     "FROM claim_lines LEFT JOIN result_amounts USING (claim_procedure_id)"):
+        lines[claim].add(line)
+        paid[claim, line] += net
+    want = sql_rows(folder, f"SELECT p.*, claim_ud FROM ({reports.REPLACEMENT_PAYMENT_CHANGES_SQL}) p "
+                            "JOIN claims USING (claim_id) WHERE change < 0")
+    assert len(want) == len(got) > 0
+    for old, new, before, after, change, number in want:
+        row = got[old, new]
+        letter = json.loads(row.letter, parse_float=decimal.Decimal)
+        assert (row.claim_ud, row.overpaid) == (number, -change) and letter["claim_ud"] == number
+        assert (letter["paid"], letter["due"], letter["overpaid"]) == (before, after, -change)
+        assert [(x["line"], x["paid"], x["due"]) for x in letter["lines"]] == [
+            (line, paid[old, line], paid[new, line]) for line in sorted(lines[old] | lines[new])]
+
+
 def test_csv_fields(spark):
     # Made-up lines: empty first field, text after a closing quote, an unclosed quote, a long field.
     cases = {",e@x.org,555,Main St": [None, "e@x.org", "555", "Main St"], ",,,": [None] * 4,
