@@ -24,8 +24,6 @@ from claimforge.llm.tokens import batches, text_encoder, tokenizer_path
 END_ID = 2
 #: A shard is closed by the document that brings it to this many ids.
 SHARD_IDS = 2_000_000
-#: Passes over a shard; each replaces every pair found often enough.
-ROUNDS = 12
 #: Uses a pair needs: a rule costs two symbols and a length.
 MIN_USES = 16
 
@@ -69,6 +67,17 @@ class Grammar:
                     at += size[rule]
         return flat, starts
 
+    def within(self, first: int, last: int) -> Grammar:
+        """The symbols from ``first`` to ``last``, with only the rules that they need."""
+        needed = np.zeros(len(self.rules), bool)
+        used = np.unique(self.symbols[first:last])
+        while len(new := used[used >= self.vocabulary] - self.vocabulary):
+            needed[new] = True
+            used = np.unique(self.rules[new])
+        number = np.concatenate([np.arange(self.vocabulary), self.vocabulary + np.cumsum(needed) - 1])
+        return Grammar(self.vocabulary, number[self.rules[needed]], self.expansions[needed],
+                       number[self.symbols[first:last]])
+
     def decode(self, begin: int = 0, end: int | None = None) -> np.ndarray:
         """The ids from ``begin`` to ``end``, without expanding the others."""
         ends = np.cumsum(self.lengths())
@@ -76,8 +85,8 @@ class Grammar:
         if begin >= end:
             return np.empty(0, np.int64)
         first, last = np.searchsorted(ends, [begin, end - 1], "right")
-        part = Grammar(self.vocabulary, self.rules, self.expansions, self.symbols[first:last + 1])
-        flat, starts = self.expanded()
+        part = self.within(first, last + 1)
+        flat, starts = part.expanded()
         flat = np.concatenate([np.arange(self.vocabulary), flat])
         starts = np.concatenate([np.arange(self.vocabulary), starts + self.vocabulary])
         lengths = part.lengths()
@@ -111,21 +120,32 @@ def _often(first: np.ndarray, second: np.ndarray, least: int) -> np.ndarray:
 def _apart(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The most frequent pairs where no symbol comes first in one and second in another.
 
-    Their uses can't overlap, so all can be replaced at once.
+    Their uses can't overlap, so all can be replaced at once. A pair of equal symbols overlaps
+    only itself, if no other pair has its symbol.
     """
     side: dict[int, int] = {}
     taken = []
     for pair in pairs[np.argsort(-counts, kind="stable")].tolist():
         a, b = pair >> 32, pair & 0xFFFFFFFF
-        if a != b and side.get(a, 0) == 0 and side.get(b, 1) == 1:
+        if a == b and a not in side:
+            side[a] = 2
+            taken.append(pair)
+        elif a != b and side.get(a, 0) == 0 and side.get(b, 1) == 1:
             side[a], side[b] = 0, 1
             taken.append(pair)
     return np.sort(np.array(taken, np.uint64))
 
 
-def compress(ids: np.ndarray, vocabulary: int, rounds: int = ROUNDS,
-             min_uses: int = MIN_USES) -> Grammar:
-    """The Re-Pair grammar of one shard's ids.
+def _every_other(places: np.ndarray, equal: np.ndarray) -> np.ndarray:
+    """Which uses can be replaced: all, but of overlapping ``equal`` pairs every other one from the left."""
+    follows = np.zeros(len(places), bool)
+    follows[1:] = equal[1:] & equal[:-1] & (places[1:] == places[:-1] + 1)
+    index = np.arange(len(places))
+    return (index - np.maximum.accumulate(np.where(follows, 0, index))) % 2 == 0
+
+
+def compress(ids: np.ndarray, vocabulary: int, min_uses: int = MIN_USES) -> Grammar:
+    """The Re-Pair grammar of one shard's ids: pairs are replaced until none has ``min_uses`` uses.
 
     A pair never grows more frequent once both its symbols exist. So after the first pass,
     only pairs with a new symbol and those frequent before are counted.
@@ -134,7 +154,7 @@ def compress(ids: np.ndarray, vocabulary: int, rounds: int = ROUNDS,
     rules, size = [np.empty((0, 2), np.int64)], vocabulary
     lengths = np.ones(vocabulary, np.int64)
     at = _often(symbols[:-1], symbols[1:], min_uses)
-    for _ in range(rounds):
+    while True:
         pairs = _pairs(symbols[at], symbols[at + 1])
         found, counts = np.unique(pairs, return_counts=True)
         chosen = _apart(found[counts >= min_uses], counts[counts >= min_uses])
@@ -146,8 +166,10 @@ def compress(ids: np.ndarray, vocabulary: int, rounds: int = ROUNDS,
         maybe = np.flatnonzero(opens[symbols[at]] & closes[symbols[at + 1]])
         rule = np.minimum(np.searchsorted(chosen, pairs[maybe]), len(chosen) - 1)
         used = chosen[rule] == pairs[maybe]
-        replaced = at[maybe[used]]
-        symbols[replaced] = size + rule[used]
+        replaced, rule = at[maybe[used]], rule[used]
+        apart = _every_other(replaced, (a == b)[rule])
+        replaced = replaced[apart]
+        symbols[replaced] = size + rule[apart]
         count_next = np.zeros(len(symbols), bool)
         count_next[at] = True
         count_next[replaced] = True
