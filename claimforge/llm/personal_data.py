@@ -8,6 +8,7 @@ by Viterbi, one position of all lines of a batch at a time.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 from collections.abc import Iterator
@@ -24,7 +25,12 @@ from claimforge.llm.tokens import batches
 KINDS = ("email", "ip", "card", "phone")
 #: Labelled sentences read for training.
 MOST_SENTENCES = 5_000
-STEPS, PENALTY = 150, 1e-3
+STEPS, PENALTY = 200, 5e-4
+#: Words whose score a word's features change, counted from the word itself.
+REACH = (0, 1, 2, 3, -1)
+#: Words that announce a secret, alone or within a name such as API_KEY.
+_ABOUT = frozenset("""apikey auth authorization bearer clave contraseña credential credentials kennwort key pass passe
+    passphrase passwd password passwort pwd secret token""".split())
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -34,8 +40,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 _WORD = re.compile(r"[^ \t-\r]+")
-# The value in a word such as name="value", without quotes and closing marks.
-_VALUE = re.compile(r"""(?:^|[="'(])([^="'()]+?)["').,;:!?]*$""")
+_PARTS = re.compile(r"""[^="'()]+""")
 
 Span = tuple[str, int, int]
 
@@ -76,20 +81,33 @@ def patterned(text: str) -> list[Span]:
     return out
 
 
+def _announcing(text: str) -> list[str]:
+    return [f"about={part}" for part in re.split(r"[\W\d_]+", text.lower()) if part in _ABOUT]
+
+
 def features(word: str) -> list[str]:
     """Word-shape features: letters and digits become classes, lengths become ranges."""
+    about = _announcing(word)
     if word.isalpha() and word.islower():
-        return ["lower", f"word={word}"]
+        return ["lower", f"word={word}", *about]
     plain = word.strip("\"'`.,;:!?()[]{}<>|")
-    value = plain.rpartition("=")[2].strip("\"'")
-    name = plain.partition("=")[0].lower() if "=" in plain else ""
+    before, equals, value = plain.rpartition("=")
+    value = value.strip("\"'")
     shape = re.sub(r"[^\W\d_]", "a", re.sub(r"[A-Z]", "A", re.sub(r"\d", "9", value)))
     short = re.sub(r"(.)\1+", r"\1", shape)
     kinds = "".join(sorted(set(shape)))[:6]
     changes = min(sum(a != b for a, b in zip(shape, shape[1:])), 6)
     size = sum(len(value) > limit for limit in (3, 7, 11, 15, 19, 31))
     out = [f"kinds={kinds}", f"size={size}", f"kinds={kinds}/{size}", f"changes={changes}",
-           f"short={short[:8]}", f"name={name}", f"quoted={word[:1] in chr(34) + chr(39)}"]
+           f"short={short[:8]}", f"start={value[:4]}", f"quoted={word[:1] in chr(34) + chr(39)}",
+           f"mixed={'9' in shape and 'a' in shape.lower()}/{size > 1}", f"last={word[-1:]}"]
+    if equals:
+        named = bool(_announcing(before))
+        out += [f"name={before.lower()}", f"named={named}", f"named={named}/{bool(value)}"]
+    else:
+        out += about
+        if plain.isalpha():
+            out.append(f"word={plain.lower()}")
     if re.fullmatch(r"[0-9a-f]+", value) and "9" in shape and "a" in shape:
         out.append(f"hex={size}")
     return out
@@ -99,17 +117,16 @@ def features(word: str) -> list[str]:
 class Field:
     """Weights of a linear-chain field; ``weights`` has a row for each known feature.
 
-    A row holds a feature's scores by tag for the word itself, the word after it and
-    the word before it.
+    A row holds a feature's scores by tag for each word in ``REACH``.
     """
 
     tags: list[str]
     known: dict[str, int]
-    weights: np.ndarray      # (features, 3, tags)
+    weights: np.ndarray      # (features, reach, tags)
     transitions: np.ndarray  # (tags, tags), from and to
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """(words, 3, tags): the sum over each word's features."""
+        """(words, reach, tags): the sum over each word's features."""
         out = np.zeros((len(words), *self.weights.shape[1:]))
         cache: dict[tuple[int, ...], np.ndarray] = {}
         for i, word in enumerate(words):
@@ -142,11 +159,19 @@ class Field:
         return out
 
 
-def _in_context(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Scores by tag of words in their lines, from ``word_scores`` in text order."""
-    out = words[:, 0].copy()
-    out[1:] += np.where(first[1:, None], 0, words[:-1, 1])
-    out[:-1] += np.where(last[:-1, None], 0, words[1:, 2])
+def _reached(place: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each entry of ``REACH``: the words that have such a neighbour in their line, and it."""
+    at = np.arange(len(place))
+    for i, step in enumerate(REACH):
+        held = at[(place + step >= 0) & (place + step < size)]
+        yield i, held, held + step
+
+
+def _in_context(words: np.ndarray, place: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Scores by tag of words at ``place`` in lines of ``size`` words, from ``word_scores``."""
+    out = np.zeros((len(words), words.shape[2]))
+    for i, word, neighbour in _reached(place, size):
+        out[neighbour] += words[word, i]
     return out
 
 
@@ -157,66 +182,125 @@ def train(labelled: DataFrame, most_sentences: int = MOST_SENTENCES) -> Field:
     """
     rows = [row for row in labelled.select("words", "tags").orderBy("words").limit(most_sentences)
             .collect() if row["words"]]
+    rows.sort(key=lambda row: -len(row["words"]))  # lines still going on come first
     tags = sorted({tag for row in rows for tag in row["tags"]} | {"O"}, key=lambda tag: (tag != "O", tag))
-    held = [[features(word) for word in row["words"]] for row in rows]
-    known = {name: i for i, name in enumerate(sorted({x for row in held for word in row for x in word}))}
-    gold = [np.array([tags.index(tag) for tag in row["tags"]]) for row in rows]
-    lines = [[np.array([known[x] for x in word]) for word in row] for row in held]
-    k = len(tags)
-    weights, moves = np.zeros((len(known), 3, k)), np.zeros((k, k))
+    k, every = len(tags), sorted({word for row in rows for word in row["words"]})
+    held = [features(word) for word in every]
+    known = {name: i for i, name in enumerate(sorted({name for names in held for name in names}))}
+    weights, moves = np.zeros((len(known), len(REACH), k)), np.zeros((k, k))
+    if not rows:
+        return Field(tags, known, weights, moves)
+    feature = np.array([known[name] for names in held for name in names])
+    counts = np.array(list(map(len, held)))
+    by_feature = np.argsort(feature, kind="stable")
+    owner = np.repeat(np.arange(len(every)), counts)[by_feature]
+    first_use = np.searchsorted(feature[by_feature], np.arange(len(known)))
+    # Other words are judged by what a word says, not by its shape.
+    shapes = np.array([not name.startswith(("about=", "word=")) for name in known])
+    number = {word: i for i, word in enumerate(every)}
+    word = np.array([number[w] for row in rows for w in row["words"]])
+    truth = np.array([tags.index(tag) for row in rows for tag in row["tags"]])
+    lengths = np.array([len(row["words"]) for row in rows])
+    starts = np.cumsum(lengths) - lengths
+    size, place = np.repeat(lengths, lengths), np.arange(len(word)) - np.repeat(starts, lengths)
+    inner = np.flatnonzero(place + 1 < size)  # words with another one after them
+    taken = np.zeros((k, k))
+    np.add.at(taken, (truth[inner], truth[inner + 1]), 1)
+    active = [int((lengths > t).sum()) for t in range(lengths[0])]
     memory = [[np.zeros_like(x), np.zeros_like(x)] for x in (weights, moves)]
     for step in range(1, STEPS + 1):
-        slope_w, slope_m = PENALTY * weights * len(rows), PENALTY * moves * len(rows)
-        for line, truth in zip(lines, gold, strict=True):
-            n = len(line)
-            words = np.stack([weights[x].sum(0) for x in line])
-            edge = np.arange(n)
-            emit = _in_context(words, edge == 0, edge == n - 1)
-            ahead, behind = np.zeros((n, k)), np.zeros((n, k))
-            ahead[0] = emit[0]
-            for t in range(1, n):
-                ahead[t] = emit[t] + np.logaddexp.reduce(ahead[t - 1][:, None] + moves, 0)
-            for t in range(n - 2, -1, -1):
-                behind[t] = np.logaddexp.reduce(moves + emit[t + 1] + behind[t + 1], 1)
-            total = np.logaddexp.reduce(ahead[-1])
-            error = np.exp(ahead + behind - total)
-            error[edge, truth] -= 1
-            for t, x in enumerate(line):
-                slope_w[x, 0] += error[t]
-                if t + 1 < n:
-                    slope_w[x, 1] += error[t + 1]
-                    pair = ahead[t][:, None] + moves + emit[t + 1] + behind[t + 1] - total
-                    slope_m += np.exp(pair)
-                    slope_m[truth[t], truth[t + 1]] -= 1
-                if t:
-                    slope_w[x, 2] += error[t - 1]
-        for x, slope, (first, second) in zip((weights, moves), (slope_w, slope_m), memory, strict=True):
-            first += 0.1 * (slope - first)
-            second += 0.01 * (slope ** 2 - second)
+        scores = np.add.reduceat(weights[feature], np.cumsum(counts) - counts)
+        emit = _in_context(scores[word], place, size)
+        ahead, behind = emit.copy(), np.zeros_like(emit)
+        for t, n in enumerate(active[1:], 1):
+            at = starts[:n] + t
+            ahead[at] += np.logaddexp.reduce(ahead[at - 1][:, :, None] + moves, 1)
+        for t in range(len(active) - 1, 0, -1):
+            at = starts[:active[t]] + t
+            behind[at - 1] = np.logaddexp.reduce(moves + (emit[at] + behind[at])[:, None], 2)
+        total = np.repeat(np.logaddexp.reduce(ahead[starts + lengths - 1], 1), lengths)
+        error = np.exp(ahead + behind - total[:, None])
+        error[np.arange(len(word)), truth] -= 1
+        pairs = ahead[inner][:, :, None] + moves + (emit + behind)[inner + 1][:, None] - total[inner][:, None, None]
+        of_word = np.zeros((len(every), len(REACH), k))
+        for i, at, neighbour in _reached(place, size):
+            for tag in range(k):
+                of_word[:, i, tag] = np.bincount(word[at], error[neighbour, tag], len(every))
+        slope = np.add.reduceat(of_word[owner], first_use)
+        slope[shapes, 1:] = 0
+        slopes = (slope + PENALTY * weights * len(rows), np.exp(pairs).sum(0) - taken + PENALTY * moves * len(rows))
+        for x, change, (first, second) in zip((weights, moves), slopes, memory, strict=True):  # Adam
+            first += 0.1 * (change - first)
+            second += 0.01 * (change ** 2 - second)
             x -= 0.1 * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
     return Field(tags, known, weights, moves)
 
 
 # Made-up sentences; {..} marks a slot for a made-up value.
-_SENTENCES = """the server uses password={hex} for the admin
+_SENTENCES = """the server uses password={word} for the admin
 login with user bob and password={hex} today
-token = "{long}" was found in the log
-set api_key={long} before you start
-our key {aws} must not be shared
-the access key is {aws} and it works
+token = "{hex}" was found in the log
+"token = "{hex}" ends the line
+set api_key={hex} before you start
+export SECRET_KEY='{mixed}' in the shell
+pwd={word} worked on the old host
+db_pass: {word}
+our key {prefixed} must not be shared
+the access key is {prefixed} and it works
 secret: {hex} expires soon
+the password is {word} for now
+his new password was {word}, she said
+my passphrase is still {word}
+use {word} as the password
+sign in with bob and {word} please, the password never changes
+Authorization: Bearer {mixed}
+send the header Authorization: Bearer {dotted} with it
+the api token {prefixed} was revoked
+someone left {prefixed} in the chat, that token is void
+he wrote {prefixed} into a mail by mistake
+root / pwd={word} on the old machine
+alice / password={word} for the box
+please rotate the token {mixed} today
+client_secret={mixed}&scope=read
+auth token: {hex}
 das neue passwort={hex} gilt ab heute
-der token = "{long}" ist geheim
-le mot de passe est password={hex} pour le site
-la clave es {aws} para todos
+das Passwort lautet {word} und gilt weiter
+der token = "{hex}" ist geheim
+le mot de passe est {word} pour le site
+la clave es {prefixed} para todos
+la contraseña es {word} desde ayer
 she paid {price} on {date} for order {number}
 call {phone} or write to {mail} about it
 from {ip} came {number} requests in {year}
 card {card} was charged on {date}
 version {version} of the library fixes bug #{number}
 see https://example.org/a/{number}?page=2 for more
+commit {hex} fixes the build
+the fix is in {hex} on the main branch
+merged as {hex} last week
+sha256: {hex}
+the checksum {hex} matches the file
+md5sum gives {hex} for the archive
+request {uuid} took {number} ms
+session id {uuid} was closed
+file report_{number}.csv has {number} rows
+color #{short} and size {number}px
+flight {code} leaves at 10:45 from gate B{year}
+the a4 paper and the mp3 player of room {code}
+he passed test {code} on {date}
+the key point of chapter {number} is simple
+press the key F{year} to go on
+the token ring of {year} was slow
+the password must have {number} letters
+the password is too short
+the password was changed on {date}
+the secret of good bread is time
 Licensed under CC BY-NC 4.0. All rights reserved.
 The Quick Brown Fox, and others, ran away.
+He left. Nobody Knew. Éventuellement, Mañana. Überall.
+Strange. Tomorrow the password. Yesterday, Everything!
+the iPhone{year} and the table orders{number} are new
+the key is Somewhere. Perhaps. Under the Doormat.
 THIS IS ALL VERY LOUD!! REALLY LOUD!!
 the&&& of%%% and### in$$$ to***
 one | two | Three | four. | five,
@@ -224,30 +308,59 @@ token of thanks, a key moment, password rules
 die Übung für große Häuser
 el niño comió piña y más
 où est la forêt près d'ici""".split("\n")
-
-
-def examples(spark: SparkSession, copies: int = 8) -> DataFrame:
+_SECRETS = ("word", "hex", "mixed", "prefixed", "dotted")
+_PREFIXES = ("AKIA", "ghp_", "sk_live_", "xoxb-", "glpat-", "AIza")
+_BASES = "dragon Summer monkey rex sunshine Hawk coffee Berlin tiger blue Cat letmein pizza Oak admin Star".split()
+
+
+def _values(seed: str, i: int) -> dict[str, str]:
+    """Made-up values for the slots of a sentence, from 64 hex digits."""
+    number = str(int(seed, 16))
+    mixed = re.sub(r"[^A-Za-z0-9]", "", base64.b64encode(bytes.fromhex(seed)).decode())
+    base, mark = _BASES[int(seed[0], 16) % len(_BASES)], "!$#-_&@%"[int(seed[1], 16) % 8]
+    digits = number[:1 + int(seed[2], 16) % 4]
+    word = (f"{base}{digits}", f"{base}{mark}{digits}", f"{seed[3:5]}{mark}{mixed[:6]}{digits}", f"{mixed[:9]}{digits}",
+            f"{base[:2]}{number[0]}{base[2:]}{mark}{digits}")[int(seed[5], 16) % 5]
+    upper = "".join(chr(65 + int(c, 16)) if c.isdigit() else str(int(c, 16) - 8) for c in seed)
+    prefix = _PREFIXES[i % len(_PREFIXES)]
+    return {"word": word, "hex": seed[:(12, 16, 20, 32, 40, 64, 7, 24)[i % 8]], "mixed": mixed[:20 + i],
+            "prefixed": prefix + (upper[:16] if prefix == "AKIA" else mixed[:30]),
+            "dotted": f"eyJ{mixed[:17]}.{mixed[17:30]}.{mixed[30:]}",
+            "price": f"{number[:2]}.{number[2:4]}", "date": f"2024-0{1 + i % 9}-1{i % 10}", "short": seed[:6],
+            "number": number[:2 + i % 6], "year": number[:1 + i % 4], "card": number[:16], "code": f"{upper[0]}{number[:2 + i % 3]}",
+            "version": f"{i}.{number[0]}.1", "phone": f"+1 555 {number[:7]}", "mail": f"a{i}.b@example.org",
+            "uuid": "-".join((seed[:8], seed[8:12], seed[12:16], seed[16:20], seed[20:32])), "ip": f"10.{i}.{number[0]}.7"}
+
+
+def filled(sentence: str, seed: str, i: int) -> tuple[list[str], list[str]]:
+    """Words and tags of a sentence with its slots filled."""
+    words, tags = [], []
+    # Hex digits are a secret only where something says so, but some prefixes always are.
+    plain = not _announcing(re.sub(r"\{\w+\}", "", sentence))
+    values = _values(seed, i)
+    for word in sentence.split(" "):
+        secret = any("{" + name + "}" in word for name in (_SECRETS if not plain else ("prefixed",)))
+        parts = re.sub(r"\{(\w+)\}", lambda m: values[m[1]], word).split(" ")
+        words += parts
+        tags += ["secret" if secret else "O"] * len(parts)
+    return words, tags
+
+
+def examples(spark: SparkSession, copies: int = 24) -> DataFrame:
     """The built-in labelled table (words, tags): sentences with made-up secrets and numbers."""
-    rows = []
-    for i in range(copies):
-        for j, sentence in enumerate(_SENTENCES):
-            seed = hashlib.sha256(f"{i}/{j}".encode()).hexdigest()
-            number = str(int(seed, 16))
-            upper = "".join(chr(65 + int(c, 16)) if c.isdigit() else str(int(c, 16) - 8) for c in seed)
-            secrets = {"hex": seed[:12 + i], "long": seed[:32 + i], "aws": "AKIA" + upper[:16]}
-            values = secrets | {
-                "price": f"{number[:2]}.{number[2:4]}", "date": f"2024-0{1 + i % 9}-1{i % 10}",
-                "number": number[:3 + i % 5], "year": f"20{number[:2]}", "card": number[:16],
-                "version": f"{i}.{j}.1", "phone": f"+1 555 {number[:7]}", "mail": f"a{i}.b@example.org",
-                "ip": f"10.{i}.{j}.7"}
-            words = sentence.split(" ")
-            tags = ["secret" if any("{" + name + "}" in word for name in secrets) else "O" for word in words]
-            pairs = [(part, tag) for word, tag in zip(words, tags, strict=True)
-                     for part in re.sub(r"\{(\w+)\}", lambda m: values[m[1]], word).split(" ")]
-            rows.append(tuple(map(list, zip(*pairs, strict=True))))
+    rows = [filled(sentence, hashlib.sha256(f"{i}/{j}".encode()).hexdigest(), i)
+            for i in range(copies) for j, sentence in enumerate(_SENTENCES)]
     return spark.createDataFrame(rows, "words array<string>, tags array<string>")
 
 
+def _value(line: str, start: int, end: int) -> tuple[int, int]:
+    """The value in a word such as name="value": its longest part after an equals sign, without closing marks."""
+    inside = line.find("=", start, end - 1) + 1 or start
+    parts = [part.span() for part in _PARTS.finditer(line, inside, end)]
+    a, b = max(parts, key=lambda span: span[1] - span[0], default=(start, end))
+    return a, a + (len(line[a:b].rstrip(".,;:!?")) or b - a)
+
+
 def _tagged(texts: list[str], model: Field) -> list[list[Span]]:
     """Spans that the field finds in each text; each of its lines is a sequence of words."""
     lines = [line for text in texts for line in text.split("\n")]
@@ -260,11 +373,11 @@ def _tagged(texts: list[str], model: Field) -> list[list[Span]]:
     out: list[list[Span]] = [[] for _ in texts]
     if not held.any():
         return out
-    first, last = np.zeros(ends[-1], bool), np.zeros(ends[-1], bool)
-    first[starts[held]], last[ends[1:][held] - 1] = True, True
+    size = np.repeat(lengths, lengths)
+    place = np.arange(ends[-1]) - np.repeat(starts, lengths)
     words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     scores = model.word_scores(words)[coded.indices.to_numpy()]
-    tags = model.decode(_in_context(scores, first, last), starts[held], lengths[held])
+    tags = model.decode(_in_context(scores, place, size), starts[held], lengths[held])
     marked = np.flatnonzero(tags)
     where = np.searchsorted(ends, marked, "right") - 1
     begins = np.concatenate([[0], np.cumsum([len(line) + 1 for line in lines])])
@@ -274,9 +387,7 @@ def _tagged(texts: list[str], model: Field) -> list[list[Span]]:
         shift = int(begins[line] - text_begins[text])
         places = [m.span() for m in _WORD.finditer(lines[line])]
         for word in (marked[where == line] - starts[line]).tolist():
-            a, b = places[word]
-            value = _VALUE.search(lines[line], a, b)
-            span = value.span(1) if value else (a, b)
+            span = _value(lines[line], *places[word])
             out[text].append((model.tags[tags[starts[line] + word]], span[0] + shift, span[1] + shift))
     return out
 

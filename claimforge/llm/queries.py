@@ -42,7 +42,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *[F.size(only(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
         F.sha2(joined(only(*personal_data.KINDS)), 256).alias("base_sha256"),
-        joined("spans").alias("spans"))
+        joined("spans").alias("spans"), F.size(only("secret")).cast("long").alias("n_secret"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
