@@ -249,7 +249,7 @@ def line_mismatches(t: ReconTables, rules: Rules = DEFAULT_RULES,
 
 
 def mismatches_of(rows: DataFrame, *more: Column) -> DataFrame:
-    """Current detection over already resolved keys (see ``resolved_keys``), with ``more`` columns."""
+    """Current detection over resolved keys (see ``resolved_keys``), with ``more`` columns."""
     effective = F.coalesce("override_network", "base_network")
     wrong = F.filter("targets", lambda e: names_differ(effective, e["name"]))
     return (rows.filter(effective.isNotNull())
@@ -574,8 +574,8 @@ def unrepaired(t: ReconTables, rules: Rules = DEFAULT_RULES,
     has one row, for the smallest expected, then override name.
     """
     # Stamps don't matter here, as only networks are compared.
-    rows = after_update(after_insert(run_keys(t, rules, since), t.networks, rules, "", "2000-01-01"),
-                        t.networks)
+    inserted = after_insert(run_keys(t, rules, since), t.networks, rules, "", "2000-01-01")
+    rows = after_update(inserted, t.networks)
     listed = F.exists("targets", lambda e: e["id"] == F.col("override_network_id"))
     reason = (F.when(listed, "map").when(F.col("override_known").isNull(), "override")
               .otherwise("code"))
