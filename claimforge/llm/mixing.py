@@ -176,9 +176,10 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
 
 def remix(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each row as often as the mix takes its text, to the nearest whole number."""
-    times = (taken_words(docs, **options).groupBy("digest")
+    times = (taken_words(docs, **options).groupBy(F.col("doc_id").alias("taken_id"), "digest")
              .agg(F.expr("cast(round(sum(taken) / greatest(sum(size), 1)) as int)").alias("times")))
     row = F.struct(*[docs[name] for name in docs.columns]).alias("doc")
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("digest"), row)
-    return (rows.join(times, "digest").where("times > 0")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("own_digest"), row)
+    same = F.col("doc.doc_id").eqNullSafe(F.col("taken_id")) & (F.col("own_digest") == F.col("digest"))
+    return (rows.join(times, same).where("times > 0")
             .select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*"))

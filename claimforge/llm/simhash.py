@@ -177,7 +177,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     smallest = labelled.groupBy("root").agg(F.min("least").alias("smallest"))
     return (prints.join(labelled.join(smallest, "root").select("bits", "smallest"), "bits")
             .select("doc_id", "digest", "bits", F.col("smallest.doc_id").alias("component_id"),
-                    (F.col("digest") == F.col("smallest.digest")).alias("first")))
+                    (F.col("doc_id").eqNullSafe(F.col("smallest.doc_id"))
+                     & (F.col("digest") == F.col("smallest.digest"))).alias("first")))
 
 
 def representatives(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -187,5 +188,7 @@ def representatives(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     Rows that repeat its id and text stay with it.
     """
     stays = near_duplicates(docs, shingle_words, max_bits).where("first").select(
-        F.col("digest").alias("kept_digest"))
-    return docs.join(stays, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("kept_digest"), "left_semi")
+        F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
+    same = (docs["doc_id"].eqNullSafe(F.col("kept_id"))
+            & (F.xxhash64(docs["doc_id"], docs["text"]) == F.col("kept_digest")))
+    return docs.join(stays, same, "left_semi")
