@@ -20,7 +20,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -41,14 +41,15 @@ def land(docs: DataFrame, store: str, digest: Callable[[bytes], bytes] = sha256)
     empty) and ``doc``, the original row with all its columns.
     """
     row = F.struct(*[docs[name] for name in docs.columns]).alias("doc")
-    rows = docs.select("doc_id", "text", row)
+    rows = docs.select("doc_id", row)
+    place = [name.lower() for name in docs.columns].index("text")
     schema = StructType([rows.schema["doc_id"], StructField("digest", BinaryType()), rows.schema["doc"]])
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            text = pc.ascii_lower(pc.fill_null(part.column(1), ""))
+            text = pc.ascii_lower(pc.fill_null(pc.struct_field(part.column(1), place), ""))
             digests = pa.array([digest(value.as_buffer()) for value in text], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column(0), digests, part.column(2)],
+            yield pa.RecordBatch.from_arrays([part.column(0), digests, part.column(1)],
                                              ["doc_id", "digest", "doc"])
 
     locator = F.concat(F.lit(uuid.uuid4().hex + "-"), F.monotonically_increasing_id())
@@ -78,6 +79,25 @@ def fold(spark: SparkSession, landed: DataFrame, store: str) -> DataFrame:
                         F.col("value.count").alias("copies"))
 
 
+def _listed(digests: DataFrame, folder: str) -> DataFrame:
+    """Short keys of the digests, as a table: Spark knows its size, and sends a short one to the texts."""
+    digests.select(F.xxhash64("digest").alias("key")).write.parquet(folder)
+    return digests.sparkSession.read.schema("key long").parquet(folder)
+
+
+def _several(landed: DataFrame, keys: DataFrame, text: Column) -> DataFrame:
+    """Digests that stand for more than one ``text``, among those with ``keys``.
+
+    A key that two digests share only brings texts that need no comparison. In hex, the digest
+    is a new key: each task first drops its own copies of a text, and Spark may split the join
+    where one text fills much of the corpus.
+    """
+    texts = (landed.join(keys, F.xxhash64("digest") == F.col("key"), "left_semi")
+             .select(F.hex("digest").alias("hex"), text.alias("text")).distinct())
+    return (texts.groupBy("hex").agg(F.count("*").alias("texts")).where("texts > 1")
+            .select(F.unhex("hex").alias("digest")))
+
+
 def decide(docs: DataFrame, store: str | None = None,
            digest: Callable[[bytes], bytes] = sha256) -> tuple[DataFrame, DataFrame]:
     """The landing table, and for each of its rows the copy that stays.
@@ -92,18 +112,21 @@ def decide(docs: DataFrame, store: str | None = None,
     landed = land(docs, store, digest)
     state = fold(spark, landed, store)
     rows = landed.select("locator", "doc_id", "digest")
-    text = F.translate(F.coalesce("doc.text", F.lit("")), ascii_uppercase, ascii_lowercase)
-    landed_texts = landed.select("locator", "doc_id", "digest", text.alias("text"))
-    hits = landed_texts.join(state.where("copies > 1").select("digest"), "digest", "left_semi")
-    texts = hits.groupBy("digest", "text").agg(
-        F.max(F.struct("doc_id", "locator")).alias("keep"), F.count("*").alias("copies"))
-    clashes = texts.groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1")
-    found = f"{run_dir(spark, 'exact-dedup')}/clashes"
-    clashes.select("digest").write.parquet(found)
-    clashes = spark.read.schema("digest binary").parquet(found)
+    text = F.coalesce("doc.text", F.lit(""))
+    normalised = F.translate(text, ascii_uppercase, ascii_lowercase)
+    found = run_dir(spark, "exact-dedup")
+    copied = _listed(state.where("copies > 1"), f"{found}/copied")
+    # Most copies are spelled alike; only the others need their texts normalised.
+    spelled = _listed(_several(landed, copied, text), f"{found}/spelled")
+    _several(landed, spelled, normalised).write.parquet(f"{found}/clashes")
+    clashes = spark.read.schema("digest binary").parquet(f"{found}/clashes")
     if clashes.isEmpty():
         return landed, rows.join(state, "digest")
-    apart = (landed_texts.join(clashes, "digest", "left_semi").join(texts, ["digest", "text"])
+    unlike = (landed.join(clashes, "digest", "left_semi")
+              .select("locator", "doc_id", "digest", normalised.alias("text")))
+    texts = unlike.groupBy("digest", "text").agg(
+        F.max(F.struct("doc_id", "locator")).alias("keep"), F.count("*").alias("copies"))
+    apart = (unlike.join(texts, ["digest", "text"])
              .select("digest", "locator", "doc_id", "keep", "copies"))
     return landed, (rows.join(clashes, "digest", "left_anti").join(state, "digest")
                     .select(apart.columns).unionByName(apart))
