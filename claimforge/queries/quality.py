@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from claimforge.contracts import AMOUNTS, AMOUNT_MEASURES
 from claimforge.operators import quality as dq
 from claimforge.rules import DEFAULT_NOW, DEFAULT_USER
-from claimforge.session import run_dir
+from claimforge.session import open_partitions, run_dir
 from claimforge.sources.tables import TableSet
 
 Stamp = dt.datetime | str
@@ -106,14 +106,15 @@ def amounts_contract_check(spark: SparkSession, source_dir: str,
     same_types = dq.conform(amounts, AMOUNTS).schema == amounts.select(
         *[c.name for c in AMOUNTS.columns]).schema
     conformed = [F.col(c.name).cast(c.data_type).alias(c.name) for c in AMOUNTS.columns]
-    if same_types:
-        (checked.select(*conformed, "reasons", "status")
-         .write.mode("errorifexists").partitionBy("status").parquet(f"{out}/checked"))
-    else:
-        (checked.filter(F.col("status") == "accepted").select(*conformed, "reasons", "status")
-         .write.mode("errorifexists").partitionBy("status").parquet(f"{out}/checked"))
-        (checked.filter(F.col("status") == "quarantine").drop("status")
-         .write.mode("errorifexists").parquet(f"{out}/checked/status=quarantine"))
+    with open_partitions(spark, 2):
+        if same_types:
+            (checked.select(*conformed, "reasons", "status")
+             .write.mode("errorifexists").partitionBy("status").parquet(f"{out}/checked"))
+        else:
+            (checked.filter(F.col("status") == "accepted").select(*conformed, "reasons", "status")
+             .write.mode("errorifexists").partitionBy("status").parquet(f"{out}/checked"))
+            (checked.filter(F.col("status") == "quarantine").drop("status")
+             .write.mode("errorifexists").parquet(f"{out}/checked/status=quarantine"))
     reasons = spark.read.schema("reasons array<string>, status string").parquet(f"{out}/checked")
     tags = F.when(F.size("reasons") == 0, F.array(F.lit("accepted"))).otherwise(F.col("reasons"))
     counts = (reasons.select(F.explode(tags).alias("outcome")).groupBy("outcome")

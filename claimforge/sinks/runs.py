@@ -11,8 +11,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from claimforge.session import open_partitions
 from claimforge.sinks import fs
 
+#: Partitions of a run that a task writes at once; with more, Spark sorts the rest by partition.
+OPEN_FILES = 8
+
 
 def run_folder(spark: SparkSession, path: str, run_id: str) -> str:
     """The partition folder of ``run_id``, escaped as Spark names partition folders."""
@@ -34,8 +38,9 @@ def write_run(rows: DataFrame, path: str, run_id: str, partitions: tuple[str, ..
     tag = uuid.uuid4().hex
     staging = f"{path.rstrip('/')}/_staging-{tag}"
     try:
-        (rows.withColumn("run_id", F.lit(run_id)).write.mode("errorifexists")
-         .partitionBy("run_id", *partitions).parquet(staging))
+        with open_partitions(spark, OPEN_FILES):
+            (rows.withColumn("run_id", F.lit(run_id)).write.mode("errorifexists")
+             .partitionBy("run_id", *partitions).parquet(staging))
         written = run_folder(spark, staging, run_id)
         if not fs.exists(spark, written):
             return False

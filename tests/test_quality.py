@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter, functions as F
 
 from claimforge.contracts import AMOUNTS
 from claimforge.operators import quality as dq
@@ -66,3 +66,16 @@ def test_contract_check_fills_omitted_columns(spark, sf001, tmp_out):
     assert kept.filter("net_payment IS NOT NULL").isEmpty()
     broken = q.amount_column_violations(spark, folder)
     assert broken.filter(F.col("column_name").startswith("created_")).isEmpty()
+
+
+def test_contract_check_writes_both_outcomes_without_a_sort(spark, sf001, tmp_out, monkeypatch):
+    name, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(name), DataFrameWriter.parquet
+
+    def recorded(self, path, *args, **options):
+        open_files.append(int(spark.conf.get(name)))
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    q.amounts_contract_check(spark, sf001, f"{tmp_out}/checked")
+    assert open_files == [2] and spark.conf.get(name) == before
