@@ -105,16 +105,21 @@ def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return pairs
 
 
-def _often(first: np.ndarray, second: np.ndarray, least: int) -> np.ndarray:
-    """Places that can hold a pair found ``least`` times or more.
-
-    Pairs are tallied in buckets. A bucket's count is never below its pairs', so only the
-    pairs in full buckets need sorting and counting one by one.
-    """
+def _buckets(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A bucket for each pair of symbols; different pairs may share one."""
     hashes = first * np.uint32(0x9E3779B1)
     hashes ^= second * np.uint32(0x85EBCA77)
     hashes >>= np.uint32(32 - _BUCKETS)
-    return np.flatnonzero((np.bincount(hashes, minlength=1 << _BUCKETS) >= least)[hashes])
+    return hashes.astype(np.intp)
+
+
+def _often(buckets: np.ndarray, least: int) -> np.ndarray:
+    """Places that can hold a pair found ``least`` times or more.
+
+    A bucket's count is never below its pairs', so only the pairs in full buckets need sorting
+    and counting one by one.
+    """
+    return np.flatnonzero((np.bincount(buckets, minlength=1 << _BUCKETS) >= least)[buckets])
 
 
 def _apart(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -153,20 +158,25 @@ def compress(ids: np.ndarray, vocabulary: int, min_uses: int = MIN_USES) -> Gram
     symbols = ids.astype(np.uint32)
     rules, size = [np.empty((0, 2), np.int64)], vocabulary
     lengths = np.ones(vocabulary, np.int64)
-    at = _often(symbols[:-1], symbols[1:], min_uses)
+    at = np.arange(len(symbols) - 1)
     while True:
-        pairs = _pairs(symbols[at], symbols[at + 1])
+        first, second = symbols[at], symbols[at + 1]
+        buckets = _buckets(first, second)
+        often = _often(buckets, min_uses)
+        at, buckets, pairs = at[often], buckets[often], _pairs(first[often], second[often])
         found, counts = np.unique(pairs, return_counts=True)
         chosen = _apart(found[counts >= min_uses], counts[counts >= min_uses])
         if not len(chosen):
             break
+        # A bucket leads to one chosen pair; others that share it wait for the next pass.
+        own, one = np.unique(_buckets((chosen >> 32).astype(np.uint32), chosen.astype(np.uint32)), return_index=True)
+        chosen = chosen[one]
         a, b = (chosen >> 32).astype(np.int64), (chosen & 0xFFFFFFFF).astype(np.int64)
-        opens, closes = np.zeros((2, size), bool)
-        opens[a], closes[b] = True, True
-        maybe = np.flatnonzero(opens[symbols[at]] & closes[symbols[at + 1]])
-        rule = np.minimum(np.searchsorted(chosen, pairs[maybe]), len(chosen) - 1)
-        used = chosen[rule] == pairs[maybe]
-        replaced, rule = at[maybe[used]], rule[used]
+        rule_of = np.zeros(1 << _BUCKETS, np.int32)
+        rule_of[own] = np.arange(len(own))
+        rule = rule_of[buckets]
+        used = np.flatnonzero(chosen[rule] == pairs)
+        replaced, rule = at[used], rule[used]
         apart = _every_other(replaced, (a == b)[rule])
         replaced = replaced[apart]
         symbols[replaced] = size + rule[apart]
@@ -178,7 +188,6 @@ def compress(ids: np.ndarray, vocabulary: int, min_uses: int = MIN_USES) -> Gram
         stays[replaced + 1] = False
         symbols = symbols[stays]
         at = np.flatnonzero(count_next[stays][:-1])
-        at = at[_often(symbols[at], symbols[at + 1], min_uses)]
         rules.append(np.column_stack([a, b]))
         lengths = np.concatenate([lengths, lengths[a] + lengths[b]])
         size += len(chosen)

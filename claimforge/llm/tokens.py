@@ -10,7 +10,6 @@ white space, openings of special tokens) are encoded whole by the tokenizer.
 from __future__ import annotations
 
 import functools
-import gc
 import os
 import re
 from collections.abc import Iterator, Sequence
@@ -24,6 +23,8 @@ from tokenizers import Tokenizer
 CACHE_WORDS = 300_000
 #: Characters encoded at a time; one longer text is a batch of its own.
 BATCH_CHARS = 6_000_000
+#: Words in one text given to the tokenizer, which takes longer for each word of a very long text.
+CALL_WORDS = 500
 
 _WHOLE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0  -     　]"
                     "|<\\|")
@@ -51,6 +52,12 @@ def _listed(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def _binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the ids between neighbouring bounds."""
+    offsets = pa.py_buffer(bounds.astype(np.int64) * ids.itemsize)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(ids)])
+
+
 class TextEncoder:
     """Encodes texts to arrays of ids, equal to the tokenizer's own result."""
 
@@ -65,90 +72,94 @@ class TextEncoder:
             self.opens[" "][i] = token.startswith("Ġ")
             self.opens["\n"][i] = token.startswith("Ċ")
         self.cache_words = cache_words
-        self.cache: dict[str, bytes] = {}
-
-    def whole(self, text: str) -> np.ndarray:
-        """Ids of one text from one call of the tokenizer."""
-        ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        return np.array(ids, self.dtype)
-
-    def _learn(self, words: list[str], mark: str) -> None:
-        """Encode words in one call, each with ``mark`` before it, and remember them."""
-        if not words:
-            return
-        ids = self.whole(mark + mark.join(words))
-        starts = np.flatnonzero(self.opens[mark][ids]).tolist()
-        raw, width = ids.tobytes(), self.dtype.itemsize
-        lead = "" if mark == " " else mark
-        self.cache.update(
-            (lead + word, raw[a * width:b * width])
-            for word, a, b in zip(words, starts, starts[1:] + [len(ids)], strict=True))
-
-    def _words(self, words: pa.Array) -> list[bytes]:
-        """Ids of distinct words; full stops and commas after a letter stand apart."""
+        # Words that were encoded before, and the bytes of their ids.
+        self.names = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_binary())
+
+    def whole(self, *texts: str) -> np.ndarray:
+        """Ids of texts, each encoded as a whole, end to end."""
+        found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        return np.concatenate([np.array(text.ids, self.dtype) for text in found])
+
+    def _learn(self, words: pa.Array, mark: str) -> pa.Array:
+        """The ids' bytes of words, each with ``mark`` before it."""
+        if not len(words):
+            return self.ids[:0]
+        names = _listed(words)
+        ids = self.whole(*(mark + mark.join(names[i:i + CALL_WORDS]) for i in range(0, len(names), CALL_WORDS)))
+        starts = np.flatnonzero(self.opens[mark][ids])
+        if len(starts) != len(names):
+            raise ValueError("the tokenizer does not cut texts into words at white space")
+        return _binary(ids, np.append(starts, len(ids)))
+
+    def _cores(self, names: pa.Array) -> pa.Array:
+        """The ids' bytes of distinct words; those not in the cache are encoded and put there."""
+        at = pc.index_in(names, self.names)
+        missing = pc.is_null(at)
+        new = names.filter(missing)
+        if len(self.names) + len(new) > self.cache_words:
+            known = at.drop_null()
+            self.names, self.ids = self.names.take(known), self.ids.take(known)
+            at = pc.replace_with_mask(at, pc.invert(missing), pa.array(np.arange(len(known), dtype=np.int32)))
+        opening = pc.starts_with(new, "\n")
+        alone = pc.equal(new, "\n")
+        groups = [new.filter(pc.invert(opening)), new.filter(pc.and_not(opening, alone)), new.filter(alone)]
+        learned = [self._learn(groups[0], " "), self._learn(pc.utf8_slice_codeunits(groups[1], 1), "\n"),
+                   pa.array([self.whole("\n").tobytes()] * len(groups[2]), pa.large_binary())]
+        group = np.add(opening, alone, dtype=np.int32)
+        place = np.empty(len(new), np.int32)
+        place[np.argsort(group, kind="stable")] = len(self.names) + np.arange(len(new))
+        self.names = pa.concat_arrays([self.names, *groups])
+        self.ids = pa.concat_arrays([self.ids, *learned])
+        return self.ids.take(pc.replace_with_mask(at, missing, pa.array(place)))
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """The ids' bytes of distinct words; full stops and commas after a letter stand apart."""
         cores = pc.utf8_rtrim(words, ".,")
         cores = pc.if_else(pc.match_substring_regex(cores, r"\pL$"), cores, words)
         coded = cores.dictionary_encode()
-        names = _listed(coded.dictionary)
-        missing = set(names).difference(self.cache)
-        if len(self.cache) + len(missing) > self.cache_words:
-            self.cache = {name: self.cache[name] for name in names if name not in missing}
-        self._learn([name for name in missing if name[0] != "\n"], " ")
-        self._learn([name[1:] for name in missing if name[0] == "\n" and len(name) > 1], "\n")
-        if "\n" in missing:
-            self.cache["\n"] = self.whole("\n").tobytes()
-        known = [self.cache[name] for name in names]
-        ends = [word[n:] for word, n in
-                zip(_listed(words), _listed(pc.utf8_length(cores)), strict=True)]
-        tails = {end: self.whole(end).tobytes() for end in set(ends)}
-        return [known[i] + tails[end]
-                for i, end in zip(_listed(coded.indices), ends, strict=True)]
+        out = self._cores(coded.dictionary).take(coded.indices)
+        cut = pc.not_equal(pc.binary_length(cores), pc.binary_length(words))
+        if not pc.any(cut).as_py():
+            return out
+        ends = pc.struct_field(pc.extract_regex(words.filter(cut), "(?P<end>[.,]+)$"), "end").dictionary_encode()
+        tails = pa.array([self.whole(end).tobytes() for end in ends.dictionary.to_pylist()], pa.large_binary())
+        return pc.replace_with_mask(out, cut, pc.binary_join_element_wise(
+            out.filter(cut), tails.take(ends.indices), pa.scalar(b"", pa.large_binary())))
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Ids of each text (null: none), as small unsigned integers."""
-        collected = gc.isenabled()
-        gc.disable()  # a large cache makes each of its passes slow, and nothing here is cyclic
-        try:
-            return self._encode(texts, rare=False)
-        finally:
-            if collected:
-                gc.enable()
+        return self._encode(texts, rare=False)
 
     def _encode(self, texts: Sequence[str | None], rare: bool) -> list[np.ndarray]:
         """``rare``: whether some texts may hold characters that forbid the cut into words."""
         out: list[np.ndarray] = [np.empty(0, self.dtype)] * len(texts)
-        simple = []
+        simple, lines = [], []
         for i, text in enumerate(texts):
-            if text and (text[0] in " \n" or text[-1] == " " or "  " in text or "\n\n" in text
-                         or " \n" in text or "\n " in text or rare and _WHOLE.search(text)):
+            if not text:
+                continue
+            # Each line's first word carries the line feed before it, the text's first word too.
+            line = "\n" + text.replace("\n", " \n")
+            if line[-1] == " " or "  " in line or "\n " in line or rare and _WHOLE.search(text):
                 out[i] = self.whole(text)
-            elif text:
+            else:
                 simple.append(i)
+                lines.append(line)
         if not simple:
             return out
-        # Each line's first word carries the line feed before it, the text's first word too.
-        lines = pa.array(["\n" + texts[i].replace("\n", " \n") for i in simple], pa.large_string())
-        lists = pc.split_pattern(lines, " ")
+        lists = pc.split_pattern(pa.array(lines, pa.large_string()), " ")
         coded = lists.flatten().dictionary_encode()
         if not rare and _WHOLE.search("".join(_listed(coded.dictionary))):
             return self._encode(texts, rare=True)
-        ids = self._words(coded.dictionary)
-        flat = np.frombuffer(b"".join(ids), self.dtype)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
-        starts = np.cumsum(lengths) - lengths
-        index = coded.indices.to_numpy(zero_copy_only=False)
-        offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        for i, a, b in zip(simple, offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-            words = index[a:b]
-            count = lengths[words]
-            ends = np.cumsum(count)
-            place = np.repeat(starts[words] - ends + count, count)
-            place += np.arange(ends[-1])
-            out[i] = flat[place[1:]]  # without the line feed put before the text
+        ids = self._words(coded.dictionary).take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+        flat = np.frombuffer(ids.buffers()[2], self.dtype, int(ends[-1]) // self.dtype.itemsize)
+        ends = (ends // self.dtype.itemsize).tolist()
+        for i, a, b in zip(simple, ends[:-1], ends[1:], strict=True):
+            out[i] = flat[a + 1:b]  # without the line feed put before the text
         return out
 
 
-
 @functools.lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of a tokenizer file; a Python worker keeps it, and its words, for later tasks."""
